@@ -77,60 +77,86 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     return out.drop(KEY, BUCKET, "_lag", "_carry", "_prev")
 
 
-def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_order: Sequence[str | Column],
-              right_order: Sequence[str | Column], right_values: Sequence[str], left_bucket: Column,
-              right_bucket: Column, direction: str = "backward", strict: bool = True,
-              name: str = "match") -> DataFrame:
-    """For each left row, the nearest right row of the same key in order.
-
-    ``backward`` picks the right row with the largest order below the left
-    row's order (or equal, when not ``strict``); ``forward`` the smallest
-    above it.  Orders compare as tuples, so a trailing id breaks ties.  The
-    match is a struct column ``name`` holding ``right_order`` and
-    ``right_values`` fields (NULL when none).  Both bucket columns must be the
-    same monotone function of the first order column.
-
-    Each left row is matched within its ``(key, bucket)`` by a running max (or
-    min) over the sorted union of both sides; the best right row of all
-    earlier (or later) buckets comes from a per-bucket summary.
+class Match:
+    """One as-of lookup of :func:`asof_multi`.
+
+    ``direction`` is ``backward`` (nearest right row below the left row in
+    order) or ``forward`` (nearest above); ``strict`` excludes a right row
+    whose order equals the left row's; ``where`` restricts the right rows
+    this lookup may pick.
+    """
+
+    def __init__(self, name: str, direction: str = "backward", strict: bool = True, where: Column | None = None):
+        if direction not in ("backward", "forward"):
+            raise ValueError("direction is 'backward' or 'forward'")
+        self.name, self.backward, self.strict, self.where = name, direction == "backward", strict, where
+
+
+def asof_multi(left: DataFrame, right: DataFrame, keys: Sequence[str], left_order: Sequence[str | Column],
+               right_order: Sequence[str | Column], right_values: Sequence[str], left_bucket: Column,
+               right_bucket: Column, matches: Sequence[Match]) -> DataFrame:
+    """For each left row, the nearest right rows of the same key, for several lookups at once.
+
+    Orders compare as tuples, so a trailing id breaks ties.  Each match is a
+    struct column named after it, holding fields ``o0, o1, ...`` (the right
+    order) and ``right_values``; NULL when there is none.  Both bucket
+    columns must be the same monotone function of the first order column.
+
+    Both sides are unioned and shuffled once by ``(key, bucket)``.  Within a
+    bucket each lookup is a running max (or min) over the sorted rows; the
+    best right row of all earlier (or later) buckets comes from a summary of
+    one row per ``(key, bucket)`` carried over a window of buckets.
     """
     if len(left_order) != len(right_order):
         raise ValueError("left and right orders need the same number of columns")
-    if direction not in ("backward", "forward"):
-        raise ValueError("direction is 'backward' or 'forward'")
-    backward = direction == "backward"
     o_names = [f"o{i}" for i in range(len(left_order))]
     left_cols = left.columns
-    # At equal order, the side listed first is seen by the other side's running frame.
-    right_first = backward != strict
-    l_kind, r_kind = (1, 0) if right_first else (0, 1)
     val_struct = F.struct(*[_c(c).alias(o) for c, o in zip(right_order, o_names)],
                           *[F.col(v) for v in right_values])
+    left_type = left.select(F.struct(*left_cols)).schema[0].dataType
+    flags = [(m.where if m.where is not None else F.lit(True)).alias(f"_w{i}") for i, m in enumerate(matches)]
     r = right.select(_key(keys).alias(KEY), right_bucket.cast("long").alias(BUCKET),
                      F.struct(*[_c(c).alias(o) for c, o in zip(right_order, o_names)]).alias("_o"),
-                     F.lit(r_kind).alias("_kind"), val_struct.alias("_v"),
-                     F.lit(None).cast(left.select(F.struct(*left_cols)).schema[0].dataType).alias("_p"))
+                     F.lit(True).alias("_right"), val_struct.alias("_v"), *flags,
+                     F.lit(None).cast(left_type).alias("_p"))
     lt = left.select(_key(keys).alias(KEY), left_bucket.cast("long").alias(BUCKET),
                      F.struct(*[_c(c).alias(o) for c, o in zip(left_order, o_names)]).alias("_o"),
-                     F.lit(l_kind).alias("_kind"), F.lit(None).cast(r.schema["_v"].dataType).alias("_v"),
+                     F.lit(False).alias("_right"), F.lit(None).cast(r.schema["_v"].dataType).alias("_v"),
+                     *[F.lit(False).alias(f"_w{i}") for i in range(len(matches))],
                      F.struct(*left_cols).alias("_p"))
     both = r.unionByName(lt)
-    if backward:
-        frame = Window.partitionBy(KEY, BUCKET).orderBy("_o", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-        running = F.max("_v").over(frame)
-    else:
-        frame = Window.partitionBy(KEY, BUCKET).orderBy("_o", "_kind").rowsBetween(0, Window.unboundedFollowing)
-        running = F.min("_v").over(frame)
-    local = both.withColumn("_best", running).where(F.col("_p").isNotNull())
-    summary = (both.groupBy(KEY, BUCKET)
-               .agg((F.max("_v") if backward else F.min("_v")).alias("_edge")))
-    if backward:
-        outer = F.max("_edge").over(Window.partitionBy(KEY).orderBy(BUCKET)
-                                    .rowsBetween(Window.unboundedPreceding, -1))
-    else:
-        outer = F.min("_edge").over(Window.partitionBy(KEY).orderBy(BUCKET)
-                                    .rowsBetween(1, Window.unboundedFollowing))
-    carried = summary.select(KEY, BUCKET, outer.alias("_outer"))
-    pick = F.greatest("_best", "_outer") if backward else F.least("_best", "_outer")
-    out = local.join(carried, [KEY, BUCKET]).select("_p.*", pick.alias(name))
-    return out
+    part = Window.partitionBy(KEY, BUCKET)
+    cols, edges = [], []
+    for i, m in enumerate(matches):
+        # At equal order the right row must sort before the left row exactly when it may be picked.
+        right_first = m.backward != m.strict
+        kind = F.when(F.col("_right"), F.lit(0 if right_first else 1)).otherwise(F.lit(1 if right_first else 0))
+        value = F.when(F.col(f"_w{i}"), F.col("_v"))
+        spec = part.orderBy("_o", kind)
+        if m.backward:
+            cols.append(F.max(value).over(spec.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_b{i}"))
+            edges.append(F.max(value).alias(f"_e{i}"))
+        else:
+            cols.append(F.min(value).over(spec.rowsBetween(0, Window.unboundedFollowing)).alias(f"_b{i}"))
+            edges.append(F.min(value).alias(f"_e{i}"))
+    local = both.select(KEY, BUCKET, "_p", *cols).where(F.col("_p").isNotNull())
+    summary = both.groupBy(KEY, BUCKET).agg(*edges)
+    by_bucket = Window.partitionBy(KEY).orderBy(BUCKET)
+    outer = []
+    for i, m in enumerate(matches):
+        if m.backward:
+            outer.append(F.max(f"_e{i}").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_x{i}"))
+        else:
+            outer.append(F.min(f"_e{i}").over(by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias(f"_x{i}"))
+    carried = summary.select(KEY, BUCKET, *outer)
+    picks = [(F.greatest if m.backward else F.least)(f"_b{i}", f"_x{i}").alias(m.name) for i, m in enumerate(matches)]
+    return local.join(carried, [KEY, BUCKET]).select("_p.*", *picks)
+
+
+def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_order: Sequence[str | Column],
+              right_order: Sequence[str | Column], right_values: Sequence[str], left_bucket: Column,
+              right_bucket: Column, direction: str = "backward", strict: bool = True,
+              name: str = "match") -> DataFrame:
+    """For each left row, the nearest right row of the same key in order (one lookup of :func:`asof_multi`)."""
+    return asof_multi(left, right, keys, left_order, right_order, right_values, left_bucket, right_bucket,
+                      [Match(name, direction, strict)])

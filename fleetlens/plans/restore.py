@@ -22,14 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import epoch_day, identifier, ntz, sql_text
-from fleetlens.operators.sequence import asof_join, numbered
+from fleetlens.operators.sequence import Match, asof_multi, numbered
 
 DEFAULT_RECOVERY_POINT = "2026-09-20 12:00:00"
 RESTORE_SUFFIX = "_Restored"
 # The fixed WITH options of every restore statement of the script.
 RESTORE_OPTIONS = "FILE = 1, NORECOVERY, NOUNLOAD, REPLACE, STATS = 5"
 STOPAT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-MIN_LONG, MAX_LONG = -(2**63), 2**63 - 1
 REQUEST_KEY = ["database_name", "recovery_point"]
 
 
@@ -54,13 +53,32 @@ def fleet_requests(sets: DataFrame, recovery_point: str = DEFAULT_RECOVERY_POINT
     return sets.select("database_name").distinct().withColumn("recovery_point", ntz(recovery_point))
 
 
-def _backward(requests: DataFrame, backups: DataFrame, name: str) -> DataFrame:
-    """Newest backup started strictly before each request's point (ties: highest id)."""
-    return asof_join(
-        requests, backups, keys=["database_name"],
-        left_order=["recovery_point", F.lit(MIN_LONG)], right_order=["backup_start_date", "backup_set_id"],
-        right_values=["devices"], left_bucket=epoch_day("recovery_point"),
-        right_bucket=epoch_day("backup_start_date"), direction="backward", name=name)
+def locate_backups(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """The backups that anchor each request's chain, found in one as-of pass.
+
+    Adds the newest full backup started strictly before the point
+    (``full_*``), the newest differential in ``[full start, point)``
+    (``diff_*``) and the first log that starts after the point (``stop_*``).
+    Among equal start times the highest id wins backward and the lowest
+    forward.  The newest differential before the point either starts at or
+    after the full, or no differential lies in the range at all.
+    """
+    kind = F.col("type")
+    m = asof_multi(
+        requests, history, keys=["database_name"], left_order=["recovery_point"],
+        right_order=["backup_start_date"], right_values=["backup_set_id", "devices"],
+        left_bucket=epoch_day("recovery_point"), right_bucket=epoch_day("backup_start_date"),
+        matches=[Match("_full", "backward", True, kind == "D"), Match("_diff", "backward", True, kind == "I"),
+                 Match("_stop", "forward", True, kind == "L")])
+    has_diff = F.col("_full").isNotNull() & (F.col("_diff.o0") >= F.col("_full.o0"))
+    return m.select(
+        *requests.columns,
+        F.col("_full.backup_set_id").alias("full_backup_set_id"), F.col("_full.o0").alias("full_start"),
+        F.col("_full.devices").alias("full_devices"),
+        F.when(has_diff, F.col("_diff.backup_set_id")).alias("diff_backup_set_id"),
+        F.when(has_diff, F.col("_diff.o0")).alias("diff_start"),
+        F.when(has_diff, F.col("_diff.devices")).alias("diff_devices"),
+        F.col("_stop.backup_set_id").alias("stop_backup_set_id"), F.col("_stop.o0").alias("stop_start"))
 
 
 def latest_full_backup(history: DataFrame, requests: DataFrame) -> DataFrame:
@@ -68,56 +86,38 @@ def latest_full_backup(history: DataFrame, requests: DataFrame) -> DataFrame:
 
     Requests without one keep NULL full columns.
     """
-    fulls = history.where(F.col("type") == "D")
-    m = _backward(requests, fulls, "_full")
-    return m.select(*requests.columns, F.col("_full.o1").alias("full_backup_set_id"),
-                    F.col("_full.o0").alias("full_start"), F.col("_full.devices").alias("full_devices"))
-
+    return locate_backups(history, requests).select(*requests.columns, "full_backup_set_id", "full_start")
 
-def latest_diff_backup(history: DataFrame, fulls: DataFrame) -> DataFrame:
-    """For each request with a full, the newest differential in [full start, point).
 
-    The newest differential before the point either starts at or after the
-    full, or no differential lies in the range at all.
-    """
-    with_full = fulls.where(F.col("full_backup_set_id").isNotNull())
-    diffs = history.where(F.col("type") == "I")
-    m = _backward(with_full, diffs, "_diff")
-    hit = F.col("_diff.o0") >= F.col("full_start")
-    return m.select(*with_full.columns,
-                    F.when(hit, F.col("_diff.o1")).alias("diff_backup_set_id"),
-                    F.when(hit, F.col("_diff.o0")).alias("diff_start"),
-                    F.when(hit, F.col("_diff.devices")).alias("diff_devices"))
+def latest_diff_backup(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request with a full, the newest differential in [full start, point)."""
+    return (locate_backups(history, requests).where(F.col("full_backup_set_id").isNotNull())
+            .select(*requests.columns, "full_backup_set_id", "diff_backup_set_id", "diff_start"))
 
 
-def log_chain(history: DataFrame, bases: DataFrame) -> DataFrame:
+def log_chain(history: DataFrame, located: DataFrame) -> DataFrame:
     """The log backups to apply after each request's base backup.
 
-    Logs start at or after the base (the differential if any, else the full),
-    in (start, id) order, up to and including the first log that starts after
-    the recovery point; a log starting exactly at the point does not stop the
-    chain.  Returns the chain rows with ``log_seq`` and, on ``bases``, the
-    stopping log is found by a forward as-of join.
+    ``located`` is the result of :func:`locate_backups`.  Logs start at or
+    after the base (the differential if any, else the full), in (start, id)
+    order, up to and including the first log that starts after the recovery
+    point; a log starting exactly at the point does not stop the chain.
+    Requests without a full give no rows.
     """
     logs = history.where(F.col("type") == "L")
-    b = bases.withColumn("_base", F.coalesce("diff_start", "full_start"))
-    stop = asof_join(
-        b, logs, keys=["database_name"], left_order=["recovery_point", F.lit(MAX_LONG)],
-        right_order=["backup_start_date", "backup_set_id"], right_values=[],
-        left_bucket=epoch_day("recovery_point"), right_bucket=epoch_day("backup_start_date"),
-        direction="forward", name="_stop")
-    ranges = stop.select(*REQUEST_KEY, "_base", F.col("_stop.o0").alias("_stop_start"),
-                         F.col("_stop.o1").alias("_stop_id"))
+    ranges = (located.where(F.col("full_backup_set_id").isNotNull())
+              .select(*REQUEST_KEY, F.coalesce("diff_start", "full_start").alias("_base"), "stop_start",
+                      "stop_backup_set_id"))
     # Range join bucketed by day: each request spans the days from its base to its stop.
-    last_day = F.coalesce(epoch_day("_stop_start"), epoch_day("recovery_point"))
+    last_day = F.coalesce(epoch_day("stop_start"), epoch_day("recovery_point"))
     spans = ranges.withColumn("_day", F.explode(F.sequence(epoch_day("_base"), last_day)))
-    lg = logs.withColumn("_day", epoch_day("backup_start_date"))
+    lg = logs.select("database_name", "backup_set_id", "backup_start_date", "devices",
+                     epoch_day("backup_start_date").alias("_day"))
     joined = spans.join(lg, ["database_name", "_day"])
-    upto = F.struct("backup_start_date", "backup_set_id")
+    upto_stop = (F.col("backup_start_date") < F.col("stop_start")) | (
+        (F.col("backup_start_date") == F.col("stop_start")) & (F.col("backup_set_id") <= F.col("stop_backup_set_id")))
     in_chain = (F.col("backup_start_date") >= F.col("_base")) & F.when(
-        F.col("_stop_start").isNull(), F.col("backup_start_date") <= F.col("recovery_point")
-    ).otherwise(upto <= F.struct(F.col("_stop_start").alias("backup_start_date"),
-                                 F.col("_stop_id").alias("backup_set_id")))
+        F.col("stop_start").isNull(), F.col("backup_start_date") <= F.col("recovery_point")).otherwise(upto_stop)
     chain = joined.where(in_chain).select(*REQUEST_KEY, "backup_set_id", "backup_start_date", "devices")
     return numbered(chain, REQUEST_KEY, ["backup_start_date", "backup_set_id"],
                     epoch_day("backup_start_date"), name="log_seq")
@@ -167,50 +167,43 @@ def restore_plan(sets: DataFrame, media: DataFrame, files: DataFrame, requests:
     holds a log that starts after the point, else ``OPEN_TAIL``.
     """
     history = backup_history(sets, media)
-    fulls = latest_full_backup(history, requests)
-    bases = latest_diff_backup(history, fulls)
-    chain = log_chain(history, bases)
-    # Whether the chain reaches past the point, and its length, per request.
-    chain_info = chain.groupBy(*REQUEST_KEY).agg(
-        F.count(F.lit(1)).alias("_n_logs"),
-        F.max(F.col("backup_start_date") > F.col("recovery_point")).alias("_covered"))
+    located = locate_backups(history, requests)
+    chain = log_chain(history, located)
+    chain_len = chain.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_n_logs"))
     moves = (file_relocations(files, suffix).groupBy("database_name")
              .agg(F.sort_array(F.collect_list(F.struct("file_id", "move_clause"))).alias("_m"))
              .select("database_name", F.array_join(F.transform("_m", lambda m: m["move_clause"]), "").alias("_moves")))
-    req = (bases.join(chain_info, REQUEST_KEY, "left")
+    req = (located.join(chain_len, REQUEST_KEY, "left")
            .join(moves, "database_name", "left")
            .withColumn("_target", identifier(F.concat(F.col("database_name"), F.lit(suffix))))
            .withColumn("_stopat", F.date_format("recovery_point", STOPAT_FORMAT))
-           .withColumn("_status", F.when(F.coalesce("_covered", F.lit(False)), "COVERED").otherwise("OPEN_TAIL"))
+           .withColumn("_status", F.when(F.col("stop_start").isNotNull(), "COVERED").otherwise("OPEN_TAIL"))
            .withColumn("_has_diff", F.col("diff_backup_set_id").isNotNull().cast("int"))
            .withColumn("_n_logs", F.coalesce("_n_logs", F.lit(0))))
-    cols = [*REQUEST_KEY, "step_no", "step_type", "backup_set_id", "backup_start_date", "status", "statement"]
-    full = req.select(*REQUEST_KEY, F.lit(1).alias("step_no"), F.lit("FULL").alias("step_type"),
-                      F.col("full_backup_set_id").alias("backup_set_id"), F.col("full_start").alias("backup_start_date"),
-                      F.col("_status").alias("status"),
-                      F.concat(_restore("DATABASE", F.col("full_devices"), F.col("_target"), F.col("_stopat")),
-                               F.coalesce("_moves", F.lit(""))).alias("statement"))
-    diff = req.where(F.col("_has_diff") == 1).select(
-        *REQUEST_KEY, F.lit(2).alias("step_no"), F.lit("DIFF").alias("step_type"),
-        F.col("diff_backup_set_id").alias("backup_set_id"), F.col("diff_start").alias("backup_start_date"),
-        F.col("_status").alias("status"),
-        F.concat(_restore("DATABASE", F.col("diff_devices"), F.col("_target"), F.col("_stopat")), F.lit(";"))
-        .alias("statement"))
-    logs = chain.join(req.select(*REQUEST_KEY, "_target", "_stopat", "_status", "_has_diff"), REQUEST_KEY).select(
-        *REQUEST_KEY, (1 + F.col("_has_diff") + F.col("log_seq")).alias("step_no"), F.lit("LOG").alias("step_type"),
-        "backup_set_id", "backup_start_date", F.col("_status").alias("status"),
+
+    def step(no, kind, bid, start, status, statement):
+        return F.struct(no.cast("int").alias("step_no"), F.lit(kind).alias("step_type"),
+                        bid.cast("long").alias("backup_set_id"), start.cast("timestamp_ntz").alias("backup_start_date"),
+                        status.alias("status"), statement.alias("statement"))
+
+    null = F.lit(None)
+    full = step(F.lit(1), "FULL", F.col("full_backup_set_id"), F.col("full_start"), F.col("_status"),
+                F.concat(_restore("DATABASE", F.col("full_devices"), F.col("_target"), F.col("_stopat")),
+                         F.coalesce("_moves", F.lit(""))))
+    diff = F.when(F.col("_has_diff") == 1, step(
+        F.lit(2), "DIFF", F.col("diff_backup_set_id"), F.col("diff_start"), F.col("_status"),
+        F.concat(_restore("DATABASE", F.col("diff_devices"), F.col("_target"), F.col("_stopat")), F.lit(";"))))
+    recovery = step(2 + F.col("_has_diff") + F.col("_n_logs"), "RECOVERY", null, null, F.col("_status"),
+                    F.concat(F.lit("RESTORE DATABASE "), F.col("_target"), F.lit(" WITH RECOVERY;")))
+    none = step(F.lit(1), "NONE", null, null, F.lit("NO_FULL"), null.cast("string"))
+    steps = F.when(F.col("full_backup_set_id").isNull(), F.array(none)) \
+        .otherwise(F.array_compact(F.array(full, diff, recovery)))
+    request_steps = req.select(*REQUEST_KEY, F.explode(steps).alias("_s")).select(*REQUEST_KEY, "_s.*")
+    log_steps = chain.join(req.select(*REQUEST_KEY, "_target", "_stopat", "_status", "_has_diff"), REQUEST_KEY).select(
+        *REQUEST_KEY, (1 + F.col("_has_diff") + F.col("log_seq")).cast("int").alias("step_no"),
+        F.lit("LOG").alias("step_type"), "backup_set_id", "backup_start_date", F.col("_status").alias("status"),
         F.concat(_restore("LOG", F.col("devices"), F.col("_target"), F.col("_stopat")), F.lit(";")).alias("statement"))
-    recovery = req.select(
-        *REQUEST_KEY, (2 + F.col("_has_diff") + F.col("_n_logs")).alias("step_no"), F.lit("RECOVERY").alias("step_type"),
-        F.lit(None).cast("long").alias("backup_set_id"), F.lit(None).cast("timestamp_ntz").alias("backup_start_date"),
-        F.col("_status").alias("status"),
-        F.concat(F.lit("RESTORE DATABASE "), F.col("_target"), F.lit(" WITH RECOVERY;")).alias("statement"))
-    no_full = fulls.where(F.col("full_backup_set_id").isNull()).select(
-        *REQUEST_KEY, F.lit(1).alias("step_no"), F.lit("NONE").alias("step_type"),
-        F.lit(None).cast("long").alias("backup_set_id"), F.lit(None).cast("timestamp_ntz").alias("backup_start_date"),
-        F.lit("NO_FULL").alias("status"), F.lit(None).cast("string").alias("statement"))
-    out = full.unionByName(diff).unionByName(logs).unionByName(recovery).unionByName(no_full)
-    return out.select(*[F.col(c) for c in cols]).withColumn("step_no", F.col("step_no").cast("int"))
+    return request_steps.unionByName(log_steps)
 
 
 # Jobs over a folder of the fleet's tables, with the default recovery point.
@@ -228,24 +221,21 @@ def backup_history_job(spark, root: str) -> DataFrame:
 def latest_full_backup_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT) -> DataFrame:
     t = _tables(spark, root)
     sets = t.backup_sets
-    out = latest_full_backup(backup_history(sets, t.backup_media), fleet_requests(sets, recovery_point))
-    return out.select("database_name", "recovery_point", "full_backup_set_id", "full_start")
+    return latest_full_backup(backup_history(sets, t.backup_media), fleet_requests(sets, recovery_point))
 
 
 def latest_diff_backup_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT) -> DataFrame:
     t = _tables(spark, root)
     sets = t.backup_sets
-    history = backup_history(sets, t.backup_media)
-    out = latest_diff_backup(history, latest_full_backup(history, fleet_requests(sets, recovery_point)))
-    return out.select("database_name", "recovery_point", "full_backup_set_id", "diff_backup_set_id", "diff_start")
+    return latest_diff_backup(backup_history(sets, t.backup_media), fleet_requests(sets, recovery_point))
 
 
 def log_chain_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT) -> DataFrame:
     t = _tables(spark, root)
     sets = t.backup_sets
     history = backup_history(sets, t.backup_media)
-    bases = latest_diff_backup(history, latest_full_backup(history, fleet_requests(sets, recovery_point)))
-    return log_chain(history, bases).select("database_name", "recovery_point", "log_seq", "backup_set_id",
+    located = locate_backups(history, fleet_requests(sets, recovery_point))
+    return log_chain(history, located).select("database_name", "recovery_point", "log_seq", "backup_set_id",
                                             "backup_start_date")
 
 
