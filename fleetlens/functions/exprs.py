@@ -120,7 +120,7 @@ def date_time_ntz(date_int: str | Column, time_int: str | Column) -> Column:
 
 def yyyymmdd_date(c: str | Column) -> Column:
     """Date of a ``YYYYMMDD`` integer; NULL if not a valid date."""
-    return F.try_to_date(col(c).cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(col(c).cast("string"), "yyyyMMdd")
 
 
 def time_of_day_hhmmss(c: str | Column) -> Column:
