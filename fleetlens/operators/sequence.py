@@ -160,3 +160,26 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_order
     """For each left row, the nearest right row of the same key in order (one lookup of :func:`asof_multi`)."""
     return asof_multi(left, right, keys, left_order, right_order, right_values, left_bucket, right_bucket,
                       [Match(name, direction, strict)])
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: Sequence[str],
+                bucket: Column, prefix: str = "cum_") -> DataFrame:
+    """Adds ``prefix + v``: the sum of ``v`` over the rows of the key up to and including this one.
+
+    Equivalent to ``sum(v).over(Window.partitionBy(keys).orderBy(order)
+    .rowsBetween(unboundedPreceding, 0))`` when ``order`` is unique within a
+    key; ``bucket`` must not decrease along ``order``.  Each bucket is summed
+    on its own and the totals of the buckets before it are added.
+    """
+    b = df.withColumn(KEY, _key(keys)).withColumn(BUCKET, bucket.cast("long"))
+    w = Window.partitionBy(KEY, BUCKET).orderBy(*_orders(order)).rowsBetween(Window.unboundedPreceding, 0)
+    for v in values:
+        b = b.withColumn(f"_local_{v}", F.sum(v).over(w))
+    totals = b.groupBy(KEY, BUCKET).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(KEY, BUCKET, *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_off_{v}")
+                                          for v in values])
+    out = b.join(offsets, [KEY, BUCKET])
+    for v in values:
+        out = out.withColumn(prefix + v, F.col(f"_local_{v}") + F.col(f"_off_{v}"))
+    return out.drop(KEY, BUCKET, *[f"_local_{v}" for v in values], *[f"_off_{v}" for v in values])
