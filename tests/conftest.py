@@ -12,10 +12,8 @@ from fleetlens.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[8]", shuffle_partitions=8, app_name="fleetlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
