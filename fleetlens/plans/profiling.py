@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, MapType, StructType
 
 from fleetlens.operators.sequence import running_sum
 from fleetlens.sources.tables import Tables
@@ -40,24 +40,45 @@ def atomic_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, skip)]
 
 
+def _distinct_key(df: DataFrame, c: str):
+    """A text form of a column that is equal exactly when the values are (floats: -0.0 is 0.0)."""
+    dtype = df.schema[c].dataType
+    v = F.col(c)
+    if isinstance(dtype, (FloatType, DoubleType)):
+        v = F.when(v == 0, F.lit(0.0)).otherwise(v.cast("double"))
+    return v.cast("string")
+
+
 def column_statistics(df: DataFrame, table_name: str, approximate: bool = False,
                       lg_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
-    """Rows, NULLs, distinct values, minimum and maximum (as text) of each atomic column, in one pass."""
+    """Rows, NULLs, distinct values, minimum and maximum (as text) of each atomic column.
+
+    Counts, minimum and maximum are one aggregation pass.  Distinct counts
+    unpivot the table to ``(column, value)`` pairs, which are counted once
+    per task before the shuffle and then once per column; the approximate
+    form merges one HLL sketch per column instead.
+    """
     cols = atomic_columns(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)) if approximate
-                    else F.count_distinct(F.col(c)))
-        aggs += [F.count(F.col(c)).alias(f"_n{i}"), distinct.alias(f"_d{i}"),
-                 F.min(F.col(c)).cast("string").alias(f"_lo{i}"), F.max(F.col(c)).cast("string").alias(f"_hi{i}")]
+        aggs += [F.count(F.col(c)).alias(f"_n{i}"), F.min(F.col(c)).cast("string").alias(f"_lo{i}"),
+                 F.max(F.col(c)).cast("string").alias(f"_hi{i}")]
     wide = df.agg(*aggs)
-    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),
-                                    F.col(f"_d{i}").cast("long").alias("d"), F.col(f"_lo{i}").alias("lo"),
-                                    F.col(f"_hi{i}").alias("hi")) for i, c in enumerate(cols)])
-    return wide.select(F.col("_rows"), F.explode(per_column).alias("s")).select(
-        F.lit(table_name).alias("table_name"), F.col("s.column_name"), F.col("_rows").alias("rows"),
-        (F.col("_rows") - F.col("s.n")).alias("nulls"), F.col("s.d").alias("distinct"),
-        F.col("s.lo").alias("min_value"), F.col("s.hi").alias("max_value"))
+    per_column = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),
+                                    F.col(f"_lo{i}").alias("lo"), F.col(f"_hi{i}").alias("hi"))
+                           for i, c in enumerate(cols)])
+    basic = wide.select(F.col("_rows"), F.explode(per_column).alias("s")).select("_rows", "s.*")
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _distinct_key(df, c).alias("v"))
+                                          for i, c in enumerate(cols)])).alias("p")).select("p.i", "p.v")
+    pairs = pairs.where(F.col("v").isNotNull())
+    if approximate:
+        distinct = pairs.groupBy("i").agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_k)).alias("d"))
+    else:
+        distinct = pairs.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("d"))
+    return basic.join(distinct, "i", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", F.col("_rows").alias("rows"),
+        (F.col("_rows") - F.col("n")).alias("nulls"), F.coalesce(F.col("d"), F.lit(0)).cast("long").alias("distinct"),
+        F.col("lo").alias("min_value"), F.col("hi").alias("max_value"))
 
 
 def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
