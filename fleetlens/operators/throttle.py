@@ -5,8 +5,10 @@ than the delay before it.  Read left to right this is a loop, but the kept
 firings are exactly the orbit of the group's first firing under
 ``next(f)`` = the first firing at or after ``f + delay``.  ``next`` is an
 as-of join; the orbit is found by pointer doubling: after round j the kept
-set holds every firing within 2^j steps of the first, and the pointers jump
-2^j steps.  Every round is two equi-joins on ``(group, ordinal)``, which is
+set holds every firing within 2^j steps of a seed, and the pointers jump
+2^j steps.  The seeds are all firings at least the delay after the firing
+before them: they are kept whatever came earlier, and the orbits of the
+seeds meet the kept set exactly, so only bursts need rounds.  Every round is two equi-joins on ``(group, ordinal)``, which is
 unique, so no task ever holds a whole group, however hot.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import epoch_day
-from fleetlens.operators.sequence import Match, asof_multi, numbered
+from fleetlens.operators.sequence import Match, asof_multi, numbered, previous_row
 from fleetlens.session import checkpoint_root
 
 
@@ -45,7 +47,11 @@ def throttle(firings: DataFrame, keys: Sequence[str], time_col: str, tiebreak: s
         matches=[Match("_next", "forward", strict=False)])
     jump = (pointers.where(F.col("_next").isNotNull())
             .select(*keys, "_ord", F.col("_next._ord").alias("_to")).checkpoint())
-    kept = ordered.where(F.col("_ord") == 1).select(*keys, "_ord").checkpoint()
+    with_prev = previous_row(ordered.select(*keys, "_ord", time_col, delay_col), keys, ["_ord"], [time_col],
+                             epoch_day(time_col), prefix="_prev_")
+    seed = (F.col(f"_prev_{time_col}").isNull()
+            | (F.timestamp_add("SECOND", F.col(delay_col), F.col(f"_prev_{time_col}")) <= F.col(time_col)))
+    kept = with_prev.where(seed).select(*keys, "_ord").checkpoint()
     size = kept.count()
     for _ in range(max_rounds):
         reached = kept.join(jump, [*keys, "_ord"]).select(*keys, F.col("_to").alias("_ord"))
