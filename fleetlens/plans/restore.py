@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import epoch_day, identifier, ntz, sql_text
 from fleetlens.operators.sequence import Match, asof_multi, numbered
+from fleetlens.session import checkpoint_root
 
 DEFAULT_RECOVERY_POINT = "2026-09-20 12:00:00"
 RESTORE_SUFFIX = "_Restored"
@@ -166,9 +167,12 @@ def restore_plan(sets: DataFrame, media: DataFrame, files: DataFrame, requests:
     row with status ``NO_FULL``.  ``status`` is ``COVERED`` when the chain
     holds a log that starts after the point, else ``OPEN_TAIL``.
     """
-    history = backup_history(sets, media)
-    located = locate_backups(history, requests)
-    chain = log_chain(history, located)
+    # The history, the located bases and the log chains each feed several branches of the
+    # plan; they are materialized once in the checkpoint folder instead of recomputed per branch.
+    checkpoint_root(sets.sparkSession)
+    history = backup_history(sets, media).checkpoint()
+    located = locate_backups(history, requests).checkpoint()
+    chain = log_chain(history, located).checkpoint()
     chain_len = chain.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_n_logs"))
     moves = (file_relocations(files, suffix).groupBy("database_name")
              .agg(F.sort_array(F.collect_list(F.struct("file_id", "move_clause"))).alias("_m"))
