@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.exprs import epoch_day, identifier, ntz, sql_text
+from fleetlens.functions.exprs import epoch_day, identifier, micros_between, ntz, sql_text
 from fleetlens.operators.sequence import Match, asof_multi, numbered
 from fleetlens.session import checkpoint_root
 
@@ -210,6 +210,29 @@ def restore_plan(sets: DataFrame, media: DataFrame, files: DataFrame, requests:
     return request_steps.unionByName(log_steps)
 
 
+def restore_time_estimate(sets: DataFrame, media: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request with a full backup: the backups to restore, their bytes and the time they took to take.
+
+    The backups are the plan's full, differential and log chain.  The time
+    taken to write them is a first estimate of the time to read them back;
+    ``unfinished_backups`` counts chain members with no finish time, whose
+    time is unknown and left out of ``backup_seconds``.
+    """
+    history = backup_history(sets, media)
+    located = locate_backups(history, requests).where(F.col("full_backup_set_id").isNotNull())
+    chain = log_chain(history, located)
+    members = (located.select(*REQUEST_KEY, F.col("full_backup_set_id").alias("backup_set_id"))
+               .unionByName(located.where(F.col("diff_backup_set_id").isNotNull())
+                            .select(*REQUEST_KEY, F.col("diff_backup_set_id").alias("backup_set_id")))
+               .unionByName(chain.select(*REQUEST_KEY, "backup_set_id")))
+    sizes = sets.select("backup_set_id", "backup_size",
+                        (micros_between("backup_start_date", "backup_finish_date") / F.lit(1e6)).alias("_sec"))
+    return members.join(sizes, "backup_set_id").groupBy(*REQUEST_KEY).agg(
+        F.count(F.lit(1)).alias("backups"), F.sum("backup_size").cast("long").alias("total_bytes"),
+        F.sum("_sec").cast("double").alias("backup_seconds"),
+        F.count(F.when(F.col("_sec").isNull(), 1)).alias("unfinished_backups"))
+
+
 # Jobs over a folder of the fleet's tables, with the default recovery point.
 
 def _tables(spark, root):
@@ -252,3 +275,9 @@ def restore_plan_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_PO
     sets = t.backup_sets
     plan = restore_plan(sets, t.backup_media, t.database_files, fleet_requests(sets, recovery_point))
     return plan.drop("recovery_point")
+
+
+def restore_time_estimate_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT) -> DataFrame:
+    t = _tables(spark, root)
+    sets = t.backup_sets
+    return restore_time_estimate(sets, t.backup_media, fleet_requests(sets, recovery_point))
