@@ -73,7 +73,7 @@ def keep_deliveries(stream: DataFrame, lateness_seconds: int = 3600) -> DataFram
                 kept.append(i)
             last = us if last is None else max(last, us)
         state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + 2 * lateness_us // 1000)
+        state.setTimeoutTimestamp(max(last // 1000 + 2 * lateness_us // 1000, state.getCurrentWatermarkMs() + 1))
         if kept:
             yield rows.iloc[kept]
 
