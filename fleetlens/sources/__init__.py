@@ -1,0 +1 @@
+"""Declared schemas of the operational tables and readers for them."""
