@@ -115,10 +115,13 @@ def purge_backup_history(sets: DataFrame, media: DataFrame, oldest_date: str = "
         kept_media = spark.read.parquet(f"{out_root.rstrip('/')}/backup_media")
 
     def report(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-        b = before.agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after.agg(F.count(F.lit(1)).alias("rows_kept"))
-        return b.crossJoin(a).select(F.lit(name).alias("table_name"), "rows_before",
-                                     (F.col("rows_before") - F.col("rows_kept")).alias("rows_deleted"), "rows_kept")
+        # One aggregate over both sides, each partition counting its own rows first.
+        flags = (before.select(F.lit(1).alias("_b"), F.lit(0).alias("_k"))
+                 .unionByName(after.select(F.lit(0).alias("_b"), F.lit(1).alias("_k"))))
+        counts = flags.agg(F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("rows_before"),
+                           F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("rows_kept"))
+        return counts.select(F.lit(name).alias("table_name"), "rows_before",
+                             (F.col("rows_before") - F.col("rows_kept")).alias("rows_deleted"), "rows_kept")
 
     return report("backup_sets", sets, kept_sets).unionByName(report("backup_media", media, kept_media))
 
@@ -132,7 +135,7 @@ def purge_job_history(history: DataFrame, targets: Sequence[tuple[str, int | Non
     written to ``out_path`` when given.
     """
     if targets is None:
-        survivors = history.limit(0)
+        survivors = history.where(F.lit(False))
     else:
         spark = history.sparkSession
         t = spark.createDataFrame(list(targets), "t_job string, t_step int")
