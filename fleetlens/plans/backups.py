@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import epoch_day, micros_between, ntz
-from fleetlens.operators.sequence import previous_row
+from fleetlens.operators.sequence import Match, asof_multi, previous_row, running_sum
 from fleetlens.sources.tables import Tables
 
 MICROS_PER_HOUR = 3.6e9
@@ -28,6 +28,52 @@ def backup_lsn_gaps(sets: DataFrame) -> DataFrame:
                     "prev_last_lsn"))
 
 
+def restore_windows(sets: DataFrame) -> DataFrame:
+    """Per database and unbroken run of log backups, the times a point-in-time restore can reach.
+
+    Logs (copy-only ones left out) are taken in (start, id) order and split
+    into segments at every break found by :func:`backup_lsn_gaps`.  A full
+    backup can start a restore in a segment when the first log that starts at
+    or after the full's finish lies in the segment and its LSN range holds the
+    full's last LSN.  The window of a segment opens at the finish of its
+    earliest such full (``base_full_id``) and reaches the start of its last
+    log; a segment without one (``window_start`` NULL) holds logs no restore
+    can use.  Segment numbers count from 1 per database.
+
+    Segments are numbered by a bucketed running sum and the fulls find their
+    first log by a bucketed as-of join, so no task holds a whole database.
+    """
+    order = ["backup_start_date", "backup_set_id"]
+    logs = sets.where((F.col("type") == "L") & ~F.col("is_copy_only")).select(
+        "database_name", "backup_set_id", "backup_start_date", "first_lsn", "last_lsn")
+    prev = previous_row(logs, ["database_name"], order, ["backup_set_id", "last_lsn"], epoch_day("backup_start_date"))
+    starts = (F.col("prev_backup_set_id").isNull() | ~F.col("first_lsn").eqNullSafe(F.col("prev_last_lsn")))
+    marked = prev.withColumn("_starts", starts.cast("int")).drop("prev_backup_set_id", "prev_last_lsn")
+    numbered_logs = running_sum(marked, ["database_name"], order, ["_starts"], epoch_day("backup_start_date"),
+                                prefix="seg_").withColumn("segment_no", F.col("seg__starts").cast("int"))
+    segments = numbered_logs.groupBy("database_name", "segment_no").agg(
+        F.count(F.lit(1)).alias("logs"),
+        F.min(F.struct(*order, "first_lsn")).alias("_first"), F.max(F.struct(*order, "last_lsn")).alias("_last"))
+    fulls = sets.where((F.col("type") == "D") & F.col("backup_finish_date").isNotNull()).select(
+        "database_name", F.col("backup_set_id").alias("full_id"), "backup_finish_date",
+        F.col("last_lsn").alias("full_last_lsn"))
+    based = asof_multi(
+        fulls, numbered_logs, keys=["database_name"],
+        left_order=["backup_finish_date", F.lit(-(2 ** 63)).cast("long")], right_order=order,
+        right_values=["segment_no", "first_lsn", "last_lsn"], left_bucket=epoch_day("backup_finish_date"),
+        right_bucket=epoch_day("backup_start_date"), matches=[Match("_log", "forward", strict=False)])
+    usable = based.where((F.col("_log.first_lsn") <= F.col("full_last_lsn"))
+                         & (F.col("full_last_lsn") < F.col("_log.last_lsn")))
+    bases = usable.groupBy("database_name", F.col("_log.segment_no").alias("segment_no")).agg(
+        F.min(F.struct("backup_finish_date", "full_id")).alias("_base"))
+    return segments.join(bases, ["database_name", "segment_no"], "left").select(
+        "database_name", "segment_no", "logs",
+        F.col("_first.backup_set_id").alias("first_log_id"), F.col("_last.backup_set_id").alias("last_log_id"),
+        F.col("_first.first_lsn").alias("first_lsn"), F.col("_last.last_lsn").alias("last_lsn"),
+        F.col("_first.backup_start_date").alias("segment_start"), F.col("_last.backup_start_date").alias("segment_end"),
+        F.col("_base.full_id").alias("base_full_id"), F.col("_base.backup_finish_date").alias("window_start"))
+
+
 def backup_recency(sets: DataFrame, as_of: str = "2026-10-01 00:00:00") -> DataFrame:
     """Per database, the latest finished full, differential and log backup by ``as_of`` and hours since."""
     cut = ntz(as_of)
@@ -72,6 +118,10 @@ def backup_lsn_gaps_job(spark, root: str) -> DataFrame:
     return backup_lsn_gaps(Tables(spark, root).backup_sets)
 
 
+def restore_windows_job(spark, root: str) -> DataFrame:
+    return restore_windows(Tables(spark, root).backup_sets)
+
+
 def backup_recency_job(spark, root: str) -> DataFrame:
     return backup_recency(Tables(spark, root).backup_sets)
 
