@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import random
 
 from pyspark.sql import functions as F
 
 from fleetlens.operators.sequence import running_sum
+from fleetlens.plans.backups import backup_duration_percentiles
+from fleetlens.plans.heaps import SNAPSHOT_COLUMNS, WorklistStore, drain_worklist
+from fleetlens.session import scratch_path
 from fleetlens.operators.throttle import throttle
 from fleetlens.plans.events import fill_template, scan_log_lines
 from fleetlens.plans.profiling import candidate_key, column_histogram, column_statistics
@@ -139,3 +143,62 @@ def test_distinct_hosts_within_tolerance(spark):
     got = {r["server_name"]: (r["rows"], r["hosts"]) for r in distinct_hosts_approx(df).collect()}
     assert got["small"] == (51, 4)
     assert got["big"][0] == 20000 and abs(got["big"][1] - 5000) <= 250
+
+
+SNAPSHOT_SCHEMA = ("database_name string, object_id long, page_count long, record_count long, "
+                   "forwarded_record_count long, forwarded_record_percent decimal(10,2)")
+
+
+def snapshot_rows(spark, rows):
+    rows = [(*r[:-1], decimal.Decimal(r[-1])) for r in rows]
+    return spark.createDataFrame(rows, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
+
+
+def test_drain_worklist_resumes_and_retires(spark):
+    # Database a has three heaps (object 2 twice), b has one; c shows up only in the second snapshot.
+    first = snapshot_rows(spark, [("a", 1, 10, 100, 50, 50), ("a", 2, 10, 100, 90, 90), ("a", 2, 10, 100, 90, 90),
+                                  ("a", 3, 10, 100, 10, 10), ("b", 7, 10, 100, 5, 5)])
+    later = snapshot_rows(spark, [("a", 9, 10, 100, 99, 99), ("c", 4, 10, 100, 20, 20)])
+    state = scratch_path(spark, "drain-test")
+
+    def run(snapshot, dry_run=False, action=None):
+        out = drain_worklist(snapshot, state, k=2, dry_run=dry_run, action=action)
+        return sorted((r["database_name"], r["object_id"], r["status"]) for r in out.collect())
+
+    # A dry run reports what a first run does and stores nothing.
+    expected_first = [("a", 1, "pending"), ("a", 2, "processed"), ("a", 2, "processed"), ("a", 3, "pending"),
+                      ("b", 7, "processed")]
+    assert run(first, dry_run=True) == expected_first
+    assert WorklistStore(spark, state).current_version() is None
+    # The top two stored rows of a are both object 2, which counts once.
+    assert run(first) == expected_first
+    # The stored list of a is reused whatever the new snapshot says; b was retired and c is new.
+    assert run(later) == [("a", 1, "processed"), ("a", 3, "processed"), ("c", 4, "processed")]
+    # Every list is empty, so the new snapshot is stored; a rebuild that fails keeps its object.
+    assert run(later, action=lambda chosen: chosen.where("object_id <> 9")) == [("a", 9, "pending"),
+                                                                                  ("c", 4, "processed")]
+    # A restart resumes from the stored list; c was retired after its last object and is stored afresh.
+    assert run(later) == [("a", 9, "processed"), ("c", 4, "processed")]
+
+
+def test_duration_percentiles_within_rank_tolerance(spark):
+    rnd = random.Random(5)
+    rows = []
+    for db, n in (("hot", 3000), ("cold", 7)):
+        for i in range(n):
+            start = T0 + dt.timedelta(minutes=i)
+            secs = rnd.choice([1, 1, 1, 60, 3600]) + rnd.random()
+            rows.append((db, "D", start, start + dt.timedelta(seconds=secs)))
+    rows.append(("cold", "D", T0, None))
+    df = spark.createDataFrame(rows, "database_name string, type string, backup_start_date timestamp_ntz, "
+                                     "backup_finish_date timestamp_ntz")
+    got = {r["database_name"]: r for r in backup_duration_percentiles(df).collect()}
+    for db in ("hot", "cold"):
+        durs = sorted((f - s).total_seconds() for d, _, s, f in rows if d == db and f is not None)
+        n = len(durs)
+        assert got[db]["backups"] == n
+        for q, col in ((0.5, "p50_sec"), (0.95, "p95_sec")):
+            want_rank = max(1, -(-int(q * n * 1000) // 1000))
+            value = got[db][col]
+            ranks = [i + 1 for i, v in enumerate(durs) if abs(v - value) < 1e-6]
+            assert ranks and min(abs(r - want_rank) for r in ranks) <= max(1, 0.01 * n)
