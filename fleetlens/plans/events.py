@@ -10,6 +10,7 @@ broadcasts when Spark sees their size is below its broadcast threshold.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,19 @@ EVENT_COLUMNS = ["event_id", "logged_at", "received_at", "server_name", "source"
                  "args", "message_text"]
 
 
-def first_deliveries(error_log: DataFrame) -> DataFrame:
-    """One row per event id: its first delivery by ``received_at``."""
-    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
+def first_deliveries(error_log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per event id: its first delivery by ``received_at``.
+
+    ``columns`` names the event columns a caller needs (all when None).  The
+    minimum runs over a struct of only those, since the scan cannot prune
+    fields out of a struct built above it; the message text is most of a
+    row's bytes and most jobs never read it.
+    """
+    wanted = EVENT_COLUMNS if columns is None else ["event_id", "received_at", *columns]
+    keep = [c for c in EVENT_COLUMNS if c in wanted]
+    rest = [c for c in keep if c not in ("event_id", "received_at")]
     first = error_log.groupBy("event_id").agg(F.min(F.struct("received_at", *rest)).alias("_f"))
-    return first.select("event_id", "_f.*").select(*EVENT_COLUMNS)
+    return first.select("event_id", "_f.*").select(*keep)
 
 
 def english_templates(catalog: DataFrame) -> DataFrame:
@@ -55,7 +64,7 @@ def fill_template(template: Column, args: Column) -> Column:
 
 def format_messages(error_log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Render every event as text from its English template and arguments; NULL without a template."""
-    events = first_deliveries(error_log)
+    events = first_deliveries(error_log, ["logged_at", "server_name", "message_id", "args"])
     return (events.join(english_templates(catalog), "message_id", "left")
             .select("event_id", "logged_at", "server_name", "message_id",
                     fill_template(F.col("template"), F.col("args")).alias("text")))
@@ -99,8 +108,7 @@ def match_alerts(error_log: DataFrame, rules: DataFrame) -> DataFrame:
     event's text.  Carries the rule's delay and notification list for the
     later steps.
     """
-    events = first_deliveries(error_log).select("event_id", "logged_at", "server_name", "message_id", "severity",
-                                                "message_text")
+    events = first_deliveries(error_log, ["logged_at", "server_name", "message_id", "severity", "message_text"])
     live = rules.where(F.col("enabled")).select(
         "alert_name", F.col("message_id").alias("rule_message_id"), F.col("severity").alias("rule_severity"),
         F.col("database_name").alias("rule_database"), "event_keyword", "delay_between_responses",
@@ -151,7 +159,7 @@ def error_bursts(error_log: DataFrame, threshold: int = 20) -> DataFrame:
     Events are first counted per minute, so only the per-minute counts are
     spread over the ten windows each minute belongs to.
     """
-    events = first_deliveries(error_log)
+    events = first_deliveries(error_log, ["logged_at", "server_name", "message_id"])
     minute = F.date_trunc("minute", "logged_at").cast("timestamp_ntz")
     per_minute = events.groupBy("server_name", "message_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
     spread = per_minute.select(
@@ -165,14 +173,14 @@ def error_bursts(error_log: DataFrame, threshold: int = 20) -> DataFrame:
 def late_events(error_log: DataFrame, bound_seconds: int = 3600) -> DataFrame:
     """Events whose first delivery arrived more than ``bound_seconds`` after they were logged."""
     delay = micros_between("logged_at", "received_at") / 1e6
-    return (first_deliveries(error_log).select("event_id", "server_name", "logged_at", "received_at",
-                                               delay.alias("delay_sec"))
+    events = first_deliveries(error_log, ["logged_at", "server_name"])
+    return (events.select("event_id", "server_name", "logged_at", "received_at", delay.alias("delay_sec"))
             .where(F.col("delay_sec") > bound_seconds))
 
 
 def top_messages_per_server(error_log: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent message ids of each server (ties to the smaller id), with the English template."""
-    counts = first_deliveries(error_log).groupBy("server_name", "message_id").agg(F.count(F.lit(1)).alias("events"))
+    counts = first_deliveries(error_log, ["server_name", "message_id"]).groupBy("server_name", "message_id").agg(F.count(F.lit(1)).alias("events"))
     w = Window.partitionBy("server_name").orderBy(F.col("events").desc(), F.col("message_id"))
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return (top.join(english_templates(catalog), "message_id", "left")
@@ -181,7 +189,7 @@ def top_messages_per_server(error_log: DataFrame, catalog: DataFrame, k: int = 5
 
 def uncatalogued_messages(error_log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Message ids missing from the catalog, or logged with a severity other than the English catalog's."""
-    per_sev = first_deliveries(error_log).groupBy("message_id", "severity").agg(F.count(F.lit(1)).alias("n"))
+    per_sev = first_deliveries(error_log, ["message_id", "severity"]).groupBy("message_id", "severity").agg(F.count(F.lit(1)).alias("n"))
     known = catalog.select("message_id").distinct().withColumn("_known", F.lit(True))
     english = english_templates(catalog).select("message_id", "catalog_severity")
     j = per_sev.join(known, "message_id", "left").join(english, "message_id", "left")
