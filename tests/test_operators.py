@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators.sequence import running_sum
+from fleetlens.operators.sequence import Match, asof_multi, running_sum
 from fleetlens.plans.backups import backup_duration_percentiles
 from fleetlens.plans.heaps import SNAPSHOT_COLUMNS, WorklistStore, drain_worklist
 from fleetlens.session import scratch_path
@@ -202,3 +202,29 @@ def test_duration_percentiles_within_rank_tolerance(spark):
             value = got[db][col]
             ranks = [i + 1 for i, v in enumerate(durs) if abs(v - value) < 1e-6]
             assert ranks and min(abs(r - want_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_asof_lookups_match_brute_force(spark):
+    # A hot key spread over many day buckets, a small key, a NULL key, equal times and lookups
+    # that find nothing.
+    rnd = random.Random(13)
+    keys = ["hot"] * 6 + ["small", None]
+    right = [(rnd.choice(keys), T0 + dt.timedelta(hours=rnd.randrange(0, 24 * 20)), i, rnd.choice("ab"))
+             for i in range(600)]
+    right += [("hot", T0 + dt.timedelta(days=3), 1000, "a"), ("hot", T0 + dt.timedelta(days=3), 1001, "a")]
+    left = [(rnd.choice(keys + ["absent"]), T0 + dt.timedelta(hours=rnd.randrange(-24, 24 * 21)), i)
+            for i in range(300)]
+    left += [("hot", T0 + dt.timedelta(days=3), 9000)]
+    r = spark.createDataFrame(right, "k string, t timestamp_ntz, id long, kind string")
+    lt = spark.createDataFrame(left, "k string, lt timestamp_ntz, lid long")
+    day = lambda c: F.floor(F.unix_micros(F.col(c).cast("timestamp")) / 86_400_000_000)
+    out = asof_multi(lt, r, ["k"], ["lt"], ["t"], ["id"], day("lt"), day("t"),
+                     [Match("back", "backward", True, F.col("kind") == "a"), Match("fwd", "forward", False)])
+    got = {row["lid"]: (row["back"] and row["back"]["id"], row["fwd"] and row["fwd"]["id"]) for row in out.collect()}
+    want = {}
+    for k, t, lid in left:
+        same = [(rt, rid, kind) for rk, rt, rid, kind in right if rk == k]
+        back = max(((rt, rid) for rt, rid, kind in same if kind == "a" and rt < t), default=None)
+        fwd = min(((rt, rid) for rt, rid, _ in same if rt >= t), default=None)
+        want[lid] = (back and back[1], fwd and fwd[1])
+    assert got == want
