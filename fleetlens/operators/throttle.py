@@ -8,8 +8,9 @@ as-of join; the orbit is found by pointer doubling: after round j the kept
 set holds every firing within 2^j steps of a seed, and the pointers jump
 2^j steps.  The seeds are all firings at least the delay after the firing
 before them: they are kept whatever came earlier, and the orbits of the
-seeds meet the kept set exactly, so only bursts need rounds.  Every round is two equi-joins on ``(group, ordinal)``, which is
-unique, so no task ever holds a whole group, however hot.
+seeds meet the kept set exactly, so only bursts need rounds.  Every round is
+two equi-joins on ``(group, time, tiebreak)``, which identifies a firing, so
+no task ever holds a whole group, however hot.
 """
 
 from __future__ import annotations
@@ -20,51 +21,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import epoch_day
-from fleetlens.operators.sequence import Match, asof_multi, numbered, previous_row
+from fleetlens.operators.sequence import Match, asof_multi, previous_row
 from fleetlens.session import checkpoint_root
 
 
+def _same(a: str, b: str, pairs: Sequence[tuple[str, str]]):
+    """A join condition of NULL-safe equality on ``(column of alias a, column of alias b)`` pairs."""
+    cond = None
+    for x, y in pairs:
+        c = F.col(f"{a}.{x}").eqNullSafe(F.col(f"{b}.{y}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def throttle(firings: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str, delay_col: str,
              max_rounds: int = 64) -> DataFrame:
     """The firings kept by greedy suppression within ``delay_col`` seconds, per ``keys``.
 
-    Firings are ordered by ``(time_col, tiebreak)``; a delay of 0 or less
-    keeps every firing.  Returns the kept rows of ``firings``.  Each round's
-    state is checkpointed to the session's checkpoint folder, which keeps the
-    plans small and lets a lost executor recompute only the last round.
+    Firings are ordered by ``(time_col, tiebreak)``, which identifies a
+    firing within its keys; a delay of 0 or less keeps every firing.  Returns
+    the kept rows of ``firings``.  The firings and each round's state are
+    checkpointed to the session's checkpoint folder, which keeps the plans
+    small and lets a lost executor recompute only the last round.
     """
     spark = firings.sparkSession
     checkpoint_root(spark)
     keys = list(keys)
+    ident = [*keys, time_col, tiebreak]
     every = firings.where(F.coalesce(F.col(delay_col), F.lit(0)) <= 0)
-    timed = firings.where(F.col(delay_col) > 0)
-    ordered = numbered(timed, keys, [time_col, tiebreak], epoch_day(time_col), name="_ord").checkpoint()
+    timed = firings.where(F.col(delay_col) > 0).checkpoint()
     reach = F.timestamp_add("SECOND", F.col(delay_col), F.col(time_col))
+    # next(f): the first firing of the group at or after f's time plus its delay.
     pointers = asof_multi(
-        ordered.select(*keys, "_ord", reach.alias("_reach")), ordered.select(*keys, "_ord", time_col),
-        keys, left_order=["_reach"], right_order=[time_col], right_values=["_ord"],
+        timed.select(*ident, reach.alias("_reach")), timed.select(*keys, time_col, tiebreak),
+        keys, left_order=["_reach"], right_order=[time_col], right_values=[tiebreak],
         left_bucket=epoch_day("_reach"), right_bucket=epoch_day(time_col),
         matches=[Match("_next", "forward", strict=False)])
     jump = (pointers.where(F.col("_next").isNotNull())
-            .select(*keys, "_ord", F.col("_next._ord").alias("_to")).checkpoint())
-    with_prev = previous_row(ordered.select(*keys, "_ord", time_col, delay_col), keys, ["_ord"], [time_col],
+            .select(*ident, F.col("_next.o0").alias("_to_t"), F.col(f"_next.{tiebreak}").alias("_to_id"))
+            .checkpoint())
+    with_prev = previous_row(timed.select(*ident, delay_col), keys, [time_col, tiebreak], [time_col],
                              epoch_day(time_col), prefix="_prev_")
     seed = (F.col(f"_prev_{time_col}").isNull()
             | (F.timestamp_add("SECOND", F.col(delay_col), F.col(f"_prev_{time_col}")) <= F.col(time_col)))
-    kept = with_prev.where(seed).select(*keys, "_ord").checkpoint()
+    kept = with_prev.where(seed).select(*ident).checkpoint()
     size = kept.count()
     for _ in range(max_rounds):
-        reached = kept.join(jump, [*keys, "_ord"]).select(*keys, F.col("_to").alias("_ord"))
+        k, j = kept.alias("k"), jump.alias("j")
+        reached = k.join(j, _same("k", "j", [(c, c) for c in ident])).select(
+            *[F.col(f"k.{c}") for c in keys], F.col("j._to_t").alias(time_col), F.col("j._to_id").alias(tiebreak))
         kept = kept.unionByName(reached).distinct().checkpoint()
         grown = kept.count()
         if grown == size:
             break
         size = grown
         a, b = jump.alias("a"), jump.alias("b")
-        cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys] + [F.col("a._to") == F.col("b._ord")]
-        jump = a.join(b, cond).select(*[F.col(f"a.{k}") for k in keys], F.col("a._ord"), F.col("b._to")).checkpoint()
+        cond = _same("a", "b", [(c, c) for c in keys] + [("_to_t", time_col), ("_to_id", tiebreak)])
+        jump = a.join(b, cond).select(*[F.col(f"a.{c}") for c in ident], F.col("b._to_t"), F.col("b._to_id")) \
+            .checkpoint()
     else:
         raise RuntimeError("throttle did not converge")
-    cond = [ordered[k].eqNullSafe(kept[k]) for k in keys] + [ordered["_ord"] == kept["_ord"]]
-    chosen = ordered.join(kept, cond, "left_semi").drop("_ord")
+    chosen = timed.alias("t").join(kept.alias("k"), _same("t", "k", [(c, c) for c in ident]), "left_semi")
     return every.unionByName(chosen)
