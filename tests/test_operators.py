@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from fleetlens.operators.sequence import Match, asof_multi, running_sum
-from fleetlens.plans.backups import backup_duration_percentiles
+from fleetlens.plans.backups import backup_duration_percentiles, restore_windows
 from fleetlens.plans.heaps import SNAPSHOT_COLUMNS, WorklistStore, drain_worklist
 from fleetlens.session import scratch_path
 from fleetlens.operators.throttle import throttle
@@ -228,3 +228,59 @@ def test_asof_lookups_match_brute_force(spark):
         fwd = min(((rt, rid) for rt, rid, _ in same if rt >= t), default=None)
         want[lid] = (back and back[1], fwd and fwd[1])
     assert got == want
+
+
+def brute_restore_windows(rows):
+    """Walk each database's logs in order, cut runs at LSN breaks and attach each full to its first later log."""
+    out = []
+    for db in sorted({r[1] for r in rows}):
+        logs = sorted((r for r in rows if r[1] == db and r[2] == "L" and not r[7]), key=lambda r: (r[3], r[0]))
+        seg_of, segs = {}, []
+        for i, r in enumerate(logs):
+            if i == 0 or r[5] != logs[i - 1][6]:
+                segs.append([])
+            segs[-1].append(r)
+            seg_of[r[0]] = len(segs)
+        bases = {}
+        for f in (r for r in rows if r[1] == db and r[2] == "D" and r[4] is not None):
+            after = [r for r in logs if r[3] >= f[4]]
+            if after and after[0][5] <= f[6] < after[0][6]:
+                no = seg_of[after[0][0]]
+                bases[no] = min(bases.get(no, (f[4], f[0])), (f[4], f[0]))
+        for no, seg in enumerate(segs, start=1):
+            base = bases.get(no)
+            out.append((db, no, len(seg), seg[0][0], seg[-1][0], seg[0][5], seg[-1][6], seg[0][3], seg[-1][3],
+                        base and base[1], base and base[0]))
+    return sorted(out)
+
+
+def test_restore_windows_match_brute_force(spark):
+    # Made-up backup history: a busy database over many days with chain breaks, a copy-only log, equal start
+    # times, a full finishing exactly when a log starts, an unfinished full and a database with no full.
+    rnd = random.Random(17)
+    rows, lsn, i = [], 1000, 0
+    for day in range(40):
+        for h in (1, 7, 13, 19):
+            t = T0 + dt.timedelta(days=day, hours=h)
+            i += 1
+            if h == 1 and day % 5 == 0:
+                rows.append((i, "busy", "D", t, t + dt.timedelta(minutes=30), lsn, lsn + 3, False))
+                t = t + dt.timedelta(minutes=30)
+                i += 1
+            jump = 50 if rnd.random() < 0.1 else 0
+            rows.append((i, "busy", "L", t, t + dt.timedelta(minutes=1), lsn + jump, lsn + jump + 10, False))
+            lsn += jump + 10
+    rows.append((i + 1, "busy", "L", T0 + dt.timedelta(days=3, hours=7), None, 1, 2, True))
+    rows.append((i + 2, "busy", "L", rows[-2][3], None, lsn, lsn + 5, False))
+    rows.append((i + 3, "busy", "D", T0 + dt.timedelta(days=41), None, lsn, lsn + 1, False))
+    rows += [(i + 4, "nofull", "L", T0, T0, 5, 9, False), (i + 5, "nofull", "L", T0 + dt.timedelta(hours=1), None, 9, 12,
+                                                                                                     False)]
+    as_decimal = [(*r[:5], decimal.Decimal(r[5]), decimal.Decimal(r[6]), r[7]) for r in rows]
+    df = spark.createDataFrame(as_decimal, "backup_set_id long, database_name string, type string, "
+                                     "backup_start_date timestamp_ntz, backup_finish_date timestamp_ntz, "
+                                     "first_lsn decimal(25,0), last_lsn decimal(25,0), is_copy_only boolean")
+    got = sorted(tuple(r) for r in restore_windows(df).collect())
+    want = brute_restore_windows(rows)
+    norm = lambda rs: [tuple(int(x) if isinstance(x, decimal.Decimal) else x for x in r) for r in rs]
+    assert norm(got) == norm(want)
+    assert any(r[9] is None for r in want) and any(r[9] is not None for r in want)
