@@ -157,8 +157,14 @@ class AlertStream:
 
     ``firings/batch_id=N`` holds the firings of micro-batch N,
     ``outbox/release=N`` the outbox rows released by N, ``marks/release=N``
-    the horizon and each alert's last kept firing after N.  Every part is
+    the horizon, each alert's last kept firing and ``live_from``, the oldest
+    batch that may still hold unreleased firings, after N.  Every part is
     written with overwrite, so replaying a batch rewrites the same part.
+
+    A release reads only the firing parts from ``live_from`` on and, once
+    this object has written a release, only that release's marks, so the
+    work per micro-batch does not grow with the age of the stream.  After a
+    restart the first release finds the latest marks by reading them all.
     """
 
     def __init__(self, root: str):
@@ -167,8 +173,11 @@ class AlertStream:
         self.outbox = f"{self.root}/outbox"
         self.marks = f"{self.root}/marks"
         self.checkpoint = f"{self.root}/checkpoint"
+        self.latest_release: int | None = None
 
     def previous_marks(self, spark: SparkSession, release: int) -> DataFrame | None:
+        if self.latest_release is not None and self.latest_release < release:
+            return spark.read.option("basePath", self.marks).parquet(f"{self.marks}/release={self.latest_release}")
         marks = _read_or_none(spark, self.marks)
         if marks is None:
             return None
@@ -176,14 +185,34 @@ class AlertStream:
         last = marks.agg(F.max("release")).first()[0]
         return None if last is None else marks.where(F.col("release") == last)
 
+    def held_firings(self, spark: SparkSession, live_from: int, upto: int | None) -> DataFrame | None:
+        """Firing parts of batches ``live_from`` to ``upto`` (to the newest when None)."""
+        if upto is not None:
+            try:
+                return spark.read.option("basePath", self.firings).parquet(
+                    *[f"{self.firings}/batch_id={b}" for b in range(live_from, upto + 1)])
+            except AnalysisException:
+                pass
+        firings = _read_or_none(spark, self.firings)
+        if firings is None:
+            return None
+        firings = firings.where(F.col("batch_id") >= live_from)
+        return firings if upto is None else firings.where(F.col("batch_id") <= upto)
+
     def release(self, spark: SparkSession, release: int, horizon: dt.datetime | None) -> None:
         """Throttle and route the held firings logged before ``horizon`` (all when None) and not yet released."""
-        firings = _read_or_none(spark, self.firings)
+        prev = self.previous_marks(spark, release)
+        state = None
+        if prev is not None:
+            # Marks written before ``live_from`` existed send a release back to the first batch.
+            live = F.col("live_from") if "live_from" in prev.columns else F.lit(None).cast("long")
+            state = prev.where(F.col("alert_name").isNull()).select(
+                "release", "horizon", live.alias("live_from")).first()
+        live_from = 0 if state is None or state["live_from"] is None else int(state["live_from"])
+        firings = self.held_firings(spark, live_from, release if horizon is not None else None)
         if firings is None:
             return
-        firings = firings.where(F.col("batch_id") <= release) if horizon is not None else firings
-        prev = self.previous_marks(spark, release)
-        prev_horizon = None if prev is None else prev.select("horizon").first()["horizon"]
+        prev_horizon = None if state is None else state["horizon"]
         window = F.lit(True)
         if prev_horizon is not None:
             window = window & (F.col("logged_at") >= _ntz_lit(prev_horizon))
@@ -205,21 +234,25 @@ class AlertStream:
         kept = alert_throttle(candidates).where(F.col("event_id") != -1)
         kept = kept.checkpoint()
         outbox = route_notifications(kept)
-        if prev is not None:
+        if state is not None:
             # Firings that arrived after their logged time was already released are routed unsuppressed.
-            prev_release = prev.select("release").first()["release"]
             late = firings.where((F.col("logged_at") < _ntz_lit(prev_horizon))
-                                 & (F.col("batch_id") > prev_release)).select(*FIRING_COLUMNS)
+                                 & (F.col("batch_id") > state["release"])).select(*FIRING_COLUMNS)
             outbox = outbox.unionByName(route_notifications(late))
         outbox.write.mode("overwrite").parquet(f"{self.outbox}/release={release}")
         new_last = kept.groupBy("alert_name").agg(F.max("logged_at").alias("last_kept"))
         carried = new_last if last_kept is None else (
             last_kept.join(new_last.select("alert_name"), "alert_name", "left_anti").unionByName(new_last))
+        # The oldest batch still holding a firing at or after the new horizon.
+        held = None if horizon is None else firings.where(F.col("logged_at") >= _ntz_lit(horizon)).agg(
+            F.min("batch_id")).first()[0]
+        next_live = release + 1 if held is None else int(held)
         mark_time = horizon if horizon is not None else dt.datetime(9999, 12, 31)
         marks = carried.select("alert_name", "last_kept").unionByName(
             spark.createDataFrame([(None, None)], "alert_name string, last_kept timestamp_ntz"))
-        marks.withColumn("horizon", _ntz_lit(mark_time)).write.mode("overwrite").parquet(
-            f"{self.marks}/release={release}")
+        (marks.withColumn("horizon", _ntz_lit(mark_time)).withColumn("live_from", F.lit(next_live).cast("long"))
+         .write.mode("overwrite").parquet(f"{self.marks}/release={release}"))
+        self.latest_release = release
 
 
 def alert_stream(spark: SparkSession, source: str, rules: DataFrame, root: str, arrival_bound_seconds: int = 86400,
@@ -246,15 +279,18 @@ def alert_stream(spark: SparkSession, source: str, rules: DataFrame, root: str,
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
-        flush_alerts(spark, root)
+        flush_alerts(spark, root, paths)
     return query
 
 
-def flush_alerts(spark: SparkSession, root: str) -> None:
+def flush_alerts(spark: SparkSession, root: str, paths: AlertStream | None = None) -> None:
     """Release every held firing: the input of a bounded run is complete."""
-    paths = AlertStream(root)
-    marks = _read_or_none(spark, paths.marks)
-    last = -1 if marks is None else (marks.agg(F.max("release")).first()[0] or -1)
+    paths = paths or AlertStream(root)
+    if paths.latest_release is not None:
+        last = paths.latest_release
+    else:
+        marks = _read_or_none(spark, paths.marks)
+        last = -1 if marks is None else (marks.agg(F.max("release")).first()[0] or -1)
     paths.release(spark, last + 1, None)
 
 
