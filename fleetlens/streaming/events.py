@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,18 +65,40 @@ def keep_deliveries(stream: DataFrame, lateness_seconds: int = 3600) -> DataFram
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="stable")
+        # Only arrival times are held for the whole group; of the rows themselves only those that no
+        # earlier row of their own Arrow batch rules out are kept (few, as kept rows are a lateness apart).
+        arrivals, candidates = [], []
+        for chunk in batches:
+            us = chunk["received_at"].astype("datetime64[us]").astype("int64").to_numpy()
+            order = np.argsort(us, kind="stable")
+            ordered = us[order]
+            survives = np.ones(len(ordered), dtype=bool)
+            survives[1:] = (ordered[1:] - ordered[:-1]) > lateness_us
+            candidates.append(chunk.iloc[order[survives]].assign(_us=ordered[survives]))
+            arrivals.append(us)
+        every = np.sort(np.concatenate(arrivals)) if arrivals else np.empty(0, dtype=np.int64)
+        if len(every) == 0:
+            return
         last = state.get[0] if state.exists else None
-        arrivals = rows["received_at"].astype("datetime64[us]").astype("int64").tolist()
-        kept = []
-        for i, us in enumerate(arrivals):
-            if last is None or us - last > lateness_us:
-                kept.append(i)
-            last = us if last is None else max(last, us)
-        state.update((last,))
-        state.setTimeoutTimestamp(max(last // 1000 + 2 * lateness_us // 1000, state.getCurrentWatermarkMs() + 1))
-        if kept:
-            yield rows.iloc[kept]
+        # Sorted, each arrival is compared with the latest before it: the previous one or the stored one.
+        prev = np.empty(len(every), dtype=np.int64)
+        prev[1:] = every[:-1]
+        has_prev = np.ones(len(every), dtype=bool)
+        if last is None:
+            has_prev[0] = False
+        else:
+            prev[0] = last
+            prev = np.maximum(prev, last)
+        kept = every[~has_prev | ((every - prev) > lateness_us)]
+        last_seen = int(every[-1]) if last is None else max(last, int(every[-1]))
+        state.update((last_seen,))
+        state.setTimeoutTimestamp(max(last_seen // 1000 + 2 * lateness_us // 1000,
+                                      state.getCurrentWatermarkMs() + 1))
+        if len(kept):
+            rows = pd.concat(candidates, ignore_index=True)
+            # Kept arrival times are distinct; among equal arrivals the first row in input order is the one kept.
+            chosen = rows[rows["_us"].isin(kept)].drop_duplicates("_us", keep="first")
+            yield chosen.drop(columns="_us")
 
     return timed.groupBy("event_id").applyInPandasWithState(
         keep, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout).drop("_arrival")
