@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from fleetlens.plans.events import alert_throttle, match_alerts, route_notifications
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming import events as streaming
 
@@ -64,3 +65,40 @@ def test_event_log_keeps_deliveries_a_lateness_apart_and_resumes(spark, tmp_path
     assert set(got) == walk(rows)
     days = {r["event_id"]: r["day"] for r in streaming.read_event_log(spark, table).where("event_id = 4").collect()}
     assert days == {4: (T0 - dt.timedelta(days=2)).date()}
+
+
+def alert_rules(spark):
+    # Made-up alert rules and recipients for the test.
+    always = ("ops", 3, True, "ops@example.test", "ops-pager", 127, 0, 235959)
+    rules = [("disk full", True, 50003, 0, None, None, 600, 1, None, None, [always]),
+             ("severity 16", True, 0, 16, None, None, 0, 1, None, None, [always]),
+             ("disabled", False, 50004, 0, None, None, 0, 1, None, None, [always])]
+    return spark.createDataFrame(rules, SCHEMAS["alert_rules"])
+
+
+def test_alert_stream_restarted_equals_batch_outbox(spark, tmp_path):
+    rows = []
+    # Message 50003 every two minutes for three hours, some events delivered twice, others once.
+    for k in range(90):
+        logged = T0 + dt.timedelta(minutes=2 * k)
+        received = logged + dt.timedelta(seconds=30)
+        rows.append((7000 + k, logged, received, "srv-1", "engine", 50003 if k % 3 else 50004, 16 if k % 5 else 17, 1,
+                     [str(k)], f"event {k}"))
+        if k % 11 == 0:
+            rows.append((7000 + k, logged, received + dt.timedelta(minutes=7), "srv-1", "engine",
+                         50003 if k % 3 else 50004, 16 if k % 5 else 17, 1, [str(k)], f"event {k}"))
+    rows.sort(key=lambda r: r[2])
+    rules = alert_rules(spark)
+    source, out = str(tmp_path / "arrivals"), str(tmp_path / "alerting")
+    write_arrivals(spark, rows[: len(rows) // 2], source, files=4)
+    first = streaming.alert_stream(spark, source, rules, out, arrival_bound_seconds=1800, available_now=False)
+    while first.lastProgress is None or first.lastProgress["batchId"] < 2:
+        first.awaitTermination(1)
+    first.stop()
+    write_arrivals(spark, rows[len(rows) // 2:], source, files=4)
+    streaming.alert_stream(spark, source, rules, out, arrival_bound_seconds=1800)
+    key = lambda r: (r["event_id"], r["alert_name"], r["operator_name"], r["method"])
+    got = sorted(key(r) for r in streaming.read_outbox(spark, out).collect())
+    static = spark.createDataFrame(rows, SCHEMAS["error_log"])
+    want = sorted(key(r) for r in route_notifications(alert_throttle(match_alerts(static, rules))).collect())
+    assert got == want and len(set(got)) == len(got) and got
