@@ -102,3 +102,28 @@ def test_alert_stream_restarted_equals_batch_outbox(spark, tmp_path):
     static = spark.createDataFrame(rows, SCHEMAS["error_log"])
     want = sorted(key(r) for r in route_notifications(alert_throttle(match_alerts(static, rules))).collect())
     assert got == want and len(set(got)) == len(got) and got
+
+
+def test_window_counts_count_each_event_once_however_late(spark, tmp_path):
+    rows = built_deliveries()
+    # A copy of an early event delivered a day later still counts once, in its own window.
+    early = next(r for r in rows if r[0] == 100)
+    rows.append((*early[:2], early[2] + dt.timedelta(days=1), *early[3:]))
+    rows.sort(key=lambda r: r[2])
+    source, table, ckpt = str(tmp_path / "arrivals"), str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    write_arrivals(spark, rows[: len(rows) // 2], source, files=3)
+    streaming.error_counts_windowed(spark, source, table, ckpt)
+    write_arrivals(spark, rows[len(rows) // 2:], source, files=3)
+    streaming.error_counts_windowed(spark, source, table, ckpt)
+    got = {(r["server_name"], r["window_start"], r["severity"]): r["events"]
+           for r in streaming.read_window_counts(spark, table).collect()}
+    want: dict = {}
+    first = {}
+    for r in rows:
+        first.setdefault(r[0], r)
+    for r in first.values():
+        logged = r[1]
+        start = logged.replace(minute=logged.minute - logged.minute % 5, second=0, microsecond=0)
+        k = (r[3], start, r[6])
+        want[k] = want.get(k, 0) + 1
+    assert got == want
