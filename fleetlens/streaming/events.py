@@ -160,6 +160,9 @@ def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
 
 # Alerting.
 
+# Batches probed one by one for the latest marks after a restart before all marks are read.
+RESTART_PROBES = 8
+
 FIRING_COLUMNS = ["event_id", "alert_name", "logged_at", "server_name", "message_id", "severity",
                   "notification_message", "job_name", "delay_between_responses", "notifications"]
 
@@ -187,7 +190,8 @@ class AlertStream:
     A release reads only the firing parts from ``live_from`` on and, once
     this object has written a release, only that release's marks, so the
     work per micro-batch does not grow with the age of the stream.  After a
-    restart the first release finds the latest marks by reading them all.
+    restart the first release looks for the latest marks among the last few
+    batches, and reads them all only when none of those released.
     """
 
     def __init__(self, root: str):
@@ -201,6 +205,12 @@ class AlertStream:
     def previous_marks(self, spark: SparkSession, release: int) -> DataFrame | None:
         if self.latest_release is not None and self.latest_release < release:
             return spark.read.option("basePath", self.marks).parquet(f"{self.marks}/release={self.latest_release}")
+        # After a restart the latest release is almost always one of the last few batches.
+        for earlier in range(release - 1, max(-1, release - 1 - RESTART_PROBES), -1):
+            try:
+                return spark.read.option("basePath", self.marks).parquet(f"{self.marks}/release={earlier}")
+            except AnalysisException:
+                continue
         marks = _read_or_none(spark, self.marks)
         if marks is None:
             return None
