@@ -1,7 +1,8 @@
-"""Compaction keeps every row and leaves fewer files; layout statistics count the files."""
+"""Rewrites: compaction keeps every row in fewer files, and purges keep exactly the surviving rows."""
 
 from __future__ import annotations
 
+from fleetlens.plans.retention import purge_backup_history, purge_job_history
 from fleetlens.plans.storage import compact_tables, table_layout_stats
 
 
@@ -20,3 +21,33 @@ def test_compaction_keeps_rows_and_merges_files(spark, tmp_path):
     assert report["rows_after"] == report["rows_before"] == 2000 and report["files_after"] == 1
     written = spark.read.parquet(f"{out}/t")
     assert written.exceptAll(df).isEmpty() and df.exceptAll(written).isEmpty()
+
+
+def test_job_history_purge_by_job_and_step(spark, tmp_path):
+    # Made-up run history: three jobs, steps 0-2, one row with a NULL step.
+    rows = [(i, f"job-{i % 3}", None if i == 7 else i % 3, 1) for i in range(30)]
+    history = spark.createDataFrame(rows, "instance_id long, job_id string, step_id int, run_status int")
+    targets = [("job-0", None), ("job-1", 2)]
+    out = str(tmp_path / "history")
+    got = sorted(r["instance_id"] for r in purge_job_history(history, targets, out).collect())
+    want = sorted(i for i, job, step, _ in rows
+                  if not (job == "job-0" or (job == "job-1" and step == 2)))
+    assert got == want
+    assert purge_job_history(history, None).isEmpty()
+
+
+def test_backup_purge_keeps_media_of_surviving_sets(spark, tmp_path):
+    import datetime as dt
+    t0 = dt.datetime(2026, 9, 1)
+    # Made-up backup sets: media 1 only old, media 2 shared by an old and a new set, media 3 new, a NULL finish.
+    sets = spark.createDataFrame(
+        [(1, 1, t0), (2, 2, t0), (3, 2, t0 + dt.timedelta(days=30)), (4, 3, t0 + dt.timedelta(days=30)), (5, 4, None)],
+        "backup_set_id long, media_set_id long, backup_finish_date timestamp_ntz")
+    media = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d"), (4, "e"), (9, "orphan")],
+                                  "media_set_id long, physical_device_name string")
+    out = str(tmp_path / "purged")
+    report = {r["table_name"]: tuple(r)[1:] for r in purge_backup_history(sets, media, "2026-09-15 00:00:00", out)
+              .collect()}
+    assert report == {"backup_sets": (5, 2, 3), "backup_media": (6, 2, 4)}
+    kept = sorted(r["physical_device_name"] for r in spark.read.parquet(f"{out}/backup_media").collect())
+    assert kept == ["b", "c", "d", "e"]
