@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetlens.plans.retention import purge_backup_history, purge_job_history
+from fleetlens.plans.retention import folder_resolver, purge_backup_history, purge_job_history, retention_sweep
 from fleetlens.plans.storage import compact_tables, table_layout_stats
 
 
@@ -51,3 +51,22 @@ def test_backup_purge_keeps_media_of_surviving_sets(spark, tmp_path):
     assert report == {"backup_sets": (5, 2, 3), "backup_media": (6, 2, 4)}
     kept = sorted(r["physical_device_name"] for r in spark.read.parquet(f"{out}/backup_media").collect())
     assert kept == ["b", "c", "d", "e"]
+
+
+def test_retention_sweep_writes_survivors_and_skips_absent_tables(spark, tmp_path):
+    import datetime as dt
+    t0 = dt.datetime(2026, 9, 1)
+    folder = str(tmp_path / "tables")
+    # Made-up samples on both sides of the cutoff (2026-09-03 at four weeks before 2026-10-01), and NULL times.
+    samples = [(i, t0 + dt.timedelta(hours=12 * i) if i % 10 else None) for i in range(20)]
+    spark.createDataFrame(samples, "id long, at timestamp_ntz").write.parquet(f"{folder}/samples.parquet")
+    spark.createDataFrame([(1, t0)], "id long, at timestamp_ntz").write.parquet(f"{folder}/old.parquet")
+    out = str(tmp_path / "kept")
+    policy = [("samples", "at"), ("old", "at"), ("missing", "at")]
+    report = {r["table_name"]: (r["present"], r["rows_before"], r["rows_deleted"], r["rows_kept"])
+              for r in retention_sweep(spark, folder_resolver(spark, folder), policy, out_root=out).collect()}
+    cut = dt.datetime(2026, 9, 3)
+    kept_ids = sorted(i for i, at in samples if at is None or at >= cut)
+    assert report == {"samples": (True, 20, 20 - len(kept_ids), len(kept_ids)), "old": (True, 1, 1, 0),
+                      "missing": (False, None, None, None)}
+    assert sorted(r["id"] for r in spark.read.parquet(f"{out}/samples").collect()) == kept_ids
