@@ -302,3 +302,16 @@ def test_orphaned_logins_case_insensitive_and_deleted(spark):
     got = {(r["server_name"], r["login_name"]): (r["reason"], r["session_rows"], r["jobs_owned"])
            for r in orphaned_principals(observed_logins(snaps, jobs), directory).collect()}
     assert got == {("s1", "corp\\bob"): ("deleted", 1, 0), ("s1", "CORP\\eve"): ("missing", 0, 1)}
+
+
+def test_blocking_chains_long_chain_and_fan_in(spark):
+    # One snapshot with a chain 1 <- 2 <- ... <- 300 (each blocked by the one before) and 100 sessions
+    # blocked by the chain's tail, so depths reach 300 and need several doubling rounds.
+    rows = [("srv", T0, 1, 0)] + [("srv", T0, i, i - 1) for i in range(2, 301)]
+    rows += [("srv", T0, 1000 + i, 300) for i in range(100)]
+    df = spark.createDataFrame(rows, "server_name string, collection_time timestamp_ntz, session_id int, "
+                                     "blocking_session_id int")
+    got = {r["session_id"]: (r["head_session_id"], r["depth"]) for r in blocking_chains(df).collect()}
+    want = {i: (1, i - 1) for i in range(2, 301)}
+    want.update({1000 + i: (1, 300) for i in range(100)})
+    assert got == want
