@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators.intervals import overlapping_pairs
 from fleetlens.operators.sequence import Match, asof_multi, running_sum
 from fleetlens.plans.backups import backup_duration_percentiles, restore_windows
 from fleetlens.plans.heaps import SNAPSHOT_COLUMNS, WorklistStore, drain_worklist
@@ -315,3 +316,24 @@ def test_blocking_chains_long_chain_and_fan_in(spark):
     want = {i: (1, i - 1) for i in range(2, 301)}
     want.update({1000 + i: (1, 300) for i in range(100)})
     assert got == want
+
+
+def test_overlapping_pairs_match_brute_force(spark):
+    # Short and many-bucket-long intervals on a hot key, touching intervals and open (NULL end) rows.
+    rnd = random.Random(21)
+    rows = []
+    for i in range(250):
+        start = T0 + dt.timedelta(seconds=rnd.randrange(0, 6 * 3600))
+        length = rnd.choice([30, 300, 900, 4 * 3600])
+        rows.append((rnd.choice(["hot", "hot", "hot", "b"]), i, start, start + dt.timedelta(seconds=length)))
+    rows += [("b", 900, T0, T0 + dt.timedelta(minutes=10)), ("b", 901, T0 + dt.timedelta(minutes=10),
+                                                            T0 + dt.timedelta(minutes=20)),
+             ("hot", 902, T0, None)]
+    df = spark.createDataFrame(rows, "k string, id long, s timestamp_ntz, e timestamp_ntz")
+    got = {(r["id_a"], r["id_b"]): r["overlap_us"] for r in overlapping_pairs(df, ["k"], "id", "s", "e").collect()}
+    want = {}
+    for ka, a, sa, ea in rows:
+        for kb, b, sb, eb in rows:
+            if ka == kb and a < b and ea is not None and eb is not None and sa < eb and sb < ea:
+                want[(a, b)] = int((min(ea, eb) - max(sa, sb)).total_seconds() * 1_000_000)
+    assert got == want
