@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators.intervals import overlapping_pairs
+from fleetlens.operators.intervals import nearest_within, overlapping_pairs
 from fleetlens.operators.sequence import Match, asof_multi, running_sum
 from fleetlens.plans.backups import backup_duration_percentiles, restore_windows
 from fleetlens.plans.heaps import SNAPSHOT_COLUMNS, WorklistStore, drain_worklist
@@ -337,3 +337,23 @@ def test_overlapping_pairs_match_brute_force(spark):
             if ka == kb and a < b and ea is not None and eb is not None and sa < eb and sb < ea:
                 want[(a, b)] = int((min(ea, eb) - max(sa, sb)).total_seconds() * 1_000_000)
     assert got == want
+
+
+def test_nearest_within_tolerance_matches_brute_force(spark):
+    # Left rows matched to the nearest right row of their key within 60 s; ties go to the smaller right id.
+    rnd = random.Random(29)
+    right = [(rnd.choice(["hot", "hot", "b"]), 100 + i, T0 + dt.timedelta(seconds=rnd.randrange(0, 3600)))
+             for i in range(200)]
+    right += [("b", 999, T0 + dt.timedelta(seconds=5000)), ("b", 998, T0 + dt.timedelta(seconds=5120))]
+    left = [(rnd.choice(["hot", "b", "none"]), i, T0 + dt.timedelta(seconds=rnd.randrange(-100, 3700)))
+            for i in range(150)]
+    left += [("b", 500, T0 + dt.timedelta(seconds=5060))]
+    lt = spark.createDataFrame(left, "k string, lid long, lt timestamp_ntz")
+    rt = spark.createDataFrame(right, "k string, rid long, rt timestamp_ntz")
+    got = {r["lid"]: r["match"] for r in nearest_within(lt, rt, ["k"], "lid", "lt", "rt", "rid", 60).collect()}
+    want = {}
+    for k, lid, t in left:
+        near = [(abs((rt_ - t).total_seconds()), rid) for rk, rid, rt_ in right if rk == k
+                and abs((rt_ - t).total_seconds()) <= 60]
+        want[lid] = min(near)[1] if near else None
+    assert got == want
