@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -24,7 +24,7 @@ from fleetlens.session import scratch_path
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-COUNTER_BITS = 18
+COUNTER_BITS = 20
 CHUNK_BITS = 10
 FILTER_BITS = 24
 BITMAP_LONGS = 8
@@ -49,8 +49,9 @@ def shingle_sets(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
         shingles[more] = mixed(shingles[more]) * np.uint64(0x9FB21C651E98DF25) + words[np.flatnonzero(more) + i]
     whole = (left >= k) | ((n[rows] < k) & (np.arange(len(words)) == first[rows]))
     hashes, owner = mixed(shingles[whole] + np.minimum(n[rows][whole], k).astype(np.uint64)), rows[whole]
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+    cuts = np.searchsorted(owner, np.arange(len(column) + 1)).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        hashes[a:b].sort()
     fresh = np.ones(len(hashes), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     return hashes[fresh], np.concatenate(([0], np.cumsum(np.bincount(owner[fresh], minlength=len(column)))))
@@ -61,15 +62,25 @@ def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _described(rows: DataFrame, k: int) -> DataFrame:
-    """Size and digest of each document's set."""
+    """Size, digest and parity bitmap of each document's set.
+
+    The bitmap has a bit for each hash value modulo its length, set if the set holds an odd number of such
+    hashes.  Two sets differ in at least as many members as their bitmaps do in bits.
+    """
+    bits = 64 * BITMAP_LONGS
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "_text"):
             hashes, ends = shingle_sets(batch.column(1), k)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(h, dtype=np.uint64))) for h in (hashes, mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
             digests = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), *map(pa.array, digests)], ["_id", "n", "d1", "d2"])
+            owner = np.repeat(np.arange(len(batch)), np.diff(ends))
+            odd = np.bincount(owner * bits + (hashes & np.uint64(bits - 1)).astype(np.int64), minlength=len(batch) * bits) & 1
+            bitmaps = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(batch), BITMAP_LONGS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), *map(pa.array, digests), pa.array(list(bitmaps), pa.list_(pa.int64()))],
+                                             ["_id", "n", "d1", "d2", "bitmap"])
 
-    return rows.mapInArrow(run, "_id long, n long, d1 long, d2 long")
+    return rows.mapInArrow(run, "_id long, n long, d1 long, d2 long, bitmap array<long>")
 
 
 def shingle_counts(rows: DataFrame, k: int) -> np.ndarray:
@@ -104,7 +115,10 @@ def _prefixes(rows: DataFrame, counts: np.ndarray, k: int, percent: int) -> Data
             hashes, ends = shingle_sets(batch.column(1), k)
             n = np.diff(ends)
             owner = np.repeat(np.arange(len(n)), n)
-            ranked = np.lexsort((hashes, counts[hashes >> np.uint64(64 - COUNTER_BITS)], owner))
+            # By count and then by hash: hashes are in order, and a stable sort keeps that among equal keys.
+            keys, ranked, cuts = counts[hashes >> np.uint64(64 - COUNTER_BITS)], np.arange(len(hashes)), ends.tolist()
+            for a, b in zip(cuts, cuts[1:]):
+                ranked[a:b] = np.argsort(keys[a:b], kind="stable") + a
             place = np.arange(len(hashes)) - ends[:-1][owner]
             # A partner shares at least percent of the n shingles, so it shares one of the first n - that + 1.
             first = place <= (n - -(-n * percent // 100))[owner]
@@ -116,38 +130,42 @@ def _prefixes(rows: DataFrame, counts: np.ndarray, k: int, percent: int) -> Data
 
 
 def _sets_of(rows: DataFrame, ids: DataFrame, k: int) -> DataFrame:
-    """The sets and parity bitmaps of the documents in ``ids``, and perhaps of some others.
+    """The sets of the documents in ``ids``, and perhaps of some others.
 
     A bitmap of fixed size drops most other documents before their sets are built; joins with ``ids`` do the rest.
-    A parity bitmap has a bit for each hash value modulo its length, set if the set holds an odd number of such hashes.
     """
     place = F.pmod(F.xxhash64("_id"), F.lit(1 << FILTER_BITS))
     marked = (ids.select(place.alias("h")).groupBy(F.expr("h div 64").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(h % 64 as int)))").alias("bits")).toArrow())
     wanted = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     wanted[marked.column("w").to_numpy()] = marked.column("bits").to_numpy()
-    bits = 64 * BITMAP_LONGS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             h = batch.column(2).to_numpy()
             for piece in sliced([batch.filter(pa.array((wanted[h >> 6] >> (h & 63)) & 1 == 1))], "_text"):
                 hashes, ends = shingle_sets(piece.column(1), k)
-                n = np.diff(ends)
-                owner = np.repeat(np.arange(len(n)), n)
-                odd = np.bincount(owner * bits + (hashes & np.uint64(bits - 1)).astype(np.int64), minlength=len(n) * bits) & 1
-                bitmaps = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(n), BITMAP_LONGS)
                 packed, cuts = hashes.tobytes(), (8 * ends).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column(0), pa.array([packed[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()), pa.array(list(bitmaps), pa.list_(pa.int64()))],
-                    ["_id", "members", "bitmap"])
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array([packed[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["_id", "members"])
 
-    return rows.where("_id is not null").select("_id", "_text", place.alias("_h")).mapInArrow(run, "_id long, members binary, bitmap array<long>")
+    return rows.where("_id is not null").select("_id", "_text", place.alias("_h")).mapInArrow(run, "_id long, members binary")
+
+
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """False where sizes, bitmaps or the places of a shared shingle rule out that two sets are similar enough.
+
+    ``x`` and ``y`` name structs or aliases with ``n``, ``place`` and ``bitmap``.
+    """
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    needed = F.ceil((n + m) * percent / (100 + percent) - 1e-6)
+    before, after = F.least(f"{x}.place", f"{y}.place"), F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place"))
+    differing = sum((F.bit_count(F.get(f"{x}.bitmap", F.lit(i)).bitwiseXOR(F.get(f"{y}.bitmap", F.lit(i)))) for i in range(BITMAP_LONGS)), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (before + after >= needed) & (differing <= n + m - 2 * needed)
 
 
 def _linked(rows: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, each compared once."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    sets = _sets_of(rows, ids, k).drop("bitmap")
+    sets = _sets_of(rows, ids, k)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,38 +198,32 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCE
     rows = _rows(docs, id_column, text_column)
     described = _stored(spark, _described(rows, k), "sets")
     full = described.where("n > 0 and _id is not null")
-    classes = _stored(spark, full.join(full.groupBy("n", "d1", "d2").agg(F.min("_id").alias("rep")), ["n", "d1", "d2"]).select("_id", "rep", "n"), "classes")
+    classes = _stored(spark, full.join(full.groupBy("n", "d1", "d2").agg(F.min("_id").alias("rep")), ["n", "d1", "d2"])
+                      .select("_id", "rep", "n", "bitmap"), "classes")
 
     prefixes = _prefixes(rows.where("_id is not null"), shingle_counts(rows, k), k, percent)
     # The document with the fewest rarer shingles is the one that its copies were most likely made from.
-    hubs = prefixes.groupBy("shingle").agg(F.min_by("_id", "place").alias("hub"), F.min("_id").alias("_low"), F.max("_id").alias("_high")).where("_low < _high")
-    listed = _stored(spark, prefixes.join(hubs.select("shingle", "hub"), "shingle"), "postings")
-
-    reps = classes.select("_id", "rep").distinct()
-    of = lambda name, new: reps.select(F.col("_id").alias(name), F.col("rep").alias(new))
-    pairs = listed.where("_id != hub").select("_id", "hub").distinct().join(of("_id", "x"), "_id").join(of("hub", "y"), "hub")
-    pairs = _stored(spark, pairs.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "pairs")
+    hubs = prefixes.groupBy("shingle").agg(F.min_by("_id", "place").alias("hub"), F.min_by("n", "place").alias("hub_n"), F.min("place").alias("hub_place"),
+                                           F.min("_id").alias("_low"), F.max("_id").alias("_high")).where("_low < _high").drop("_low", "_high")
+    listed = _stored(spark, prefixes.join(hubs, "shingle"), "postings")
+
+    pairs = listed.where(f"_id != hub and 100 * least(n, hub_n) >= {percent} * greatest(n, hub_n)").select("_id", "n", "hub", "hub_n").distinct()
+    pairs = (pairs.join(classes.select("_id", "n", F.struct("rep", "n", "bitmap", F.lit(0).alias("place")).alias("x")), ["_id", "n"])
+             .join(classes.select(F.col("_id").alias("hub"), F.col("n").alias("hub_n"), F.struct("rep", "n", "bitmap", F.lit(0).alias("place")).alias("y")), ["hub", "hub_n"])
+             .where((F.col("x.rep") != F.col("y.rep")) & _may_link("x", "y", percent)))
+    pairs = _stored(spark, pairs.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct(), "pairs")
     links = _linked(rows, pairs, k, percent)
     # An id with several texts joins their classes.
-    several = reps.groupBy("_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b"), F.collect_set("rep").alias("all")).where("a != b")
+    several = classes.groupBy("_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b"), F.collect_set("rep").alias("all")).where("a != b")
     links = _stored(spark, links.unionByName(several.select("a", F.explode("all").alias("b")).where("a != b")), "links")
     groups = connected_components(spark, links)
 
     group = F.coalesce("component", "rep")
-    members = (listed.join(classes, ["_id", "n"]).join(groups, F.col("rep") == F.col("node"), "left")
+    members = (listed.join(classes.select("_id", "n", "rep"), ["_id", "n"]).join(groups, F.col("rep") == F.col("node"), "left")
                .select("shingle", "rep", "n", "place", group.alias("part")).distinct())
     split = members.groupBy("shingle").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high").select("shingle")
-    members = _stored(spark, members.join(split, "shingle"), "members")
-    bitmaps = _sets_of(rows, members.select(F.col("rep").alias("_id")).distinct(), k).drop("members").withColumnRenamed("_id", "rep")
-    members = members.join(bitmaps, "rep")
-    x, y = members.alias("x"), members.alias("y")
-    total = F.col("x.n") + F.col("y.n")
-    needed = F.ceil(total * percent / (100 + percent) - 1e-6)
-    before, after = F.least("x.place", "y.place"), F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    differing = sum((F.bit_count(F.get("x.bitmap", i).bitwiseXOR(F.get("y.bitmap", i))) for i in range(BITMAP_LONGS)), F.lit(0))
-    candidates = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part"))
-                        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-                        & (before + after >= needed) & (differing <= total - 2 * needed))
+    members = _stored(spark, members.join(split, "shingle").join(classes.where("_id = rep").select("rep", "n", "bitmap").distinct(), ["rep", "n"]), "members")
+    candidates = members.alias("x").join(members.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _may_link("x", "y", percent))
     candidates = candidates.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
     more = _linked(rows, _stored(spark, candidates.join(pairs, ["a", "b"], "left_anti"), "rest"), k, percent)
     groups = connected_components(spark, links.unionByName(more))
