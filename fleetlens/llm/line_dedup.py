@@ -7,31 +7,54 @@ more than one document are compared byte by byte; they stay in the document with
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import read_table
+from fleetlens.llm.texts import flat, mixed, read_table, sliced, span_hashes
 
-ROLLING_LINES = 2
 MEAN_LINES = 4
 
 
 def line_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", mean_lines: int = MEAN_LINES) -> DataFrame:
-    """Chunks of two lines or more: document, first line, number of lines, text and its digest.
+    """Chunks of two lines or more with a word in them: document, first line, number of lines, text and its digest.
 
-    A chunk begins at the first line and wherever the hash of a line and the next one is a multiple of
-    ``mean_lines``.  Line breaks are ``\\n``.
+    A chunk begins at the first line and wherever the rolling hash of a line and the next one is a multiple
+    of ``mean_lines``.  Line breaks are ``\\n``.
     """
-    lines = F.split(F.col(text_column), "\n")
-    hashed = docs.select(F.coalesce(F.col(id_column), F.lit(-(1 << 63))).cast("long").alias("_id"), F.hash(text_column).alias("_version"),
-                         lines.alias("_lines")).withColumn("_hashes", F.transform("_lines", lambda x: F.xxhash64(x)))
-    rolled = lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(ROLLING_LINES)])
-    starts = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: (i == 0) | (F.pmod(rolled(i), F.lit(mean_lines)) == 0))
-    cut = hashed.withColumn("_starts", starts).select("*", F.posexplode("_starts").alias("_k", "first"))
-    size = F.coalesce(F.get("_starts", F.col("_k") + 1), F.size("_lines")) - F.col("first")
-    chunks = cut.withColumn("lines", size).where("lines > 1").select(
-        "_id", "_version", "first", "lines", F.array_join(F.slice("_lines", F.col("first") + 1, F.col("lines")), "\n").alias("chunk"))
-    return chunks.withColumn("digest", F.xxhash64("chunk"))
+    names = ["_id", "_version", "first", "lines", "chunk", "digest"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, text_column):
+            raw, offsets = flat(batch.column(2))
+            # Every row has one line more than line breaks.
+            breaks = np.flatnonzero(raw == 10)
+            starts = np.sort(np.concatenate((offsets[:-1], breaks + 1)), kind="stable")
+            ends = np.sort(np.concatenate((offsets[1:], breaks)), kind="stable")
+            counts = np.searchsorted(breaks, offsets[1:]) - np.searchsorted(breaks, offsets[:-1]) + 1
+            rows = np.repeat(np.arange(len(batch)), counts)
+            hashes = span_hashes(raw, starts, ends)
+            rolled = mixed(hashes)
+            following = rows[1:] == rows[:-1]
+            rolled[:-1][following] = mixed(rolled[:-1] + hashes[1:])[following]
+            top = np.concatenate(([True], ~following))
+            first = np.flatnonzero(top | (rolled % np.uint64(mean_lines) == 0))
+            last = np.append(first[1:], len(rows)) - 1
+            words = np.concatenate(([0], np.cumsum((raw != 32) & ((raw < 9) | (raw > 13)))))
+            keep = (last > first) & (words[ends[last]] > words[starts[first]])
+            first, last = first[keep], last[keep]
+            data = raw.tobytes()
+            chunks = [data[a:b] for a, b in zip(starts[first].tolist(), ends[last].tolist())]
+            own = pa.array(rows[first])
+            number = first - (np.cumsum(counts) - counts)[rows[first]]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(number.astype(np.int32)), pa.array((last - first + 1).astype(np.int32)),
+                                              pa.array(chunks, pa.binary()), pa.array(span_hashes(raw, starts[first], ends[last]).view(np.int64))], names)
+
+    rows = docs.select(F.coalesce(F.col(id_column), F.lit(-(1 << 63))).cast("long").alias("_id"), F.hash(text_column).alias("_version"), text_column)
+    return rows.mapInArrow(run, "_id long, _version int, first int, lines int, chunk binary, digest long")
 
 
 def remove_repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -42,7 +65,7 @@ def remove_repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_colu
     a null id share one id, the smallest; rows that repeat an id are not compared with one another.  If two
     different chunks ever had one digest, both would stay.  An existing column ``removed_lines`` is replaced.
     """
-    chunks = line_chunks(docs, id_column, text_column, mean_lines).where(F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
+    chunks = line_chunks(docs, id_column, text_column, mean_lines)
     # Grouping by the text itself is the byte comparison: a digest with one text stands for equal chunks.
     texts = chunks.groupBy("digest", "chunk").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
     same = (texts.groupBy("digest").agg(F.count(F.lit(1)).alias("_texts"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))

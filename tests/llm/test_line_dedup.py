@@ -2,7 +2,7 @@
 
 import random
 
-from fleetlens.llm.line_dedup import remove_repeated_blocks
+from fleetlens.llm.line_dedup import line_chunks, remove_repeated_blocks
 
 
 def test_shared_blocks(spark):
@@ -20,7 +20,9 @@ def test_shared_blocks(spark):
         elif r.doc_id < 20:
             assert {texts[r.doc_id][i] for i in gone} <= {*block, common} and len(gone) >= 20
         else:
-            assert len(gone) >= len(texts[3]) - 3  # only one-line chunks stay
+            # In a copy of a whole document only chunks of one line stay.
+            chunks = line_chunks(rows).where("_id = 20").collect()
+            assert gone == {c.first + k for c in chunks for k in range(c.lines)} and len(gone) > len(texts[3]) / 2
 
 
 def test_odd_rows(spark):
