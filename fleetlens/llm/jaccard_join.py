@@ -219,7 +219,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCE
     groups = connected_components(spark, links)
 
     group = F.coalesce("component", "rep")
-    members = (listed.join(classes.select("_id", "n", "rep"), ["_id", "n"]).join(groups, F.col("rep") == F.col("node"), "left")
+    # Copies become one row per shingle before they are shuffled to their class.
+    members = listed.join(classes.select("_id", "n", "rep"), ["_id", "n"]).select("shingle", "rep", "n", "place").distinct()
+    members = (members.join(groups, F.col("rep") == F.col("node"), "left")
                .select("shingle", "rep", "n", "place", group.alias("part")).distinct())
     split = members.groupBy("shingle").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high").select("shingle")
     members = _stored(spark, members.join(split, "shingle").join(classes.where("_id = rep").select("rep", "n", "bitmap").distinct(), ["rep", "n"]), "members")
