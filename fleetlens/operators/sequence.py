@@ -137,17 +137,19 @@ def asof_multi(left: DataFrame, right: DataFrame, keys: Sequence[str], left_orde
             cols.append(F.max(value).over(spec.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_b{i}"))
             edges.append(F.max(value).alias(f"_e{i}"))
         else:
-            cols.append(F.min(value).over(spec.rowsBetween(0, Window.unboundedFollowing)).alias(f"_b{i}"))
+            # From the far end: a frame that grows row by row is summed once, one that shrinks is not.
+            back = part.orderBy(F.col("_o").desc(), kind.desc())
+            cols.append(F.min(value).over(back.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_b{i}"))
             edges.append(F.min(value).alias(f"_e{i}"))
     local = both.select(KEY, BUCKET, "_p", *cols).where(F.col("_p").isNotNull())
     summary = both.groupBy(KEY, BUCKET).agg(*edges)
-    by_bucket = Window.partitionBy(KEY).orderBy(BUCKET)
+    before = Window.unboundedPreceding, -1
     outer = []
     for i, m in enumerate(matches):
         if m.backward:
-            outer.append(F.max(f"_e{i}").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_x{i}"))
+            outer.append(F.max(f"_e{i}").over(Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(*before)).alias(f"_x{i}"))
         else:
-            outer.append(F.min(f"_e{i}").over(by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias(f"_x{i}"))
+            outer.append(F.min(f"_e{i}").over(Window.partitionBy(KEY).orderBy(F.desc(BUCKET)).rowsBetween(*before)).alias(f"_x{i}"))
     carried = summary.select(KEY, BUCKET, *outer)
     picks = [(F.greatest if m.backward else F.least)(f"_b{i}", f"_x{i}").alias(m.name) for i, m in enumerate(matches)]
     return local.join(carried, [KEY, BUCKET]).select("_p.*", *picks)

@@ -21,7 +21,7 @@ from fleetlens.sources.tables import Tables
 
 ENGLISH = 1033
 # Notification method bits of a recipient's mask and the name of each method.
-NOTIFY_METHODS = [(1, "email"), (2, "pager"), (4, "net_send")]
+NOTIFY_METHODS = [(1, "e-mail"), (2, "pager"), (4, "net send")]
 EVENT_COLUMNS = ["event_id", "logged_at", "received_at", "server_name", "source", "message_id", "severity", "state",
                  "args", "message_text"]
 
@@ -147,7 +147,7 @@ def route_notifications(kept: DataFrame) -> DataFrame:
     in_hours = F.when(start <= end, (tod >= start) & (tod <= end)).otherwise((tod >= start) | (tod <= end))
     on_duty = ((F.col("n.pager_days").bitwiseAND(day_bit)) != 0) & in_hours
     keep = (F.col("m.name") != "pager") | F.coalesce(on_duty, F.lit(False))
-    address = F.when(F.col("m.name") == "email", F.col("n.email_address")) \
+    address = F.when(F.col("m.name") == "e-mail", F.col("n.email_address")) \
         .when(F.col("m.name") == "pager", F.col("n.pager_address"))
     return rows.where(keep).select("event_id", "alert_name", F.col("n.operator_name").alias("operator_name"),
                                    F.col("m.name").alias("method"), address.alias("address"), "logged_at")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import epoch_day, identifier, micros_between, ntz, sql_text
 from fleetlens.operators.sequence import Match, asof_multi, numbered
-from fleetlens.session import checkpoint_root
+from fleetlens.session import checkpoint_root, scratch_path
 
 DEFAULT_RECOVERY_POINT = "2026-09-20 12:00:00"
 RESTORE_SUFFIX = "_Restored"
@@ -270,11 +270,14 @@ def file_relocations_job(spark, root: str, suffix: str = RESTORE_SUFFIX) -> Data
     return file_relocations(_tables(spark, root).database_files, suffix)
 
 
-def restore_plan_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT) -> DataFrame:
+def restore_plan_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT, out_path: str | None = None) -> DataFrame:
+    """Writes the plan as a table, to ``out_path`` or a new scratch location, and returns it as read back."""
     t = _tables(spark, root)
     sets = t.backup_sets
     plan = restore_plan(sets, t.backup_media, t.database_files, fleet_requests(sets, recovery_point))
-    return plan.drop("recovery_point")
+    path = out_path or scratch_path(spark, "restore-plan")
+    plan.drop("recovery_point").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def restore_time_estimate_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT) -> DataFrame:

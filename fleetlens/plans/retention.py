@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.functions.exprs import ntz
-from fleetlens.sources.tables import SCHEMAS, Tables, table_path
+from fleetlens.sources.tables import SCHEMAS, Tables, is_missing, table_path
 
 DEFAULT_AS_OF = "2026-10-01 00:00:00"
 DEFAULT_WEEKS = 4
@@ -52,7 +52,9 @@ def folder_resolver(spark: SparkSession, root: str) -> Callable[[str], DataFrame
             if name in SCHEMAS:
                 return Tables(spark, root).__getattr__(name)
             return spark.read.parquet(table_path(root, name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
     return resolve
 

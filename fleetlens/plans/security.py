@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import Tables
 
 DIRECTORY_SCHEMA = "domain string, account_name string, deleted boolean"
@@ -62,7 +63,66 @@ def orphaned_principals(logins: DataFrame, directory: DataFrame) -> DataFrame:
         "last_seen", "jobs_owned")
 
 
-def orphaned_principals_job(spark, root: str, directory: DataFrame) -> DataFrame:
-    """Orphaned logins of a folder of the fleet's tables, against a given directory export."""
+def orphaned_logins(principals: DataFrame, directory: DataFrame) -> DataFrame:
+    """Directory logins and groups of each server whose directory account is gone.
+
+    ``reason`` is ``deleted`` if the export marks the account so, ``recreated`` if it has a live account of
+    that name with another ``sid``, which the login does not let in, and else ``missing``.
+    """
+    accounts = directory.groupBy("sid").agg(F.bool_and("is_deleted").alias("_deleted"))
+    names = (directory.where(~F.col("is_deleted"))
+             .select(F.upper("domain").alias("_domain"), F.lower("account_name").alias("_account")).distinct().withColumn("_again", F.lit(True)))
+    backed = principals.where(F.col("type").isin("U", "G")).dropDuplicates(["server_name", "name"]).withColumns(
+        {"_domain": directory_domain("name"), "_account": directory_account("name")})
+    gone = backed.join(accounts, "sid", "left").where(F.coalesce("_deleted", F.lit(True))).join(names, ["_domain", "_account"], "left")
+    return gone.select("server_name", F.col("name").alias("login_name"), "sid", "type", "is_disabled",
+                       F.when(F.col("_again"), "recreated").when(F.col("_deleted"), "deleted").otherwise("missing").alias("reason"))
+
+
+def role_paths(members: DataFrame) -> DataFrame:
+    """Every role that a member belongs to, directly or through other roles, in each database.
+
+    Each round joins the paths found so far with themselves, so their length doubles; roles in a ring
+    belong to each other and end the search like any others.
+    """
+    keys = ["server_name", "database_name"]
+    checkpoint_root(members.sparkSession)
+    paths = members.select(*keys, "member_name", "role_name").distinct().checkpoint()
+    known = -1
+    while (count := paths.count()) != known:
+        known = count
+        onward = paths.select(*keys, F.col("member_name").alias("role_name"), F.col("role_name").alias("_next"))
+        longer = paths.join(onward, [*keys, "role_name"]).select(*keys, "member_name", F.col("_next").alias("role_name"))
+        paths = paths.unionByName(longer).distinct().checkpoint()
+    return paths
+
+
+def access_audit(grants: DataFrame, members: DataFrame, principals: DataFrame) -> DataFrame:
+    """Who holds which privilege on which table: one row per login, table and privilege.
+
+    ``direct`` tells whether a grant names the login, ``through`` lists the roles that pass one on.
+    ``state`` is ``DENY`` if any of them denies the privilege, else the strongest grant.
+    """
+    keys = ["server_name", "database_name"]
+    logins = principals.select("server_name", F.col("name").alias("login_name"), "is_disabled").dropDuplicates(["server_name", "login_name"])
+    given = grants.select(*keys, "schema_name", "table_name", "privilege", "grantee", "state").distinct()
+    by_role = given.join(role_paths(members).withColumnRenamed("role_name", "grantee"), [*keys, "grantee"]).select(
+        *given.columns, F.col("member_name").alias("login_name"), F.col("grantee").alias("_role"))
+    direct = given.select("*", F.col("grantee").alias("login_name"), F.lit(None).cast("string").alias("_role"))
+    held = direct.unionByName(by_role).join(logins, ["server_name", "login_name"])
+    return held.groupBy(*keys, "schema_name", "table_name", "login_name", "privilege").agg(
+        F.when(F.bool_or(F.col("state") == "DENY"), "DENY").otherwise(F.max("state")).alias("state"),
+        F.bool_or(F.col("_role").isNull()).alias("direct"), F.sort_array(F.collect_set("_role")).alias("through"),
+        F.bool_or("is_disabled").alias("is_disabled"))
+
+
+def orphaned_principals_job(spark, root: str) -> DataFrame:
+    """Orphaned directory logins of all servers."""
+    t = Tables(spark, root)
+    return orphaned_logins(t.server_principals, t.directory_export)
+
+
+def access_audit_job(spark, root: str) -> DataFrame:
+    """The privileges of every login on every table of the fleet."""
     t = Tables(spark, root)
-    return orphaned_principals(observed_logins(t.session_snapshots, t.jobs), directory)
+    return access_audit(t.table_grants, t.role_members, t.server_principals)

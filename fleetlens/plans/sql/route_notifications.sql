@@ -26,7 +26,7 @@ kept AS (
   SELECT * FROM f WHERE delay <= 0
 ),
 recip AS (SELECT event_id, alert_name, logged_at, unnest(notifications) AS n FROM kept),
-m AS (SELECT * FROM (VALUES (1, 'email'), (2, 'pager'), (4, 'net_send')) t(bit, name)),
+m AS (SELECT * FROM (VALUES (1, 'e-mail'), (2, 'pager'), (4, 'net send')) t(bit, name)),
 tod AS (
   SELECT r.*, m.name AS method,
          hour(logged_at) * 10000 + minute(logged_at) * 100 + second(logged_at) AS hhmmss,
@@ -35,7 +35,7 @@ tod AS (
   WHERE r.n.operator_enabled
 )
 SELECT event_id, alert_name, n.operator_name, method,
-       CASE method WHEN 'email' THEN n.email_address WHEN 'pager' THEN n.pager_address END AS address,
+       CASE method WHEN 'e-mail' THEN n.email_address WHEN 'pager' THEN n.pager_address END AS address,
        logged_at
 FROM tod
 WHERE method <> 'pager'

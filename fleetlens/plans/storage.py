@@ -22,6 +22,7 @@ from fleetlens.sources.tables import SCHEMAS, read_table
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # A file smaller than this share of the target counts as a fragment.
 SMALL_FILE_SHARE = 0.25
+PAGE_BYTES = 8192
 
 
 def file_sizes(df: DataFrame) -> DataFrame:
@@ -31,10 +32,16 @@ def file_sizes(df: DataFrame) -> DataFrame:
         F.first("file_bytes").alias("file_bytes"), F.count(F.lit(1)).alias("rows"))
 
 
-def table_layout_stats(tables: Mapping[str, DataFrame], target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def table_layout_stats(tables: Mapping[str, DataFrame], target_file_bytes: int = TARGET_FILE_BYTES,
+                       database: str = "warehouse") -> DataFrame:
     """Per stored table: files, rows, bytes, file size spread and a fragmentation percentage.
 
-    The shape follows physical index statistics: ``fragment_count`` is the
+    The first columns are those of the storage snapshots, so the rows can go
+    through the fragmentation snapshot and the rebuild worklist: a stored
+    table is a heap, its pages are 8 KB of its files, and records in small
+    files beside others count as forwarded.  An empty table has no records.
+
+    The rest follows physical index statistics: ``fragment_count`` is the
     number of files, ``avg_fragment_bytes`` their mean size, and
     ``fragmentation_percent`` the share of files smaller than a quarter of
     the target; ``ideal_files`` is the count a compaction would leave.
@@ -49,10 +56,16 @@ def table_layout_stats(tables: Mapping[str, DataFrame], target_file_bytes: int =
             F.max("file_bytes").alias("max_fragment_bytes"),
             F.avg("file_bytes").alias("avg_fragment_bytes"),
             F.count(F.when(F.col("file_bytes") < small, 1)).alias("small_fragments"),
-        ).select(F.lit(name).alias("table_name"), "fragment_count", "rows", "total_bytes", "min_fragment_bytes",
+            F.sum(F.when(F.col("file_bytes") < small, F.col("rows"))).alias("_loose"),
+        ).select(F.lit(database).alias("database_name"), F.crc32(F.lit(name)).alias("object_id"), F.lit("tables").alias("schema_name"),
+                 F.lit(name).alias("object_name"), F.lit("USER_TABLE").alias("object_type_desc"), F.lit("HEAP").alias("index_type_desc"),
+                 F.ceil(F.coalesce("total_bytes", F.lit(0)) / PAGE_BYTES).cast("long").alias("page_count"),
+                 F.coalesce("rows", F.lit(0)).alias("record_count"),
+                 F.when(F.col("fragment_count") > 1, F.coalesce("_loose", F.lit(0))).otherwise(0).alias("forwarded_record_count"),
+                 F.lit(name).alias("table_name"), "fragment_count", "rows", "total_bytes", "min_fragment_bytes",
                  "max_fragment_bytes", "avg_fragment_bytes", "small_fragments",
-                 (F.col("small_fragments") * 100.0 / F.col("fragment_count")).alias("fragmentation_percent"),
-                 F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(target_file_bytes))).cast("long")
+                 F.coalesce(F.try_divide(F.col("small_fragments") * 100.0, "fragment_count"), F.lit(0.0)).alias("fragmentation_percent"),
+                 F.greatest(F.lit(1), F.ceil(F.coalesce("total_bytes", F.lit(0)) / F.lit(target_file_bytes))).cast("long")
                  .alias("ideal_files")))
     out = parts[0]
     for p in parts[1:]:

@@ -7,6 +7,7 @@ job selects are read: Spark prunes the rest at the parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
@@ -85,6 +86,14 @@ SESSION_SNAPSHOTS = _schema(
     ("open_tran_count", I), ("sql_text", S),
 )
 
+SERVER_PRINCIPALS = _schema(("server_name", S), ("name", S), ("sid", S), ("type", S), ("is_disabled", B))
+DIRECTORY_EXPORT = _schema(("sid", S), ("domain", S), ("account_name", S), ("is_deleted", B))
+ROLE_MEMBERS = _schema(("server_name", S), ("database_name", S), ("role_name", S), ("member_name", S))
+TABLE_GRANTS = _schema(
+    ("server_name", S), ("database_name", S), ("schema_name", S), ("table_name", S), ("grantee", S), ("grantor", S),
+    ("privilege", S), ("state", S),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "backup_sets": BACKUP_SETS,
     "backup_media": BACKUP_MEDIA,
@@ -98,9 +107,18 @@ SCHEMAS: dict[str, StructType] = {
     "alert_rules": ALERT_RULES,
     "perf_counters": PERF_COUNTERS,
     "session_snapshots": SESSION_SNAPSHOTS,
+    "server_principals": SERVER_PRINCIPALS,
+    "directory_export": DIRECTORY_EXPORT,
+    "role_members": ROLE_MEMBERS,
+    "table_grants": TABLE_GRANTS,
 }
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist, not because it could not be read."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under a folder of parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"

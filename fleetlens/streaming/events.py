@@ -7,10 +7,8 @@ timestamps, so the stream casts ``received_at`` and ``logged_at`` in a UTC
 session and casts results back.
 
 * :func:`append_event_log` keeps a delivery unless the previous delivery of
-  the same event arrived at most ``lateness`` before it.  That rule looks at
-  the gap to the previous delivery, which ``dropDuplicatesWithinWatermark``
-  does not, so it is a small grouped-state function per event id whose state
-  expires once the watermark passes the last delivery plus ``lateness``.
+  the same event arrived at most ``lateness`` before it, which it looks up in
+  the micro-batch and in the stored arrival times of the hours around it.
 * :func:`error_counts_windowed` counts first deliveries in five-minute
   windows of logged time.  Repeats count once however late, so the event-id
   state has no expiry (use the RocksDB state store at scale); window counts
@@ -25,18 +23,15 @@ session and casts results back.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from fleetlens.functions.exprs import epoch_micros
+from fleetlens.operators.sequence import previous_row
 from fleetlens.plans.events import alert_throttle, match_alerts, route_notifications
-from fleetlens.sources.tables import SCHEMAS
+from fleetlens.sources.tables import SCHEMAS, is_missing
 
 LOG_COLUMNS = ["event_id", "logged_at", "received_at", "server_name", "message_id", "severity", "args"]
 WINDOW = "5 minutes"
@@ -48,75 +43,52 @@ def delivery_stream(spark: SparkSession, source: str, files_per_trigger: int = 1
             .parquet(source))
 
 
-def keep_deliveries(stream: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
-    """Deliveries kept by the lateness rule: the first, and any arriving more than ``lateness`` after the previous.
+def keep_deliveries(batch: DataFrame, earlier: DataFrame | None, lateness_seconds: int = 3600) -> DataFrame:
+    """The rows of ``batch`` whose event was not delivered at most ``lateness`` before, in it or in ``earlier``.
 
-    State per event id is the arrival time of its latest delivery; it is
-    dropped once the watermark (arrival time less ``lateness``) passes that
-    time plus ``lateness``, after which no delivery could be dropped by it.
+    ``earlier`` has ``event_id`` and ``received_at`` of stored deliveries.  Of equal deliveries one is kept.
+    The previous delivery is looked up per event and hour, so an event delivered very often is not one
+    task's work.
     """
-    lateness_us = lateness_seconds * 1_000_000
-    timed = stream.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark(
-        "_arrival", f"{lateness_seconds} seconds")
-    out_schema = timed.schema
-    state_schema = StructType([StructField("last_us", LongType())])
-
-    def keep(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # Only arrival times are held for the whole group; of the rows themselves only those that no
-        # earlier row of their own Arrow batch rules out are kept (few, as kept rows are a lateness apart).
-        arrivals, candidates = [], []
-        for chunk in batches:
-            us = chunk["received_at"].astype("datetime64[us]").astype("int64").to_numpy()
-            order = np.argsort(us, kind="stable")
-            ordered = us[order]
-            survives = np.ones(len(ordered), dtype=bool)
-            survives[1:] = (ordered[1:] - ordered[:-1]) > lateness_us
-            candidates.append(chunk.iloc[order[survives]].assign(_us=ordered[survives]))
-            arrivals.append(us)
-        every = np.sort(np.concatenate(arrivals)) if arrivals else np.empty(0, dtype=np.int64)
-        if len(every) == 0:
-            return
-        last = state.get[0] if state.exists else None
-        # Sorted, each arrival is compared with the latest before it: the previous one or the stored one.
-        prev = np.empty(len(every), dtype=np.int64)
-        prev[1:] = every[:-1]
-        has_prev = np.ones(len(every), dtype=bool)
-        if last is None:
-            has_prev[0] = False
-        else:
-            prev[0] = last
-            prev = np.maximum(prev, last)
-        kept = every[~has_prev | ((every - prev) > lateness_us)]
-        last_seen = int(every[-1]) if last is None else max(last, int(every[-1]))
-        state.update((last_seen,))
-        state.setTimeoutTimestamp(max(last_seen // 1000 + 2 * lateness_us // 1000,
-                                      state.getCurrentWatermarkMs() + 1))
-        if len(kept):
-            rows = pd.concat(candidates, ignore_index=True)
-            # Kept arrival times are distinct; among equal arrivals the first row in input order is the one kept.
-            chosen = rows[rows["_us"].isin(kept)].drop_duplicates("_us", keep="first")
-            yield chosen.drop(columns="_us")
-
-    return timed.groupBy("event_id").applyInPandasWithState(
-        keep, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout).drop("_arrival")
+    tie = F.xxhash64(*batch.columns)
+    rows = batch.select("event_id", "received_at", tie.alias("_tie"), F.struct(*batch.columns).alias("_row"))
+    if earlier is not None:
+        known = earlier.select("event_id", "received_at", F.lit(-(1 << 63)).cast("long").alias("_tie"), F.lit(None).cast(rows.schema["_row"].dataType).alias("_row"))
+        rows = rows.unionByName(known)
+    rows = previous_row(rows, ["event_id"], ["received_at", "_tie"], ["received_at"], F.floor(epoch_micros("received_at") / 3_600_000_000))
+    gap = epoch_micros("received_at") - epoch_micros("prev_received_at")
+    return rows.where(F.col("_row").isNotNull() & (F.col("prev_received_at").isNull() | (gap > lateness_seconds * 1_000_000))).select("_row.*")
 
 
 def append_event_log(spark: SparkSession, source: str, table: str, checkpoint: str, lateness_seconds: int = 3600,
                      available_now: bool = True):
     """Append the kept deliveries of the stream to a parquet table partitioned by day of ``logged_at``.
 
-    The file sink and its checkpoint commit each micro-batch once, so a
-    restart after a stop neither loses nor repeats rows.  Returns the
-    started query (already finished when ``available_now``).
+    No delivery is too late: a backlog that arrives after newer files is compared with what was stored for
+    its own hours.  Arrival times are kept beside the checkpoint, by hour, and a micro-batch reads only the
+    hours up to ``lateness`` before its own.  Rows and arrival times are written in parts named by the
+    micro-batch; one that is repeated after a stop replaces its own parts.  Returns the started query
+    (already finished when ``available_now``).
     """
-    kept = keep_deliveries(delivery_stream(spark, source), lateness_seconds).select(
-        *LOG_COLUMNS, F.to_date("logged_at").alias("day"))
-    writer = (kept.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("day")
-              .outputMode("append"))
-    query = writer.trigger(availableNow=True).start(table) if available_now else writer.start(table)
+    arrivals = f"{checkpoint.rstrip('/')}-arrivals"
+    hour = F.floor(epoch_micros("received_at") / 3_600_000_000).cast("long")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*LOG_COLUMNS).withColumn("hour", hour)
+        low, high = batch.agg(F.min("hour"), F.max("hour")).first()
+        if low is None:
+            return
+        stored = _read_or_none(spark, arrivals)
+        if stored is not None:
+            stored = stored.where(F.col("hour").between(low - -(-lateness_seconds // 3600), high) & (F.col("batch_id") < batch_id))
+        kept = keep_deliveries(batch.drop("hour"), stored, lateness_seconds)
+        parts = ((kept.withColumn("day", F.to_date("logged_at")), table, "day"), (batch.select("event_id", "received_at", "hour").distinct(), arrivals, "hour"))
+        for rows, path, by in parts:
+            (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(by, "batch_id").parquet(path))
+
+    writer = delivery_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -162,6 +134,8 @@ def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
 
 # Batches probed one by one for the latest marks after a restart before all marks are read.
 RESTART_PROBES = 8
+# The release that follows the end of the input; no micro-batch has this number.
+FINAL_RELEASE = 1 << 62
 
 FIRING_COLUMNS = ["event_id", "alert_name", "logged_at", "server_name", "message_id", "severity",
                   "notification_message", "job_name", "delay_between_responses", "notifications"]
@@ -174,7 +148,9 @@ def _ntz_lit(d: dt.datetime):
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
 
 
@@ -199,6 +175,7 @@ class AlertStream:
         self.firings = f"{self.root}/firings"
         self.outbox = f"{self.root}/outbox"
         self.marks = f"{self.root}/marks"
+        self.kept = f"{self.root}/kept"
         self.checkpoint = f"{self.root}/checkpoint"
         self.latest_release: int | None = None
 
@@ -268,11 +245,20 @@ class AlertStream:
         kept = kept.checkpoint()
         outbox = route_notifications(kept)
         if state is not None:
-            # Firings that arrived after their logged time was already released are routed unsuppressed.
+            # Firings that arrived after their logged time was released are throttled by what was kept before them.
             late = firings.where((F.col("logged_at") < _ntz_lit(prev_horizon))
                                  & (F.col("batch_id") > state["release"])).select(*FIRING_COLUMNS)
+            before = _read_or_none(spark, self.kept)
+            if before is not None:
+                before = before.where(F.col("release") < release).select(F.col("alert_name").alias("_alert"), F.col("logged_at").alias("_kept"))
+                gap = epoch_micros("logged_at") - epoch_micros("_kept")
+                late = late.join(before, (F.col("alert_name") == F.col("_alert")) & (gap >= 0)
+                                 & (gap < F.col("delay_between_responses") * F.lit(1_000_000).cast("long")), "left_anti")
+            late = alert_throttle(late).checkpoint()
+            late.select("alert_name", "logged_at").write.mode("overwrite").parquet(f"{self.kept}/release={release}/late=1")
             outbox = outbox.unionByName(route_notifications(late))
         outbox.write.mode("overwrite").parquet(f"{self.outbox}/release={release}")
+        kept.select("alert_name", "logged_at").write.mode("overwrite").parquet(f"{self.kept}/release={release}/late=0")
         new_last = kept.groupBy("alert_name").agg(F.max("logged_at").alias("last_kept"))
         carried = new_last if last_kept is None else (
             last_kept.join(new_last.select("alert_name"), "alert_name", "left_anti").unionByName(new_last))
@@ -289,15 +275,18 @@ class AlertStream:
 
 
 def alert_stream(spark: SparkSession, source: str, rules: DataFrame, root: str, arrival_bound_seconds: int = 86400,
-                 available_now: bool = True):
+                 available_now: bool = True, input_complete: bool = False):
     """Streaming alerting: first deliveries, rule matching, held throttling and an append-only outbox.
 
     Firings are released in logged-time order once the stream's arrival
-    time has passed their logged time by ``arrival_bound_seconds``; a
-    bounded run releases the rest when its input is exhausted.  Returns the
-    started query (finished, and flushed, when ``available_now``).
+    time has passed their logged time by ``arrival_bound_seconds``.  The rest
+    stays held for the next run, unless the caller says that the input is
+    complete: then it is released too, and no run may follow.  Returns the
+    started query (finished when ``available_now``).
     """
     paths = AlertStream(root)
+    if _read_or_none(spark, f"{paths.marks}/release={FINAL_RELEASE}") is not None:
+        raise ValueError(f"the input of {root} was declared complete")
     first = delivery_stream(spark, source).dropDuplicates(["event_id"])
     bound = dt.timedelta(seconds=arrival_bound_seconds)
 
@@ -312,21 +301,11 @@ def alert_stream(spark: SparkSession, source: str, rules: DataFrame, root: str,
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
-        flush_alerts(spark, root, paths)
+        if input_complete:
+            paths.release(spark, FINAL_RELEASE, None)
     return query
 
 
-def flush_alerts(spark: SparkSession, root: str, paths: AlertStream | None = None) -> None:
-    """Release every held firing: the input of a bounded run is complete."""
-    paths = paths or AlertStream(root)
-    if paths.latest_release is not None:
-        last = paths.latest_release
-    else:
-        marks = _read_or_none(spark, paths.marks)
-        last = -1 if marks is None else (marks.agg(F.max("release")).first()[0] or -1)
-    paths.release(spark, last + 1, None)
-
-
 def read_outbox(spark: SparkSession, root: str) -> DataFrame:
     """The outbox rows released so far."""
     return spark.read.parquet(AlertStream(root).outbox).drop("release")

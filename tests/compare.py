@@ -12,7 +12,8 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "fleetlens" / "plans" / "sql"
 TABLES = ["backup_sets", "backup_media", "database_files", "command_log", "object_stats", "jobs", "job_history",
-          "error_log", "message_catalog", "alert_rules", "perf_counters", "session_snapshots"]
+          "error_log", "message_catalog", "alert_rules", "perf_counters", "session_snapshots",
+          "server_principals", "directory_export", "role_members", "table_grants"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

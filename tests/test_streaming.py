@@ -97,11 +97,13 @@ def test_alert_stream_restarted_equals_batch_outbox(spark, tmp_path):
     first.stop()
     write_arrivals(spark, rows[len(rows) // 2:], source, files=4)
     streaming.alert_stream(spark, source, rules, out, arrival_bound_seconds=1800)
+    before = {tuple(r) for r in streaming.read_outbox(spark, out).select("event_id", "alert_name", "operator_name", "method").collect()}
+    streaming.alert_stream(spark, source, rules, out, arrival_bound_seconds=1800, input_complete=True)
     key = lambda r: (r["event_id"], r["alert_name"], r["operator_name"], r["method"])
     got = sorted(key(r) for r in streaming.read_outbox(spark, out).collect())
     static = spark.createDataFrame(rows, SCHEMAS["error_log"])
     want = sorted(key(r) for r in route_notifications(alert_throttle(match_alerts(static, rules))).collect())
-    assert got == want and len(set(got)) == len(got) and got
+    assert got == want and len(set(got)) == len(got) and before < set(got)
 
 
 def test_window_counts_count_each_event_once_however_late(spark, tmp_path):
@@ -127,3 +129,13 @@ def test_window_counts_count_each_event_once_however_late(spark, tmp_path):
         k = (r[3], start, r[6])
         want[k] = want.get(k, 0) + 1
     assert got == want
+
+
+def test_backlog_that_arrives_after_newer_files_is_kept(spark, tmp_path):
+    event = lambda i, minute: (i, T0, T0 + dt.timedelta(minutes=minute), "srv-1", "engine", 1, 16, 1, [], "x")
+    source, table, ckpt = (str(tmp_path / name) for name in ("arrivals", "log", "ckpt"))
+    for rows in ([event(1, 0), event(2, 600)], [event(3, 5), event(1, 30), event(2, 5)], [event(1, 100), event(3, 6)]):
+        write_arrivals(spark, rows, source, files=1)
+        streaming.append_event_log(spark, source, table, ckpt)
+    got = sorted((r.event_id, (r.received_at - T0).seconds // 60) for r in streaming.read_event_log(spark, table).collect())
+    assert got == [(1, 0), (1, 100), (2, 5), (2, 600), (3, 5)]
