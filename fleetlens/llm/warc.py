@@ -194,4 +194,8 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
 
 def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every page to archives in the shared scratch folder and lists what reading them back gives."""
-    return archived_pages(read_archives(write_archives(spark, read_table(spark, folder, "pages"), scratch_path(spark, "archives"))))
+    chunks = read_archives(write_archives(spark, read_table(spark, folder, "pages"), scratch_path(spark, "archives")))
+    # Stored without the payloads, the list of records is read twice and the archives once.
+    path = scratch_path(spark, "records")
+    chunks.where("last").drop("chunk").write.parquet(path)
+    return archived_pages(spark.read.parquet(path))
