@@ -27,7 +27,7 @@ PERCENT = 90
 COUNTER_BITS = 20
 CHUNK_BITS = 10
 FILTER_BITS = 24
-BITMAP_LONGS = 8
+BITMAP_LONGS = 32
 
 
 def shingle_sets(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,16 +67,16 @@ def _described(rows: DataFrame, k: int) -> DataFrame:
     The bitmap has a bit for each hash value modulo its length, set if the set holds an odd number of such
     hashes.  Two sets differ in at least as many members as their bitmaps do in bits.
     """
-    bits = 64 * BITMAP_LONGS
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "_text"):
             hashes, ends = shingle_sets(batch.column(1), k)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(h, dtype=np.uint64))) for h in (hashes, mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
             digests = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
             owner = np.repeat(np.arange(len(batch)), np.diff(ends))
-            odd = np.bincount(owner * bits + (hashes & np.uint64(bits - 1)).astype(np.int64), minlength=len(batch) * bits) & 1
-            bitmaps = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(batch), BITMAP_LONGS)
+            bits = (hashes % np.uint64(64 * BITMAP_LONGS)).astype(np.int64)
+            bitmaps = np.zeros(len(batch) * BITMAP_LONGS, np.uint64)
+            np.bitwise_xor.at(bitmaps, owner * BITMAP_LONGS + bits // 64, np.uint64(1) << (bits % 64).astype(np.uint64))
+            bitmaps = bitmaps.view(np.int64).reshape(len(batch), BITMAP_LONGS)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), *map(pa.array, digests), pa.array(list(bitmaps), pa.list_(pa.int64()))],
                                              ["_id", "n", "d1", "d2", "bitmap"])
 
