@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import read_table
@@ -102,10 +102,15 @@ def cut_pieces(encoded: DataFrame, capacity: int = SEQUENCE_TOKENS, end_token: i
     end = F.lit(bytearray(int(end_token).to_bytes(4, "little")))
     whole = encoded.select("doc_id", F.concat(F.coalesce("ids", F.lit(bytearray())), end).alias("_ids"))
     last = (F.octet_length("_ids") / 4 - 1).cast("int")
-    pieces = whole.select("doc_id", "_ids", F.explode(F.sequence(F.lit(0), F.floor(last / capacity).cast("int"))).alias("piece"))
-    part = F.substring(F.col("_ids"), F.col("piece") * (4 * capacity) + 1, F.lit(4 * capacity))
-    return pieces.select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
-                         (F.octet_length(part) / 4).cast("long").alias("length"), F.crc32(part).alias("ids_crc32"))
+
+    def piece(i: Column) -> Column:
+        part = F.substring(F.col("_ids"), i * (4 * capacity) + 1, F.lit(4 * capacity))
+        return F.struct(i.alias("piece"), (i.cast("long") * capacity).alias("start"),
+                        (F.octet_length(part) / 4).cast("long").alias("length"), F.crc32(part).alias("ids_crc32"))
+
+    # Only the short descriptions are exploded; the ids of a long document are not repeated for each piece.
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(last / capacity).cast("int")), piece)
+    return whole.select("doc_id", F.inline(pieces))
 
 
 def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
