@@ -44,7 +44,7 @@ def byte_letters() -> list[str]:
 class WordBpe:
     """The encoder of one vocabulary file; ``remembered`` bounds the pieces kept with their ids."""
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
@@ -54,7 +54,7 @@ class WordBpe:
         for text, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = text
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"])
+        self.words = regex.compile(f"(?:{split['pattern']['Regex']})|\n")
         letters = byte_letters()
         self.inner = np.array([vocab[c] for c in letters], np.int64)
         self.last = np.array([vocab[c + suffix] for c in letters], np.int64)
@@ -66,12 +66,19 @@ class WordBpe:
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
+    def _ranks(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the pair that starts at each place of ``at``, found by binary search over the pair keys."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = symbols[at] * self.size + symbols[after]
+        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where((self.pair_keys[found] == keys) & (owner[at] == owner[after]) & (after > at), self.pair_ranks[found], _NONE)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and where each word starts in it.
 
-        Each round looks every adjacent pair up by binary search over the sorted pair keys, finds the
-        lowest rank of each word and merges that pair wherever it stands in the word.  Words without a
-        known pair leave the working arrays.
+        Each round finds the pair with the lowest rank in each word, merges it wherever it stands in the word
+        and looks up the pairs that the merged symbols now form.  Words without a known pair leave the
+        working arrays.
         """
         sizes = np.array([len(w) for w in words], np.int64)
         raw = np.frombuffer(b"".join(words), np.uint8)
@@ -79,12 +86,9 @@ class WordBpe:
         symbols = self.inner[raw]
         symbols[ends - 1] = self.last[raw[ends - 1]]
         owner = np.repeat(np.arange(len(words)), sizes)
+        ranks = self._ranks(symbols, owner, np.arange(len(symbols)))
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            keys = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            ranks = np.full(len(symbols), _NONE)
-            ranks[:-1] = np.where((self.pair_keys[at] == keys) & (owner[:-1] == owner[1:]), self.pair_ranks[at], _NONE)
             first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             lowest = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(owner))))
             over = lowest == _NONE
@@ -101,7 +105,10 @@ class WordBpe:
             symbols[hit] = self.merged[ranks[hit]]
             keep = np.ones(len(symbols), bool)
             keep[hit + 1] = False
-            symbols, owner = symbols[keep], owner[keep]
+            symbols, owner, ranks = symbols[keep], owner[keep], ranks[keep]
+            merged = hit - np.arange(len(hit))
+            for changed in (merged, np.maximum(merged - 1, 0)):
+                ranks[changed] = self._ranks(symbols, owner, changed)
         owners = np.concatenate([o for o, _ in done]) if done else np.zeros(0, np.int64)
         ids = np.concatenate([s for _, s in done]) if done else np.zeros(0, np.int64)
         order = np.argsort(owners, kind="stable")
@@ -109,12 +116,23 @@ class WordBpe:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encodes new pieces together and remembers the ids of each as little-endian unsigned 32-bit integers."""
-        found = [self.words.findall(unicodedata.normalize("NFC", p).replace("Σ", "σ").lower()) for p in pieces]
-        words = list({w for ws in found for w in ws})
-        ids, starts = self.merge([w.encode() for w in words])
-        packed = ids.astype("<u4").tobytes()
-        spelled = {w: packed[4 * a:4 * b] for w, a, b in zip(words, starts[:-1].tolist(), starts[1:].tolist())}
-        self.known.update(zip(pieces, (b"".join([spelled[w] for w in ws]) for ws in found)))
+        # Pieces hold no line break, so one stands between them through normalisation and splitting.
+        text = unicodedata.normalize("NFC", "\n".join(pieces)).replace("Σ", "σ").lower()
+        found = self.words.findall(text)
+        number = {w: i for i, w in enumerate(dict.fromkeys(found))}
+        at = np.fromiter(map(number.__getitem__, found), np.int64, len(found))
+        line_break = number.pop("\n", len(number))
+        ids, starts = self.merge([w.encode() for w in number])
+        # Words after the line break in the list of numbers move up by one; the line break itself has no ids.
+        breaks = np.flatnonzero(at == line_break)
+        at -= at > line_break
+        sizes = np.diff(starts)[np.minimum(at, len(number) - 1)] if number else np.zeros(len(at), np.int64)
+        sizes[breaks] = 0
+        ends = np.cumsum(sizes)
+        spelled = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - (ends - sizes), sizes)
+        packed = ids[spelled].astype("<u4").tobytes()
+        cuts = [0, *(4 * ends[breaks]).tolist(), len(packed)]
+        self.known.update(zip(pieces, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text, packed as little-endian unsigned 32-bit integers."""
