@@ -185,3 +185,16 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     for v in values:
         out = out.withColumn(prefix + v, F.col(f"_local_{v}") + F.col(f"_off_{v}"))
     return out.drop(KEY, BUCKET, *[f"_local_{v}" for v in values], *[f"_off_{v}" for v in values])
+
+
+def highest_before(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket: Column, name: str) -> DataFrame:
+    """Adds ``name``: the highest ``value`` on the rows of the key before this one; NULL on the first row.
+
+    ``order`` is unique within a key and ``bucket`` must not decrease along it.
+    """
+    b = df.withColumn(KEY, _key(keys)).withColumn(BUCKET, bucket.cast("long"))
+    before = Window.unboundedPreceding, -1
+    local = b.withColumn("_local", F.max(value).over(Window.partitionBy(KEY, BUCKET).orderBy(order).rowsBetween(*before)))
+    tops = b.groupBy(KEY, BUCKET).agg(F.max(value).alias("_top"))
+    carried = tops.select(KEY, BUCKET, F.max("_top").over(Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(*before)).alias("_carried"))
+    return local.join(carried, [KEY, BUCKET]).withColumn(name, F.greatest("_local", "_carried")).drop(KEY, BUCKET, "_local", "_carried")

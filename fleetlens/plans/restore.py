@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import epoch_day, identifier, micros_between, ntz, sql_text
-from fleetlens.operators.sequence import Match, asof_multi, numbered
+from fleetlens.operators.sequence import Match, asof_multi, highest_before, numbered
 from fleetlens.session import checkpoint_root, scratch_path
 
 DEFAULT_RECOVERY_POINT = "2026-09-20 12:00:00"
 RESTORE_SUFFIX = "_Restored"
+# Steps of one plan per bucket when its log positions are followed in order.
+STEP_BUCKET = 4096
 # The fixed WITH options of every restore statement of the script.
 RESTORE_OPTIONS = "FILE = 1, NORECOVERY, NOUNLOAD, REPLACE, STATS = 5"
 STOPAT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
@@ -210,6 +212,39 @@ def restore_plan(sets: DataFrame, media: DataFrame, files: DataFrame, requests:
     return request_steps.unionByName(log_steps)
 
 
+def restore_plan_check(plan: DataFrame, sets: DataFrame, files: DataFrame) -> DataFrame:
+    """The problems of restore plans: steps that would fail, do harm or stop short of the recovery point.
+
+    One row per step and problem.  ``NO_FULL``: there is nothing to restore from.  ``UNFINISHED``: the backup
+    has no finish time.  ``SHARED_MEDIA``: its media set holds another backup too, and the script reads the
+    first.  ``WRONG_BASE``: the differential rests on another full.  ``LSN_GAP``: log records are missing
+    between a log and the steps before it.  ``MISSING_MOVE``: a file of the database has no known place, so
+    the restore may overwrite a live one.  ``OPEN_TAIL``: no log reaches past the recovery point.
+    """
+    shared = sets.groupBy("media_set_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("media_set_id", F.lit(True).alias("_shared"))
+    backups = sets.select("backup_set_id", "media_set_id", "backup_finish_date", "first_lsn", "last_lsn", "database_backup_lsn")
+    unplaced = F.col("logical_name").isNull() | F.col("physical_name").isNull()
+    placed = files.groupBy("database_name").agg((~F.bool_or(unplaced)).alias("_placed"))
+    steps = (plan.select("database_name", "step_no", "step_type", "backup_set_id", "status")
+             .join(backups, "backup_set_id", "left").join(shared, "media_set_id", "left").join(placed, "database_name", "left"))
+    steps = highest_before(steps, ["database_name"], "step_no", "last_lsn", F.floor(F.col("step_no") / STEP_BUCKET), "_reached")
+    # Only the full comes before a differential, and its own first position is what the differential must name.
+    steps = highest_before(steps.withColumn("_full_lsn", F.when(F.col("step_type") == "FULL", F.col("first_lsn"))), ["database_name"], "step_no",
+                           "_full_lsn", F.floor(F.col("step_no") / STEP_BUCKET), "_base")
+    kind, has_backup = F.col("step_type"), F.col("backup_set_id").isNotNull()
+    problems = {
+        "NO_FULL": kind == "NONE",
+        "UNFINISHED": has_backup & F.col("backup_finish_date").isNull(),
+        "SHARED_MEDIA": has_backup & F.col("_shared"),
+        "WRONG_BASE": (kind == "DIFF") & ~F.col("database_backup_lsn").eqNullSafe(F.col("_base")),
+        "LSN_GAP": (kind == "LOG") & (F.col("first_lsn") > F.col("_reached")),
+        "MISSING_MOVE": (kind == "FULL") & ~F.coalesce("_placed", F.lit(False)),
+        "OPEN_TAIL": (kind == "RECOVERY") & (F.col("status") == "OPEN_TAIL"),
+    }
+    found = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in problems.items()]))
+    return steps.select("database_name", "step_no", F.explode(found).alias("problem"), "step_type", "backup_set_id")
+
+
 def restore_time_estimate(sets: DataFrame, media: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request with a full backup: the backups to restore, their bytes and the time they took to take.
 
@@ -218,8 +253,9 @@ def restore_time_estimate(sets: DataFrame, media: DataFrame, requests: DataFrame
     ``unfinished_backups`` counts chain members with no finish time, whose
     time is unknown and left out of ``backup_seconds``.
     """
-    history = backup_history(sets, media)
-    located = locate_backups(history, requests).where(F.col("full_backup_set_id").isNotNull())
+    checkpoint_root(sets.sparkSession)
+    history = backup_history(sets, media).checkpoint()
+    located = locate_backups(history, requests).where(F.col("full_backup_set_id").isNotNull()).checkpoint()
     chain = log_chain(history, located)
     members = (located.select(*REQUEST_KEY, F.col("full_backup_set_id").alias("backup_set_id"))
                .unionByName(located.where(F.col("diff_backup_set_id").isNotNull())
@@ -260,8 +296,9 @@ def latest_diff_backup_job(spark, root: str, recovery_point: str = DEFAULT_RECOV
 def log_chain_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT) -> DataFrame:
     t = _tables(spark, root)
     sets = t.backup_sets
-    history = backup_history(sets, t.backup_media)
-    located = locate_backups(history, fleet_requests(sets, recovery_point))
+    checkpoint_root(spark)
+    history = backup_history(sets, t.backup_media).checkpoint()
+    located = locate_backups(history, fleet_requests(sets, recovery_point)).checkpoint()
     return log_chain(history, located).select("database_name", "recovery_point", "log_seq", "backup_set_id",
                                             "backup_start_date")
 
@@ -284,3 +321,9 @@ def restore_time_estimate_job(spark, root: str, recovery_point: str = DEFAULT_RE
     t = _tables(spark, root)
     sets = t.backup_sets
     return restore_time_estimate(sets, t.backup_media, fleet_requests(sets, recovery_point))
+
+
+def restore_plan_check_job(spark, root: str, recovery_point: str = DEFAULT_RECOVERY_POINT) -> DataFrame:
+    """The problems in the restore plan of every database of the fleet."""
+    t = _tables(spark, root)
+    return restore_plan_check(restore_plan_job(spark, root, recovery_point), t.backup_sets, t.database_files)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.exprs import bracket, sql_text
+from fleetlens.operators.sequence import numbered
 from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import Tables
 
@@ -116,6 +118,44 @@ def access_audit(grants: DataFrame, members: DataFrame, principals: DataFrame) -
         F.bool_or("is_disabled").alias("is_disabled"))
 
 
+def login_offboarding(principals: DataFrame, directory: DataFrame, jobs: DataFrame, members: DataFrame, grants: DataFrame,
+                      new_owner: str = "sa") -> DataFrame:
+    """The statements that retire each login that is disabled or gone from the directory, in the order to run them.
+
+    Its jobs go to ``new_owner``, who is never retired; then it leaves its roles, loses its privileges, and
+    its database users and the login are dropped.  Statements are data; nothing runs them.
+    """
+    key = ["server_name", "login_name"]
+    live = directory.where(~F.col("is_deleted")).select("sid", F.lit(True).alias("_live")).distinct()
+    gone = F.col("type").isin("U", "G") & F.col("_live").isNull()
+    retired = (principals.where(F.col("name") != new_owner).join(live, "sid", "left").where(F.col("is_disabled") | gone)
+               .select("server_name", F.col("name").alias("login_name")).distinct())
+    owners = jobs.select("server_name", F.col("owner_login").alias("login_name")).distinct()
+    roles = members.select("server_name", F.col("member_name").alias("login_name"), "database_name", "role_name").distinct().join(retired, key)
+    held = (grants.select("server_name", F.col("grantee").alias("login_name"), "database_name", "schema_name", "table_name", "privilege").distinct()
+            .join(retired, key))
+    users = roles.select(*key, "database_name").unionByName(held.select(*key, "database_name")).distinct()
+    login, none = bracket("login_name"), F.lit(None).cast("string")
+
+    def steps(rows: DataFrame, order: int, kind: str, database: Column, names: list[str], *statement: Column | str) -> DataFrame:
+        parts = [F.lit(p) if isinstance(p, str) else p for p in statement]
+        return rows.select(*key, F.lit(order).alias("_order"), F.lit(kind).alias("step_type"), database.alias("database_name"),
+                           F.array(*[F.col(n) for n in names]).cast("array<string>").alias("_names"), F.concat(*parts).alias("statement"))
+
+    database = F.col("database_name")
+    script = (steps(owners.join(retired, key), 1, "JOBS", none, [], "EXEC msdb.dbo.sp_manage_jobs_by_login @action = N'REASSIGN', @current_owner_login_name = N'",
+                    sql_text("login_name"), "', @new_owner_login_name = N'", sql_text(F.lit(new_owner)), "';")
+              .unionByName(steps(roles, 2, "MEMBER", database, ["role_name"], "ALTER ROLE ", bracket("role_name"), " DROP MEMBER ", login, ";"))
+              .unionByName(steps(held, 3, "REVOKE", database, ["schema_name", "table_name", "privilege"], "REVOKE ", F.col("privilege"), " ON ",
+                                 bracket("schema_name"), ".", bracket("table_name"), " FROM ", login, " CASCADE;"))
+              .unionByName(steps(users, 4, "USER", database, [], "DROP USER ", login, ";"))
+              .unionByName(steps(retired, 5, "LOGIN", none, [], "DROP LOGIN ", login, ";")))
+    # The first letters of the database keep the order and split a login with very many grants.
+    letters = F.coalesce(F.ascii("database_name").cast("long") * (1 << 21) + F.ascii(F.substring("database_name", 2, 1)), F.lit(0))
+    bucket = F.col("_order").cast("long") * (1 << 42) + letters
+    return numbered(script, key, ["_order", "database_name", "_names"], bucket, "step_no").select(*key, "step_no", "step_type", "database_name", "statement")
+
+
 def orphaned_principals_job(spark, root: str) -> DataFrame:
     """Orphaned directory logins of all servers."""
     t = Tables(spark, root)
@@ -126,3 +166,9 @@ def access_audit_job(spark, root: str) -> DataFrame:
     """The privileges of every login on every table of the fleet."""
     t = Tables(spark, root)
     return access_audit(t.table_grants, t.role_members, t.server_principals)
+
+
+def login_offboarding_job(spark, root: str) -> DataFrame:
+    """The offboarding script of every login to retire on any server."""
+    t = Tables(spark, root)
+    return login_offboarding(t.server_principals, t.directory_export, t.jobs, t.role_members, t.table_grants)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.sequence import asof_join
 from fleetlens.plans.heaps import SNAPSHOT_COLUMNS, drain_worklist, forwarded_percent, fragmentation_snapshot, rebuild_worklist
+from fleetlens.plans.restore import restore_plan_check
 from fleetlens.plans.security import access_audit, orphaned_logins
 from fleetlens.plans.storage import table_layout_stats
 
@@ -71,3 +72,20 @@ def test_logins_without_a_directory_account(spark):
                                       "sid string, domain string, account_name string, is_deleted boolean")
     assert {(r.login_name, r.reason) for r in orphaned_logins(logins, directory).collect()} == {
         ("CORP\\bob", "deleted"), ("CORP\\cid", "missing"), ("CORP\\dan", "recreated")}
+
+
+def test_problems_of_restore_plans(spark):
+    plan = spark.createDataFrame(
+        [("good", 1, "FULL", 1, "COVERED"), ("good", 2, "LOG", 2, "COVERED"), ("good", 3, "RECOVERY", None, "COVERED"),
+         ("bad", 1, "FULL", 11, "OPEN_TAIL"), ("bad", 2, "DIFF", 12, "OPEN_TAIL"), ("bad", 3, "LOG", 13, "OPEN_TAIL"),
+         ("bad", 4, "LOG", 14, "OPEN_TAIL"), ("bad", 5, "RECOVERY", None, "OPEN_TAIL"), ("none", 1, "NONE", None, "NO_FULL")],
+        "database_name string, step_no int, step_type string, backup_set_id long, status string")
+    sets = spark.createDataFrame(
+        [(1, 1, "x", 10, 20, None), (2, 2, "x", 20, 30, 10), (11, 3, "x", 10, 20, None), (12, 4, "x", 20, 40, 9),
+         (13, 5, None, 41, 50, 10), (14, 6, "x", 50, 60, 10), (99, 6, "x", 1, 2, None)],
+        "backup_set_id long, media_set_id long, backup_finish_date string, first_lsn long, last_lsn long, database_backup_lsn long")
+    files = spark.createDataFrame([("good", "a", "/a"), ("bad", "a", "/a"), ("bad", "b", None)],
+                                  "database_name string, logical_name string, physical_name string")
+    got = sorted((r.database_name, r.step_no, r.problem) for r in restore_plan_check(plan, sets, files).collect())
+    assert got == [("bad", 1, "MISSING_MOVE"), ("bad", 2, "WRONG_BASE"), ("bad", 3, "LSN_GAP"), ("bad", 3, "UNFINISHED"),
+                   ("bad", 4, "SHARED_MEDIA"), ("bad", 5, "OPEN_TAIL"), ("none", 1, "NO_FULL")]
