@@ -11,6 +11,8 @@ buckets.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -198,7 +200,10 @@ def missed_schedules(jobs: DataFrame, history: DataFrame, start: str = "2026-09-
     """
     window_us = ON_TIME_MINUTES * 60 * 1_000_000
     occ = schedule_occurrences(jobs, start, end).select("job_id", "schedule_id", "due_at")
-    starts = history.where(F.col("step_id") == 0).select("job_id", run_start().alias("started")).where(
+    # As plain numbers, the days of the window reach the scan.
+    first, last = (int(f"{t:%Y%m%d}") for t in (datetime.fromisoformat(start), datetime.fromisoformat(end) + timedelta(minutes=ON_TIME_MINUTES)))
+    in_window = (F.col("step_id") == 0) & F.col("run_date").between(first, last)
+    starts = history.where(in_window).select("job_id", run_start().alias("started")).where(
         F.col("started").isNotNull())
     b = floor_div(epoch_micros("started"), window_us)
     runs = starts.select(F.col("job_id").alias("_job"), "started",
