@@ -40,8 +40,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of similar ones; rows without an id all stay."""
-    others = similar_documents(spark, docs).where("doc_id != component_id").select("doc_id").distinct()
+    """Keeps one document, that with the smallest id, of each group that shares four fifths of its five-word shingles.
+
+    Rows without an id all stay.
+    """
+    others = similar_documents(spark, docs, percent=80, k=5).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

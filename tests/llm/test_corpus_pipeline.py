@@ -12,7 +12,7 @@ def test_stages_on_built_documents(spark):
     sentence = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(12)) + "."
     base = [sentence() for _ in range(20)]
     near = " ".join(base).split()
-    near[7] = "changed"
+    near[7::50] = ["changed"] * 5  # 211 of 261 five-word shingles are shared
     texts = {1: " ".join(base), 2: " ".join(near), 3: " ".join(base), 4: sentence() + "\n" + sentence(), 5: "a b c", 6: None, 7: ""}
     docs = spark.createDataFrame([(i, t, "en", len(t or ""), "kept") for i, t in texts.items()], "doc_id long, text string, lang string, n_chars long, lost string")
     kept = []
