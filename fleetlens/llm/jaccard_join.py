@@ -109,7 +109,10 @@ def shingle_counts(rows: DataFrame, k: int) -> np.ndarray:
 
 
 def _prefixes(rows: DataFrame, counts: np.ndarray, k: int, percent: int) -> DataFrame:
-    """The rarest shingles of each document, with their place in its order and the size of its set."""
+    """The rarest shingles of each document, with their place in its order and the size of its set.
+
+    Both share the number ``at``, the place in its upper half, as these rows are most of what is shuffled.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "_text"):
             hashes, ends = shingle_sets(batch.column(1), k)
@@ -123,10 +126,10 @@ def _prefixes(rows: DataFrame, counts: np.ndarray, k: int, percent: int) -> Data
             # A partner shares at least percent of the n shingles, so it shares one of the first n - that + 1.
             first = place <= (n - -(-n * percent // 100))[owner]
             own = owner[first]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own)), pa.array(n[own].astype(np.int32)), pa.array(place[first].astype(np.int32)),
-                                              pa.array(hashes[ranked][first].view(np.int64))], ["_id", "n", "place", "shingle"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own)), pa.array((place[first] << 32) + n[own]),
+                                              pa.array(hashes[ranked][first].view(np.int64))], ["_id", "at", "shingle"])
 
-    return rows.mapInArrow(run, "_id long, n int, place int, shingle long")
+    return rows.mapInArrow(run, "_id long, at long, shingle long")
 
 
 def _sets_of(rows: DataFrame, ids: DataFrame, k: int) -> DataFrame:
@@ -203,9 +206,11 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCE
 
     prefixes = _prefixes(rows.where("_id is not null"), shingle_counts(rows, k), k, percent)
     # The document with the fewest rarer shingles is the one that its copies were most likely made from.
-    hubs = prefixes.groupBy("shingle").agg(F.min_by("_id", "place").alias("hub"), F.min_by("n", "place").alias("hub_n"), F.min("place").alias("hub_place"),
-                                           F.min("_id").alias("_low"), F.max("_id").alias("_high")).where("_low < _high").drop("_low", "_high")
-    listed = _stored(spark, prefixes.join(hubs, "shingle"), "postings")
+    hubs = (prefixes.groupBy("shingle").agg(F.min_by("_id", "at").alias("hub"), F.min("at").alias("hub_at"), F.min("_id").alias("_low"), F.max("_id").alias("_high"))
+            .where("_low < _high").drop("_low", "_high"))
+    size = lambda at: F.col(at).bitwiseAND(F.lit((1 << 32) - 1))
+    listed = _stored(spark, prefixes.join(hubs, "shingle").select("shingle", "_id", size("at").alias("n"), F.shiftright("at", 32).alias("place"), "hub", size("hub_at").alias("hub_n")),
+                     "postings")
 
     pairs = listed.where(f"_id != hub and 100 * least(n, hub_n) >= {percent} * greatest(n, hub_n)").select("_id", "n", "hub", "hub_n").distinct()
     pairs = (pairs.join(classes.select("_id", "n", F.struct("rep", "n", "bitmap", F.lit(0).alias("place")).alias("x")), ["_id", "n"])
