@@ -4,7 +4,7 @@ Every profile is one aggregation pass per table: counts, minimum and maximum
 combine map-side, and distinct counts are either exact (Spark expands the rows
 once per distinct column and pre-aggregates each value per task) or an HLL
 sketch of bounded size.  The histogram needs ranks of sorted values; it
-counts each distinct value once, takes running totals per value bucket, and
+counts each distinct value once, takes running totals per range of values, and
 keeps only the at most ``steps`` bounds, so no task sorts the whole column.
 """
 
@@ -30,8 +30,8 @@ KEY_CANDIDATES = [
     ("backup_media", ["media_set_id", "family_sequence_number"]),
     ("session_snapshots", ["server_name", "collection_time", "session_id"]),
 ]
-# Sub-buckets per power of two of the histogram's value buckets.
-HISTOGRAM_BUCKETS_PER_OCTAVE = 16
+# Ranges of about equally many distinct values over which a histogram's running totals are spread.
+HISTOGRAM_RANGES = 256
 
 
 def atomic_columns(df: DataFrame) -> list[str]:
@@ -53,29 +53,29 @@ def column_statistics(df: DataFrame, table_name: str, approximate: bool = False,
                       lg_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
     """Rows, NULLs, distinct values, minimum and maximum (as text) of each atomic column.
 
-    Counts, minimum and maximum are one aggregation pass.  Distinct counts
-    unpivot the table to ``(column, value)`` pairs, which are counted once
-    per task before the shuffle and then once per column; the approximate
-    form merges one HLL sketch per column instead.
+    Counts, minimum and maximum are one aggregation pass, and so is all of
+    the approximate form, which keeps one HLL sketch per column.  Exact
+    distinct counts unpivot the table to ``(column, value)`` pairs, which are
+    counted once per task before the shuffle and then once per column.
     """
     cols = atomic_columns(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [F.count(F.col(c)).alias(f"_n{i}"), F.min(F.col(c)).cast("string").alias(f"_lo{i}"),
-                 F.max(F.col(c)).cast("string").alias(f"_hi{i}")]
+                 F.max(F.col(c)).cast("string").alias(f"_hi{i}"),
+                 (F.hll_sketch_estimate(F.hll_sketch_agg(_distinct_key(df, c), lg_k)) if approximate
+                  else F.lit(None).cast("long")).alias(f"_d{i}")]
     wide = df.agg(*aggs)
     per_column = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),
-                                    F.col(f"_lo{i}").alias("lo"), F.col(f"_hi{i}").alias("hi"))
+                                    F.col(f"_lo{i}").alias("lo"), F.col(f"_hi{i}").alias("hi"), F.col(f"_d{i}").alias("d"))
                            for i, c in enumerate(cols)])
     basic = wide.select(F.col("_rows"), F.explode(per_column).alias("s")).select("_rows", "s.*")
-    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _distinct_key(df, c).alias("v"))
-                                          for i, c in enumerate(cols)])).alias("p")).select("p.i", "p.v")
-    pairs = pairs.where(F.col("v").isNotNull())
-    if approximate:
-        distinct = pairs.groupBy("i").agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_k)).alias("d"))
-    else:
-        distinct = pairs.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("d"))
-    return basic.join(distinct, "i", "left").select(
+    if not approximate:
+        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _distinct_key(df, c).alias("v"))
+                                              for i, c in enumerate(cols)])).alias("p")).select("p.i", "p.v")
+        distinct = pairs.where(F.col("v").isNotNull()).distinct().groupBy("i").agg(F.count(F.lit(1)).alias("d"))
+        basic = basic.drop("d").join(distinct, "i", "left")
+    return basic.select(
         F.lit(table_name).alias("table_name"), "column_name", F.col("_rows").alias("rows"),
         (F.col("_rows") - F.col("n")).alias("nulls"), F.coalesce(F.col("d"), F.lit(0)).cast("long").alias("distinct"),
         F.col("lo").alias("min_value"), F.col("hi").alias("max_value"))
@@ -90,11 +90,11 @@ def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> D
     return out
 
 
-def _value_bucket(c: str):
-    """A monotone bucket of a numeric value: sixteen sub-buckets per power of two of its magnitude."""
+def _value_range(values: DataFrame, c: str):
+    """The number of the range that a value lies in; ranges hold about equally many rows of ``values``."""
+    cuts = sorted(set(values.approxQuantile(c, [i / HISTOGRAM_RANGES for i in range(1, HISTOGRAM_RANGES)], 0.1 / HISTOGRAM_RANGES)))
     v = F.col(c).cast("double")
-    mag = F.floor(F.log2(F.abs(v) + 1) * HISTOGRAM_BUCKETS_PER_OCTAVE)
-    return F.signum(v) * mag
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= v))
 
 
 def column_histogram(df: DataFrame, column: str, steps: int = 200) -> DataFrame:
@@ -116,7 +116,7 @@ def column_histogram(df: DataFrame, column: str, steps: int = 200) -> DataFrame:
     if n == 0:
         return spark.createDataFrame([], schema)
     s = min(steps, d)
-    ranked = running_sum(counts.withColumn("one", F.lit(1)), [], ["v"], ["eq", "one"], _value_bucket("v"))
+    ranked = running_sum(counts.withColumn("one", F.lit(1)), [], ["v"], ["eq", "one"], _value_range(counts, "v"))
     c_after, c_before = F.col("cum_eq"), F.col("cum_eq") - F.col("eq")
     is_bound = F.floor(c_after * s / n) > F.floor(c_before * s / n)
     bounds = ranked.where(is_bound).select("v", "eq", "cum_eq", F.col("cum_one").alias("ordinal"))
