@@ -33,15 +33,16 @@ def restore_windows(sets: DataFrame) -> DataFrame:
 
     Logs (copy-only ones left out) are taken in (start, id) order and split
     into segments at every break found by :func:`backup_lsn_gaps`.  A full
-    backup can start a restore in a segment when the first log that starts at
-    or after the full's finish lies in the segment and its LSN range holds the
-    full's last LSN.  The window of a segment opens at the finish of its
-    earliest such full (``base_full_id``) and reaches the start of its last
-    log; a segment without one (``window_start`` NULL) holds logs no restore
-    can use.  Segment numbers count from 1 per database.
-
-    Segments are numbered by a bucketed running sum and the fulls find their
-    first log by a bucketed as-of join, so no task holds a whole database.
+    backup can start a restore in a segment when the segment's LSN range holds
+    the full's last LSN and its last log starts no earlier than the full's
+    finish.  The window of a segment opens at the finish of its earliest such
+    full (``base_full_id``) and reaches the start of its last log; a segment
+    without one (``window_start`` NULL) holds logs no restore can use.
+    Segment numbers count from 1 per database.
+
+    Segments are numbered by a bucketed running sum, and a bucketed as-of join
+    finds the segment that is under way when a full finishes and the next one,
+    so no task holds a whole database.
     """
     order = ["backup_start_date", "backup_set_id"]
     logs = sets.where((F.col("type") == "L") & ~F.col("is_copy_only")).select(
@@ -57,14 +58,18 @@ def restore_windows(sets: DataFrame) -> DataFrame:
     fulls = sets.where((F.col("type") == "D") & F.col("backup_finish_date").isNotNull()).select(
         "database_name", F.col("backup_set_id").alias("full_id"), "backup_finish_date",
         F.col("last_lsn").alias("full_last_lsn"))
+    spans = segments.select(
+        "database_name", "segment_no", F.col("_first.backup_start_date").alias("start"), F.col("_first.backup_set_id").alias("log_id"),
+        F.col("_first.first_lsn").alias("first_lsn"), F.col("_last.last_lsn").alias("last_lsn"), F.col("_last.backup_start_date").alias("end"))
     based = asof_multi(
-        fulls, numbered_logs, keys=["database_name"],
-        left_order=["backup_finish_date", F.lit(-(2 ** 63)).cast("long")], right_order=order,
-        right_values=["segment_no", "first_lsn", "last_lsn"], left_bucket=epoch_day("backup_finish_date"),
-        right_bucket=epoch_day("backup_start_date"), matches=[Match("_log", "forward", strict=False)])
-    usable = based.where((F.col("_log.first_lsn") <= F.col("full_last_lsn"))
-                         & (F.col("full_last_lsn") < F.col("_log.last_lsn")))
-    bases = usable.groupBy("database_name", F.col("_log.segment_no").alias("segment_no")).agg(
+        fulls, spans, keys=["database_name"],
+        left_order=["backup_finish_date", F.lit(-(2 ** 63)).cast("long")], right_order=["start", "log_id"],
+        right_values=["segment_no", "first_lsn", "last_lsn", "end"], left_bucket=epoch_day("backup_finish_date"),
+        right_bucket=epoch_day("start"), matches=[Match("_open", "backward"), Match("_next", "forward", strict=False)])
+    usable = based.select("backup_finish_date", "full_id", "full_last_lsn", "database_name", F.explode(F.array("_open", "_next")).alias("s")).where(
+        (F.col("s.first_lsn") <= F.col("full_last_lsn")) & (F.col("full_last_lsn") < F.col("s.last_lsn"))
+        & (F.col("s.end") >= F.col("backup_finish_date")))
+    bases = usable.groupBy("database_name", F.col("s.segment_no").alias("segment_no")).agg(
         F.min(F.struct("backup_finish_date", "full_id")).alias("_base"))
     return segments.join(bases, ["database_name", "segment_no"], "left").select(
         "database_name", "segment_no", "logs",

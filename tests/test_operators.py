@@ -233,22 +233,20 @@ def test_asof_lookups_match_brute_force(spark):
 
 
 def brute_restore_windows(rows):
-    """Walk each database's logs in order, cut runs at LSN breaks and attach each full to its first later log."""
+    """Walk each database's logs in order, cut runs at LSN breaks and attach each full to the runs that go on from it."""
     out = []
     for db in sorted({r[1] for r in rows}):
         logs = sorted((r for r in rows if r[1] == db and r[2] == "L" and not r[7]), key=lambda r: (r[3], r[0]))
-        seg_of, segs = {}, []
+        segs = []
         for i, r in enumerate(logs):
             if i == 0 or r[5] != logs[i - 1][6]:
                 segs.append([])
             segs[-1].append(r)
-            seg_of[r[0]] = len(segs)
         bases = {}
         for f in (r for r in rows if r[1] == db and r[2] == "D" and r[4] is not None):
-            after = [r for r in logs if r[3] >= f[4]]
-            if after and after[0][5] <= f[6] < after[0][6]:
-                no = seg_of[after[0][0]]
-                bases[no] = min(bases.get(no, (f[4], f[0])), (f[4], f[0]))
+            for no, seg in enumerate(segs, start=1):
+                if seg[0][5] <= f[6] < seg[-1][6] and seg[-1][3] >= f[4]:
+                    bases[no] = min(bases.get(no, (f[4], f[0])), (f[4], f[0]))
         for no, seg in enumerate(segs, start=1):
             base = bases.get(no)
             out.append((db, no, len(seg), seg[0][0], seg[-1][0], seg[0][5], seg[-1][6], seg[0][3], seg[-1][3],
@@ -277,6 +275,10 @@ def test_restore_windows_match_brute_force(spark):
     rows.append((i + 3, "busy", "D", T0 + dt.timedelta(days=41), None, lsn, lsn + 1, False))
     rows += [(i + 4, "nofull", "L", T0, T0, 5, 9, False), (i + 5, "nofull", "L", T0 + dt.timedelta(hours=1), None, 9, 12,
                                                                                                      False)]
+    # The first log starts before the full is finished and already holds its last LSN.
+    hour = lambda h: T0 + dt.timedelta(hours=h)
+    rows += [(i + 6, "overlap", "D", hour(0), hour(2), 40, 55, False), (i + 7, "overlap", "L", hour(1), hour(1), 40, 60, False),
+             (i + 8, "overlap", "L", hour(3), hour(3), 60, 80, False)]
     as_decimal = [(*r[:5], decimal.Decimal(r[5]), decimal.Decimal(r[6]), r[7]) for r in rows]
     df = spark.createDataFrame(as_decimal, "backup_set_id long, database_name string, type string, "
                                      "backup_start_date timestamp_ntz, backup_finish_date timestamp_ntz, "
@@ -285,6 +287,7 @@ def test_restore_windows_match_brute_force(spark):
     want = brute_restore_windows(rows)
     norm = lambda rs: [tuple(int(x) if isinstance(x, decimal.Decimal) else x for x in r) for r in rs]
     assert norm(got) == norm(want)
+    assert [r[9] for r in want if r[0] == "overlap"] == [i + 6]
     assert any(r[9] is None for r in want) and any(r[9] is not None for r in want)
 
 
