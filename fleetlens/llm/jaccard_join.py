@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.texts import flat, lower_ascii, mixed, read_table, sliced, span_hashes, word_spans
+from fleetlens.llm.texts import flat, hash_marks, is_marked, lower_ascii, mixed, read_table, sliced, span_hashes, word_spans
 from fleetlens.session import scratch_path
 
 SHINGLE_WORDS = 3
 PERCENT = 90
 COUNTER_BITS = 20
 CHUNK_BITS = 10
-FILTER_BITS = 24
 BITMAP_LONGS = 32
 
 
@@ -137,20 +136,16 @@ def _sets_of(rows: DataFrame, ids: DataFrame, k: int) -> DataFrame:
 
     A bitmap of fixed size drops most other documents before their sets are built; joins with ``ids`` do the rest.
     """
-    place = F.pmod(F.xxhash64("_id"), F.lit(1 << FILTER_BITS))
-    marked = (ids.select(place.alias("h")).groupBy(F.expr("h div 64").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(h % 64 as int)))").alias("bits")).toArrow())
-    wanted = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    wanted[marked.column("w").to_numpy()] = marked.column("bits").to_numpy()
+    wanted = hash_marks(ids, F.xxhash64("_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            h = batch.column(2).to_numpy()
-            for piece in sliced([batch.filter(pa.array((wanted[h >> 6] >> (h & 63)) & 1 == 1))], "_text"):
+            for piece in sliced([batch.filter(pa.array(is_marked(wanted, batch.column(2).to_numpy())))], "_text"):
                 hashes, ends = shingle_sets(piece.column(1), k)
                 packed, cuts = hashes.tobytes(), (8 * ends).tolist()
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array([packed[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["_id", "members"])
 
-    return rows.where("_id is not null").select("_id", "_text", place.alias("_h")).mapInArrow(run, "_id long, members binary")
+    return rows.where("_id is not null").select("_id", "_text", F.xxhash64("_id").alias("_h")).mapInArrow(run, "_id long, members binary")
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:

@@ -1,8 +1,9 @@
 """Removes blocks of lines that an earlier document already holds.
 
-Lines are hashed, and a rolling hash over neighbouring line hashes chooses where a chunk begins.  The cuts
-thus follow the content, and an inserted line shifts no later chunk.  Chunks of several lines that stand in
-more than one document are compared byte by byte; they stay in the document with the smallest id.
+A block is two lines or more with words, and any blank lines between them.  Every line begins a chunk, which
+ends with the next line that has words, so each repeated block is a run of repeated chunks from its first
+line to its last, whatever surrounds it.  Chunks whose rolling hash stands in more than one document are
+compared byte by byte; they stay in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -14,16 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import flat, mixed, read_table, sliced, span_hashes
+from fleetlens.llm.texts import flat, hash_marks, is_marked, read_table, sliced, span_hashes
 
-MEAN_LINES = 4
 
+def line_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", marks: np.ndarray | None = None) -> DataFrame:
+    """Every line with a word and the next such line: document, first line, number of lines, text and its digest.
 
-def line_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", mean_lines: int = MEAN_LINES) -> DataFrame:
-    """Chunks of two lines or more with a word in them: document, first line, number of lines, text and its digest.
-
-    A chunk begins at the first line and wherever the rolling hash of a line and the next one is a multiple
-    of ``mean_lines``.  Line breaks are ``\\n``.
+    Blank lines between the two belong to the chunk.  Line breaks are ``\\n``.  With the ``marks`` of
+    some digests only their chunks are returned, and perhaps some others; without, the texts are null.
     """
     names = ["_id", "_version", "first", "lines", "chunk", "digest"]
 
@@ -36,36 +35,36 @@ def line_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             ends = np.sort(np.concatenate((offsets[1:], breaks)), kind="stable")
             counts = np.searchsorted(breaks, offsets[1:]) - np.searchsorted(breaks, offsets[:-1]) + 1
             rows = np.repeat(np.arange(len(batch)), counts)
-            hashes = span_hashes(raw, starts, ends)
-            rolled = mixed(hashes)
-            following = rows[1:] == rows[:-1]
-            rolled[:-1][following] = mixed(rolled[:-1] + hashes[1:])[following]
-            top = np.concatenate(([True], ~following))
-            first = np.flatnonzero(top | (rolled % np.uint64(mean_lines) == 0))
-            last = np.append(first[1:], len(rows)) - 1
             words = np.concatenate(([0], np.cumsum((raw != 32) & ((raw < 9) | (raw > 13)))))
-            keep = (last > first) & (words[ends[last]] > words[starts[first]])
-            first, last = first[keep], last[keep]
-            data = raw.tobytes()
-            chunks = [data[a:b] for a, b in zip(starts[first].tolist(), ends[last].tolist())]
+            full = np.flatnonzero(words[ends] > words[starts])
+            following = rows[full[1:]] == rows[full[:-1]]
+            first, last = full[:-1][following], full[1:][following]
+            digests = span_hashes(raw, starts[first], ends[last])
+            chunks = pa.nulls(len(first), pa.binary())
+            if marks is not None:
+                keep = is_marked(marks, digests)
+                first, last, digests, data = first[keep], last[keep], digests[keep], raw.tobytes()
+                chunks = pa.array([data[a:b] for a, b in zip(starts[first].tolist(), ends[last].tolist())], pa.binary())
             own = pa.array(rows[first])
             number = first - (np.cumsum(counts) - counts)[rows[first]]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(number.astype(np.int32)), pa.array((last - first + 1).astype(np.int32)),
-                                              pa.array(chunks, pa.binary()), pa.array(span_hashes(raw, starts[first], ends[last]).view(np.int64))], names)
+                                              chunks, pa.array(digests.view(np.int64))], names)
 
     rows = docs.select(F.coalesce(F.col(id_column), F.lit(-(1 << 63))).cast("long").alias("_id"), F.hash(text_column).alias("_version"), text_column)
     return rows.mapInArrow(run, "_id long, _version int, first int, lines int, chunk binary, digest long")
 
 
-def remove_repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                           mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``docs`` without the repeated multi-line chunks, and ``removed_lines``, the numbers of the lines taken out.
+def remove_repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` without the repeated blocks of lines, and ``removed_lines``, the numbers of the lines taken out.
 
-    Blocks of only empty lines and repeats within one document stay.  Null texts stay null.  Documents with
+    Single repeated lines, blank lines around a block and repeats within one document stay.  Null texts stay null.  Documents with
     a null id share one id, the smallest; rows that repeat an id are not compared with one another.  If two
     different chunks ever had one digest, both would stay.  An existing column ``removed_lines`` is replaced.
     """
-    chunks = line_chunks(docs, id_column, text_column, mean_lines)
+    # Texts are read out and shuffled only for digests that stand in several documents.
+    several = (line_chunks(docs, id_column, text_column).groupBy("digest").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
+               .where("_first < _last"))
+    chunks = line_chunks(docs, id_column, text_column, hash_marks(several, F.col("digest")))
     # Grouping by the text itself is the byte comparison: a digest with one text stands for equal chunks.
     texts = chunks.groupBy("digest", "chunk").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
     same = (texts.groupBy("digest").agg(F.count(F.lit(1)).alias("_texts"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))

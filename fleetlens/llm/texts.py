@@ -7,9 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+FILTER_BITS = 24
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -102,3 +104,18 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_byte_values()[raw] * power[:len(raw)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def hash_marks(rows: DataFrame, hashes: Column) -> np.ndarray:
+    """A bitmap of fixed size with the lowest ``FILTER_BITS`` bits of every hash marked, for :func:`is_marked`."""
+    place = hashes.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    found = rows.select(place.alias("h")).groupBy(F.expr("h div 64").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(h % 64 as int)))").alias("bits")).toArrow()
+    marks = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    marks[found.column("w").to_numpy()] = found.column("bits").to_numpy()
+    return marks
+
+
+def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every marked hash, and perhaps for some others."""
+    place = hashes.astype(np.int64) & ((1 << FILTER_BITS) - 1)
+    return (marks[place >> 6] >> (place & 63)) & 1 == 1
