@@ -6,7 +6,8 @@ the whole set bound the overlap of a candidate pair from above before its sets a
 
 Documents with the same set are one candidate.  Groups with thousands of similar documents are joined in two
 steps: first every document with the one in its posting list that has the fewest rarer shingles, then only
-pairs that these links have not brought together already.
+pairs that these links have not brought together already.  This settles the groups.  All links lie within
+them, so to count or list the links, the sets of a group are compared block by block, each with each.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ PERCENT = 90
 COUNTER_BITS = 20
 CHUNK_BITS = 10
 BITMAP_LONGS = 32
+BLOCK_SETS = 128
+BLOCK_COLUMNS = 1 << 14
 
 
 def shingle_sets(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +135,7 @@ def _prefixes(rows: DataFrame, counts: np.ndarray, k: int, percent: int) -> Data
 
 
 def _sets_of(rows: DataFrame, ids: DataFrame, k: int) -> DataFrame:
-    """The sets of the documents in ``ids``, and perhaps of some others.
+    """The sets of the documents in ``ids``, and perhaps of some others, with their first digest.
 
     A bitmap of fixed size drops most other documents before their sets are built; joins with ``ids`` do the rest.
     """
@@ -143,9 +146,11 @@ def _sets_of(rows: DataFrame, ids: DataFrame, k: int) -> DataFrame:
             for piece in sliced([batch.filter(pa.array(is_marked(wanted, batch.column(2).to_numpy())))], "_text"):
                 hashes, ends = shingle_sets(piece.column(1), k)
                 packed, cuts = hashes.tobytes(), (8 * ends).tolist()
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array([packed[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["_id", "members"])
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)))
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)),
+                                                  pa.array([packed[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["_id", "d1", "members"])
 
-    return rows.where("_id is not null").select("_id", "_text", F.xxhash64("_id").alias("_h")).mapInArrow(run, "_id long, members binary")
+    return rows.where("_id is not null").select("_id", "_text", F.xxhash64("_id").alias("_h")).mapInArrow(run, "_id long, d1 long, members binary")
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
@@ -185,19 +190,79 @@ def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WORDS,
-                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row its id, ``n_shingles`` and ``component_id``, the smallest id that it reaches over similar documents.
-
-    Two documents are linked if the shared part of their sets of ``k``-word shingles is at least ``percent``
-    of their union.  Texts that are null or without words link with nothing.  Rows with one id count as one
-    document; a row with a null id is linked with nothing and has a null component.  Other columns are left out.
+def _similar_sets(x: list[np.ndarray], y: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``x`` (down) are similar enough to which of ``y`` (across)."""
+    sizes = np.array([len(v) for v in x + y])
+    values, place = np.unique(np.concatenate(x + y), return_inverse=True)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    # Only members that both sides hold can be shared.
+    common = np.bincount(place[owner < len(x)], minlength=len(values)).astype(bool) & np.bincount(place[owner >= len(x)], minlength=len(values)).astype(bool)
+    held = common[place]
+    owner, column = owner[held], (np.cumsum(common) - 1)[place[held]]
+    shared = np.zeros((len(x), len(y)), np.int64)
+    for start in range(0, int(common.sum()), BLOCK_COLUMNS):
+        here = (column >= start) & (column < start + BLOCK_COLUMNS)
+        table = np.zeros((len(sizes), min(BLOCK_COLUMNS, int(common.sum()) - start)), np.float32)
+        table[owner[here], column[here] - start] = 1
+        shared += (table[:len(x)] @ table[len(x):].T).astype(np.int64)
+    return 100 * shared >= percent * (sizes[:len(x), None] + sizes[None, len(x):] - shared)
+
+
+def _block_links(rows: DataFrame, nodes: DataFrame, k: int, percent: int, listed: bool) -> DataFrame:
+    """All links between the different sets of each group: ``a`` and ``b``, or per set ``d1`` and ``links``, their number.
+
+    ``nodes`` has for each set its digest ``d1``, ``rep``, ``weight`` (its documents) and group, ``part``.  The sets of a
+    group are dealt into blocks, and each pair of blocks is compared on its own, so no task gets a whole group.
     """
-    rows = _rows(docs, id_column, text_column)
+    parts = nodes.groupBy("part").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("part", F.ceil(F.col("_n") / BLOCK_SETS).alias("_blocks"))
+    placed = nodes.join(parts, "part").withColumn("block", F.pmod(F.xxhash64("d1"), "_blocks"))
+    sets = _sets_of(rows, placed.select(F.col("rep").alias("_id")), k)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("other")
+    dealt = (placed.join(sets.withColumnRenamed("_id", "rep"), ["rep", "d1"]).select("part", "block", "d1", "rep", "weight", "members", other)
+             .select("part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "d1", "rep", "weight", "members"))
+    names = ["a", "b"] if listed else ["d1", "links"]
+
+    def compared(group: pa.Table) -> pa.RecordBatch:
+        i, j, block, d1, rep, weight = (group.column(c).to_numpy() for c in ("i", "j", "block", "d1", "rep", "weight"))
+        # Rows that repeat an id and its text bring the same set again.
+        once = np.unique(d1, return_index=True)[1]
+        x, y = once[block[once] == i[0]], once[block[once] == j[0]]
+        out = [np.zeros(0, np.int64)] * 2
+        if len(x) and len(y) and len(once) > 1:
+            members = group.column("members").combine_chunks()
+            sets = {n: np.frombuffer(members[n].as_buffer(), np.uint64) for n in once.tolist()}
+            linked = _similar_sets([sets[n] for n in x.tolist()], [sets[n] for n in y.tolist()], percent) & (d1[x][:, None] != d1[y][None, :])
+            if listed:
+                a, b = np.nonzero(np.triu(linked) if i[0] == j[0] else linked)
+                out = [np.minimum(rep[x[a]], rep[y[b]]), np.maximum(rep[x[a]], rep[y[b]])]
+            else:
+                out = [d1[x], linked @ weight[y]]
+                if i[0] != j[0]:
+                    out = [np.concatenate((out[0], d1[y])), np.concatenate((out[1], weight[x] @ linked))]
+        return pa.RecordBatch.from_arrays([pa.array(v.astype(np.int64)) for v in out], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            keys = np.stack([table.column(c).to_numpy() for c in ("part", "i", "j")])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+            for start, stop in zip(cuts, cuts[1:]):
+                yield compared(table.slice(start, stop - start))
+            rest = table.slice(cuts[-1])
+        if rest is not None and len(rest):
+            yield compared(rest)
+
+    return dealt.repartition("part", "i", "j").sortWithinPartitions("part", "i", "j").mapInArrow(run, ", ".join(f"{c} long" for c in names))
+
+
+def _grouped(spark: SparkSession, rows: DataFrame, percent: int, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Described rows, the class of each document with the same set, and the components of classes with links."""
     described = _stored(spark, _described(rows, k), "sets")
     full = described.where("n > 0 and _id is not null")
     classes = _stored(spark, full.join(full.groupBy("n", "d1", "d2").agg(F.min("_id").alias("rep")), ["n", "d1", "d2"])
-                      .select("_id", "rep", "n", "bitmap"), "classes")
+                      .select("_id", "rep", "n", "d1", "bitmap"), "classes")
 
     prefixes = _prefixes(rows.where("_id is not null"), shingle_counts(rows, k), k, percent)
     # The document with the fewest rarer shingles is the one that its copies were most likely made from.
@@ -228,13 +293,57 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCE
     candidates = members.alias("x").join(members.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _may_link("x", "y", percent))
     candidates = candidates.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
     more = _linked(rows, _stored(spark, candidates.join(pairs, ["a", "b"], "left_anti"), "rest"), k, percent)
-    groups = connected_components(spark, links.unionByName(more))
+    return described, classes, connected_components(spark, links.unionByName(more))
 
+
+def _nodes(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per different set its digest, smallest document, number of documents and group."""
+    sets = classes.select("_id", "rep", "d1").distinct().groupBy("d1", "rep").agg(F.count(F.lit(1)).alias("weight"))
+    return sets.join(groups, F.col("rep") == F.col("node"), "left").select("d1", "rep", "weight", F.coalesce("component", "rep").alias("part"))
+
+
+def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WORDS,
+                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Per row its id, ``n_shingles`` and ``component_id``, the smallest id that it reaches over similar documents.
+
+    Two documents are linked if the shared part of their sets of ``k``-word shingles is at least ``percent``
+    of their union.  Texts that are null or without words link with nothing.  Rows with one id count as one
+    document; a row with a null id is linked with nothing and has a null component.  Other columns are left out.
+    """
+    described, classes, groups = _grouped(spark, _rows(docs, id_column, text_column), percent, k)
     found = (classes.select("_id", "rep").join(groups, F.col("rep") == F.col("node"), "left")
-             .groupBy("_id").agg(F.min(group).alias("component_id")))
+             .groupBy("_id").agg(F.min(F.coalesce("component", "rep")).alias("component_id")))
     return described.join(found, "_id", "left").select(F.col("_id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"))
 
 
+def document_links(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WORDS,
+                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every link ``a`` < ``b`` between documents with different sets; the smallest id stands for all with one set.
+
+    See :func:`similar_documents` for what is linked.
+    """
+    rows = _rows(docs, id_column, text_column)
+    _, classes, groups = _grouped(spark, rows, percent, k)
+    return _block_links(rows, _nodes(classes, groups), k, percent, listed=True).where("a < b").distinct()
+
+
+def linked_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WORDS,
+                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of :func:`similar_documents` with ``n_links``, the number of other documents that each is linked with.
+
+    Copies count one by one.  If an id has several texts, the links of each of them count.
+    """
+    rows = _rows(docs, id_column, text_column)
+    described, classes, groups = _grouped(spark, rows, percent, k)
+    nodes = _stored(spark, _nodes(classes, groups), "nodes")
+    counts = _block_links(rows, nodes, k, percent, listed=False).groupBy("d1").agg(F.sum("links").alias("links"))
+    nodes = nodes.join(counts, "d1", "left").select("d1", "rep", "part", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    found = (classes.select("_id", "rep", "d1").distinct().join(nodes, ["d1", "rep"])
+             .groupBy("_id").agg(F.min("part").alias("component_id"), F.sum("links").alias("n_links")))
+    return described.join(found, "_id", "left").select(F.col("_id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"),
+                                                       F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their three-word shingles."""
-    return similar_documents(spark, read_table(spark, folder, "documents"))
+    """Groups of documents that share nine tenths of their three-word shingles, and the number of links of each."""
+    return linked_documents(spark, read_table(spark, folder, "documents"))

@@ -4,7 +4,7 @@ import random
 import re
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.jaccard_join import similar_documents
+from fleetlens.llm.jaccard_join import document_links, linked_documents, similar_documents
 
 
 def shingles(text, k=3):
@@ -47,6 +47,26 @@ def test_near_copies(spark):
     assert got == plain_groups(texts)
 
 
+def test_every_link_inside_a_group(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = {}
+    for i in range(300):
+        copy = list(base)
+        for _ in range(rng.randint(0, 4)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(5)}"
+        texts[i] = " ".join(copy)
+    texts |= {400: texts[7], 401: texts[7], 500: "a b c d", 501: "a b c d", 502: "q", 503: None}
+    sets = {i: shingles(t) for i, t in texts.items()}
+    links = {(i, j) for i in texts for j in texts if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j])}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in linked_documents(spark, rows).collect()}
+    assert got == {i: sum(i in x for x in links) for i in texts}
+    first = {i: min(j for j in texts if sets[j] == sets[i]) for i in texts}
+    want = {(first[i], first[j]) for i, j in links if first[i] != first[j]}
+    assert sorted(tuple(r) for r in document_links(spark, rows).collect()) == sorted({tuple(sorted(x)) for x in want})
+
+
 def test_repeated_and_null_ids(spark):
     rows = spark.createDataFrame([(4, "a b c"), (4, "d e f"), (9, "d e f"), (7, "a b c"), (None, "a b c"), (5, "q")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in similar_documents(spark, rows).collect())
