@@ -2,7 +2,10 @@
 
 import random
 
-from fleetlens.llm.substring_dedup import cut, remove_repeated_passages
+import pyarrow as pa
+
+from fleetlens.llm.substring_dedup import chunk_starts, cut, remove_repeated_passages
+from fleetlens.llm.texts import flat, word_spans
 
 
 def words(rng, n):
@@ -36,6 +39,27 @@ def test_cut():
     assert cut("aa bb cc", [(0, 2, 1), (6, 8, 1)], 2) == ("aa bb cc", [])
 
 
+def test_short_passages_stay_in_repeated_rows(spark):
+    rng = random.Random(6)
+    passage = words(rng, 24)
+    text = f"{words(rng, 30)} {passage} {words(rng, 30)}"
+    rows = spark.createDataFrame([(1, f"{words(rng, 40)} {passage} {words(rng, 40)}"), *[(2, text)] * 30], "doc_id long, text string")
+    assert {r.text for r in remove_repeated_passages(rows).where("doc_id = 2").collect()} == {text}
+
+
+def test_phrases_of_different_documents_are_no_passage(spark):
+    rng = random.Random(7)
+    text = words(rng, 150)
+    raw, offsets = flat(pa.array([text]))
+    starts, _, rows = word_spans(raw, offsets)
+    first = chunk_starts(raw, offsets, starts, rows, 3).tolist()
+    # Each earlier text holds one chunk of the last text and a few words around it.
+    parts = [text.split(" ")[max(0, i - 6):j + 4] for i, j in zip(first, first[1:])]
+    texts = [*(f"{words(rng, 20)} {' '.join(x)} {words(rng, 20)}" for x in parts), text]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[len(parts)] == text
+
+
 def test_repeated_ids_nulls_and_empty_table(spark):
     text = words(random.Random(4), 80)
     rows = spark.createDataFrame([(7, text), (7, text), (7, "other words"), (None, text), (9, text)], "doc_id long, text string")
