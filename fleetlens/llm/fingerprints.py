@@ -1,11 +1,11 @@
-r"""Fingerprints that can be subtracted: invertible sketches of the paragraphs of a text.
+r"""Fingerprints that can be subtracted: invertible sketches of the sentences of a text.
 
-Each paragraph digest goes into one cell of each of three rows of cells; a cell holds a count, the exclusive
+Each sentence digest goes into one cell of each of three rows of cells; a cell holds a count, the exclusive
 or of its digests and that of their checks.  Cell by cell, the sketch of one version minus that of another
-leaves only the paragraphs that differ.  A cell with one digest left gives it away, which frees other cells.
+leaves only the sentences that differ.  A cell with one digest left gives it away, which frees other cells.
 If digests remain after some rounds of this peeling, both texts are sketched again with more cells.
 
-A paragraph is a run of up to four sentences of a line.  The main path uses built-in expressions only.
+A sentence ends with its marks or its line, so an inserted one changes no other.  The main path uses built-in expressions only.
 """
 
 from __future__ import annotations
@@ -17,20 +17,20 @@ from fleetlens.llm.texts import read_table
 from fleetlens.operators.sequence import previous_row
 from fleetlens.session import scratch_path
 
-PARAGRAPH = r"(?:[^.!?\n]++[.!?]*+){1,4}+"
+SENTENCE = r"[^.!?\n]++[.!?]*+"
 ROWS = 3
 PASSES = 4
 BUCKET_DOCUMENTS = 1000
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of the paragraphs of a text that hold more than blanks; equal paragraphs count once."""
-    found = F.filter(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: p.rlike(r"[^\x20\x09-\x0D]"))
+def sentence_digests(text: Column) -> Column:
+    """Distinct digests of the sentences of a text that hold more than blanks; equal sentences count once."""
+    found = F.filter(F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)), lambda p: p.rlike(r"[^\x20\x09-\x0D]"))
     return F.array_distinct(F.transform(found, lambda p: F.xxhash64(F.trim(p))))
 
 
 def fingerprint(digests: Column) -> Column:
-    """The sketch folded to eight cells, as text: the number of paragraphs and each cell's digests in hexadecimal."""
+    """The sketch folded to eight cells, as text: the number of sentences and each cell's digests in hexadecimal."""
     cell = lambda k: F.aggregate(F.filter(digests, lambda d: F.pmod(d, F.lit(8)) == k), F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
     return F.concat_ws("-", F.size(digests).cast("string"), *[F.lpad(F.hex(cell(k)), 16, "0") for k in range(8)])
 
@@ -74,11 +74,11 @@ def _peeled(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
 
 
 def likeness(spark: SparkSession, pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Per pair ``differing``, the paragraphs that only one text has, and ``near``, shared ones over all (0 to 1).
+    """Per pair ``differing``, the sentences that only one text has, and ``near``, shared ones over all (0 to 1).
 
     ``pairs`` is a stored table with distinct ``keys`` and two arrays of distinct digests, ``a`` and ``b``.
-    Sketches start with as many cells a row as both texts have paragraphs; pairs that cannot be peeled are
-    sketched again with twice as many until none is left.  Two texts without paragraphs are alike.
+    Sketches start with as many cells a row as both texts have sentences; pairs that cannot be peeled are
+    sketched again with twice as many until none is left.  Two texts without sentences are alike.
     """
     done, open_pairs, attempt = None, pairs, 0
     while True:
@@ -135,7 +135,7 @@ def fingerprinted_edits(spark: SparkSession, docs: DataFrame, id_column: str = "
     path = scratch_path(spark, "sketched")
     (texts.select("_range", "_n", id_column, n.cast("long").alias("n_chars"), "_text", "_next", edited.alias("_edited"))
      .select("_range", "_n", id_column, "n_chars", F.sha2(F.encode("_edited", "UTF-8"), 256).alias("edited_sha256"),
-             *[paragraph_digests(F.col(c)).alias(c) for c in ("_text", "_edited", "_next")])
+             *[sentence_digests(F.col(c)).alias(c) for c in ("_text", "_edited", "_next")])
      .write.parquet(path))
     sketched = spark.read.parquet(path)
     pair = lambda kind, b: F.struct(F.lit(kind).alias("kind"), F.col("_text").alias("a"), F.col(b).alias("b"))

@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from fleetlens.llm.fingerprints import fingerprinted_edits, likeness
+from fleetlens.llm.fingerprints import fingerprinted_edits, likeness, sentence_digests
 
 
 def test_likeness(spark, tmp_path):
@@ -37,6 +37,15 @@ def test_edited_versions(spark):
     assert sum(r.near_edited > r.near_next for r in long) > 0.95 * len(long)
 
 
+def test_short_texts_and_an_inserted_sentence(spark):
+    sentences = [f"The boat {i} left at noon." for i in range(7)]
+    changed = [*sentences[:1], "A new one came!", *sentences[1:]]
+    rows = spark.createDataFrame([(1, " ".join(sentences)), (2, " ".join(changed)), (3, "It rained. We stayed. No one came.")], "doc_id long, text string")
+    digests = {r.doc_id: set(r.d) for r in rows.select("doc_id", sentence_digests(rows.text).alias("d")).collect()}
+    assert len(digests[1]) == 7 and digests[1] < digests[2] and len(digests[2]) == 8
+    assert all(r.near_edited > 0 for r in fingerprinted_edits(spark, rows).collect())
+
+
 def test_repeated_and_null_ids(spark):
     rows = spark.createDataFrame([(1, "a b."), (1, "a b."), (None, "c d."), (2, None)], "doc_id long, text string")
     got = fingerprinted_edits(spark, rows).collect()
