@@ -2,9 +2,9 @@
 
 A gear hash rolls over the bytes of each text.  A chunk begins at the word whose hash is the lowest among
 its neighbours, so the cuts follow the content: after an insertion the next chunks are the same again.
-Each chunk is compared together with the next one, by digest over all documents.  Where repeated pairs overlap
-and so join up to a long enough passage, the passage goes; it stays in the document with the smallest id.
-Phrases that only stand apart in other documents thus never add up to a passage.
+From every chunk on, the fewest whole chunks that are long enough for a passage are compared with those of all documents by one digest
+over their bytes.  What repeats goes; it stays in the document with the smallest id.  Each passage that goes
+thus stands whole in one earlier document, and phrases of several documents never add up to one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import flat, mixed, read_table, sliced, span_hashes, word_spans
+from fleetlens.llm.texts import flat, read_table, sliced, span_hashes, word_spans
 
 NEIGHBOURS = 3
 MIN_WORDS = 28
@@ -48,10 +48,10 @@ def _ids(docs: DataFrame, id_column: str, text_column: str) -> list[Column]:
     return [F.coalesce(F.col(id_column), F.lit(-(1 << 63))).cast("long").alias("_id"), F.hash(text_column).alias("_version")]
 
 
-def chunk_pairs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                min_words: int = MIN_WORDS, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Neighbouring chunks of every text, and chunks of ``min_words`` alone: document, byte span, words and digest."""
-    names = ["_id", "_version", "start", "stop", "words", "digest"]
+def passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+             min_words: int = MIN_WORDS, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """From each chunk of every text on, the fewest whole chunks with at least ``min_words`` words: document, byte span and digest."""
+    names = ["_id", "_version", "start", "stop", "digest"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, text_column):
@@ -61,45 +61,27 @@ def chunk_pairs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 continue
             first = chunk_starts(raw, offsets, starts, rows, neighbours)
             last = np.append(first[1:], len(starts)) - 1
-            digests = span_hashes(raw, starts[first], ends[last])
-            pair, alone = np.flatnonzero(rows[first[1:]] == rows[first[:-1]]), np.flatnonzero(last - first + 1 >= min_words)
-            digests = np.concatenate((mixed(digests[pair]) * np.uint64(0x9FB21C651E98DF25) + digests[pair + 1], digests[alone]))
-            first, last = first[np.concatenate((pair, alone))], last[np.concatenate((pair + 1, alone))]
+            end = np.searchsorted(last, first + min_words - 1)
+            whole = end < len(last)
+            whole[whole] = rows[first[whole]] == rows[first[end[whole]]]
+            first, last = first[whole], last[end[whole]]
             row = rows[first]
             columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
                        pa.array((starts[first] - offsets[row]).astype(np.int32)), pa.array((ends[last] - offsets[row]).astype(np.int32)),
-                       pa.array((last - first + 1).astype(np.int32)), pa.array(digests.view(np.int64))]
+                       pa.array(span_hashes(raw, starts[first], ends[last]).view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select(*_ids(docs, id_column, text_column), text_column).mapInArrow(
-        run, "_id long, _version int, start int, stop int, words int, digest long")
+    return docs.select(*_ids(docs, id_column, text_column), text_column).mapInArrow(run, "_id long, _version int, start int, stop int, digest long")
 
 
-def runs(text: str, spans: list[tuple[int, int]], min_words: int) -> list[tuple[int, int, int]]:
-    """The byte spans joined where they overlap, with their words; those of fewer than ``min_words`` are left out."""
-    raw, joined = text.encode(), []
+def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """The text without the given byte spans, and these spans, joined where they overlap or only white space parts them."""
+    raw, gone = text.encode(), []
     for start, stop in sorted(spans):
-        if joined and start < joined[-1][1]:
-            joined[-1][1] = max(joined[-1][1], stop)
+        if gone and not raw[gone[-1][1]:start].strip(b" \t\n\r\x0b\x0c"):
+            gone[-1] = gone[-1][0], max(gone[-1][1], stop)
         else:
-            joined.append([start, stop])
-    counted = [(a, b, len(raw[a:b].split())) for a, b in joined]
-    return [x for x in counted if x[2] >= min_words]
-
-
-def cut(text: str, spans: list[tuple[int, int, int]], min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without the passages that the repeated chunks ``(start, stop, words)`` form, and those passages.
-
-    Chunks belong to one passage if only white space parts them.  Passages are byte spans.
-    """
-    raw = text.encode()
-    passages: list[list[int]] = []
-    for start, stop, words in sorted(spans):
-        if passages and not raw[passages[-1][1]:start].strip(b" \t\n\r\x0b\x0c"):
-            passages[-1][1:] = stop, passages[-1][2] + words
-        else:
-            passages.append([start, stop, words])
-    gone = [(a, b) for a, b, words in passages if words >= min_words]
+            gone.append((start, stop))
     kept, at = [], 0
     for a, b in gone:
         kept.append(raw[at:a])
@@ -111,36 +93,33 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                              min_words: int = MIN_WORDS, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``docs`` with repeated passages cut from the text, and ``removed``, the byte spans cut from the old text.
 
-    A passage is a run of chunks, of ``min_words`` words together, in which every two neighbours also stand
-    side by side in a document with a smaller id.  The chunks at a passage's ends belong partly to the text around it and stay, so a
+    A passage is a run of whole chunks with at least ``min_words`` words that also stands, byte for byte, in a document with a
+    smaller id.  The chunks at a passage's ends belong partly to the text around it and stay, so a
     repeated passage needs about twenty words more than ``min_words`` to be found for certain.  Null texts
     stay null, texts without words stay as they are.  Documents with a null id share one id, the smallest;
     rows that repeat an id are not compared with one another.  An existing column ``removed`` is replaced.
     """
-    every = chunk_pairs(docs, id_column, text_column, min_words, neighbours)
+    every = passages(docs, id_column, text_column, min_words, neighbours)
     shared = (every.groupBy("digest").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
               .where("_first < _last").select("digest", "_first"))
     again = every.join(shared, "digest").where("_id > _first")
-    # Rows that repeat an id and its text bring the same spans again.  The sum only rules out texts with too few words.
-    spans = (again.groupBy("_id", "_version").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"),
-                                                  F.sum("words").alias("_words")).where(F.col("_words") >= min_words)
-             .drop("_words"))
+    # Rows that repeat an id and its text bring the same spans again.
+    spans = again.groupBy("_id", "_version").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
 
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, stop: int>>>")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, own in zip(texts.to_pylist(), spans.to_pylist()):
-            kept, gone = cut(text or "", runs(text or "", [(s["start"], s["stop"]) for s in own or ()], min_words), min_words)
+            kept, gone = cut(text or "", [(s["start"], s["stop"]) for s in own or ()])
             out.append({"text": kept, "removed": [{"start": a, "stop": b} for a, b in gone]})
         return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))]))
 
     columns = [c for c in docs.columns if c != "removed"]
-    keyed = docs.select(*columns, *_ids(docs, id_column, text_column))
-    hit = F.col("_spans").isNotNull()
-    found = (keyed.join(spans, ["_id", "_version"], "left")
-             .withColumn("_new", without(F.when(hit, F.col(text_column)), F.col("_spans"))))
-    kept = F.when(hit, F.col("_new.text")).otherwise(F.col(text_column)).alias(text_column)
-    return found.select(*[kept if c == text_column else F.col(c) for c in columns], F.col("_new.removed").alias("removed"))
+    keyed = docs.select(F.struct(*columns).alias("_row"), *_ids(docs, id_column, text_column))
+    hit, text = F.col("_spans").isNotNull(), F.col("_row")[text_column]
+    found = keyed.join(spans, ["_id", "_version"], "left").withColumn("_new", without(F.when(hit, text), F.col("_spans")))
+    kept = F.when(hit, F.col("_new.text")).otherwise(text).alias(text_column)
+    return found.select(*[kept if c == text_column else F.col("_row")[c].alias(c) for c in columns], F.col("_new.removed").alias("removed"))
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,8 +35,35 @@ def test_shared_passages(spark):
 
 
 def test_cut():
-    assert cut("aa bb  cc dd", [(7, 9, 1), (3, 5, 1)], 2) == ("aa  dd", [(3, 9)])
-    assert cut("aa bb cc", [(0, 2, 1), (6, 8, 1)], 2) == ("aa bb cc", [])
+    assert cut("aa bb  cc dd", [(7, 9), (3, 5)]) == ("aa  dd", [(3, 9)])
+    assert cut("aa bb cc", [(0, 2), (6, 8)]) == (" bb ", [(0, 2), (6, 8)])
+
+
+def test_each_word_cut_stands_in_a_passage_of_one_earlier_document(spark):
+    rng = random.Random(10)
+    source = words(rng, 1500).split(" ")
+    texts = []
+    for _ in range(150):
+        parts = []
+        for _ in range(rng.randint(1, 6)):
+            at = rng.randrange(1400)
+            parts += source[at:at + rng.choice([8, 16, 24, 33, 70])]
+        texts.append(" ".join(parts))
+    rows = spark.createDataFrame([(i, t, 0, "x", 1.5) for i, t in enumerate(texts)], "doc_id long, text string, _id int, _row string, _new double")
+    lost = 0
+    for r in remove_repeated_passages(rows).collect():
+        raw, earlier = texts[r.doc_id].encode(), [f" {t} " for t in texts[:r.doc_id]]
+        tokens, at, held = texts[r.doc_id].split(" "), 0, set()
+        for i in range(len(tokens) - 27):
+            if any(f" {' '.join(tokens[i:i + 28])} " in t for t in earlier):
+                held.update(range(i, i + 28))
+        for i, token in enumerate(tokens):
+            if any(s.start <= at < s.stop for s in r.removed):
+                assert i in held
+                lost += 1
+            at += len(token.encode()) + 1
+        assert at == len(raw) + 1 and (r._id, r._row, r._new) == (0, "x", 1.5)
+    assert lost > 1000
 
 
 def test_short_passages_stay_in_repeated_rows(spark):
