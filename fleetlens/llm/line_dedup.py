@@ -73,14 +73,14 @@ def remove_repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_colu
     gone = (again.select("_id", "_version", F.explode(F.sequence("first", F.col("first") + F.col("lines") - 1)).alias("_line"))
             .groupBy("_id", "_version").agg(F.sort_array(F.collect_set("_line")).alias("_gone")))
     columns = [c for c in docs.columns if c != "removed_lines"]
-    keyed = docs.select(*columns, F.coalesce(F.col(id_column), F.lit(-(1 << 63))).cast("long").alias("_id"), F.hash(text_column).alias("_version"))
-    left = keyed.join(gone, ["_id", "_version"], "left")
-    lines = F.split(F.col(text_column), "\n")
-    numbered = F.transform(lines, lambda x, i: F.struct(x.alias("x"), i.alias("i")))
-    rest = F.transform(F.filter(numbered, lambda x: ~F.array_contains("_gone", x["i"])), lambda x: x["x"])
-    kept = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(F.array_join(rest, "\n")).alias(text_column)
+    keyed = docs.select(F.struct(*columns).alias("_row"), F.coalesce(F.col(id_column), F.lit(-(1 << 63))).cast("long").alias("_id"), F.hash(text_column).alias("_version"))
+    text = F.col("_row")[text_column]
+    left = keyed.join(gone, ["_id", "_version"], "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text, "\n")))
+    # A set difference of line numbers looks each one up once, however many lines go.
+    rest = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
+    kept = F.when(F.col("_gone").isNull(), text).otherwise(F.array_join(F.transform(rest, lambda i: F.get("_lines", i)), "\n")).alias(text_column)
     none = F.array().cast("array<int>")
-    return left.select(*[kept if c == text_column else F.col(c) for c in columns], F.coalesce("_gone", none).alias("removed_lines"))
+    return left.select(*[kept if c == text_column else F.col("_row")[c].alias(c) for c in columns], F.coalesce("_gone", none).alias("removed_lines"))
 
 
 def repeated_blocks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,11 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.text or "") for r in remove_repeated_blocks(rows).collect())
     assert got == [(0, "a\nb"), (1, ""), (2, ""), (3, "\n\n\n"), (4, "\n\n\n"), (5, ""), (5, ""), (5, "c")]
     assert remove_repeated_blocks(rows.limit(0)).collect() == []
+
+
+def test_long_texts_and_clashing_columns(spark):
+    text = "\n".join(f"Line {i} of a long list." for i in range(60_000))
+    rows = spark.createDataFrame([(1, text, "x", 5), (2, f"Before.\n{text}\nAfter.", "y", 6)], "doc_id long, text string, _id string, _gone int")
+    got = {r.doc_id: r for r in remove_repeated_blocks(rows).collect()}
+    assert got[1].text == text and got[2].text == "Before.\nAfter." and len(got[2].removed_lines) == 60_000
+    assert [(r._id, r._gone) for _, r in sorted(got.items())] == [("x", 5), ("y", 6)]
