@@ -36,10 +36,10 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     lines with a word that equal an earlier line, ``n_repeat_words`` the words inside five-word windows that
     the text holds at least twice.  A null text has no words.  Existing columns of these names are replaced.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    text = F.coalesce(F.col("_row")[text_column], F.lit(""))
     words = F.array_remove(F.split(text, BLANKS), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    out = docs.withColumns({"_words": words, "_lines": lines, "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long")})
+    out = _apart(docs, MEASURES).withColumns({"_words": words, "_lines": lines, "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long")})
     windows = F.transform("_words", lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, WINDOW)]))
     out = out.withColumns({"n_words": F.size("_words").cast("long"), "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
                            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
@@ -52,13 +52,17 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     covered = F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, i: F.struct(
         (a["n"] + i + WINDOW - F.greatest(a["end"], i)).alias("n"), (i + WINDOW).alias("end")))["n"]
     out = out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-    return _settled(out.drop("_words", "_lines", "_windows", "_sorted"), MEASURES)
+    return _settled(out, MEASURES)
+
+
+def _apart(docs: DataFrame, replaced: list[str]) -> DataFrame:
+    """Each row in one column, where working columns cannot clash with it, without the columns that are ``replaced``."""
+    return docs.select(F.struct(*[c for c in docs.columns if c not in replaced]).alias("_row"))
 
 
 def _settled(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The same rows with ``columns`` behind a generator, so that no later filter computes them a second time."""
-    once = F.inline(F.array(F.struct(*columns)))
-    return rows.select(*[c for c in rows.columns if c not in columns], once)
+    """The rows as they were, with ``columns`` behind a generator, so that no later filter computes them a second time."""
+    return rows.select("_row.*", F.inline(F.array(F.struct(*columns))))
 
 
 def cleaned(docs: DataFrame, text_column: str = "text", marks_per_word: float = 0.5, separators_per_word: float = 0.2) -> DataFrame:
@@ -69,16 +73,16 @@ def cleaned(docs: DataFrame, text_column: str = "text", marks_per_word: float =
     def passes(line):
         words = F.regexp_count(line, F.lit(r"[\x20\x09-\x0D][^\x20\x09-\x0D]")) + 1
         marks = F.regexp_count(line, F.lit(MARKS))
-        return (F.substring(F.regexp_replace(F.right(line, F.lit(12)), BLANKS + "$", ""), -6, 6).rlike(SENTENCE_END)
+        return (F.right(F.rtrim(line, F.lit(" \t\n\v\f\r")), F.lit(6)).rlike(SENTENCE_END)
                 & ((marks == 0) | (marks <= words * marks_per_word) & (F.regexp_count(line, F.lit(SEPARATORS)) <= words * separators_per_word))
                 & ((F.char_length(line) > NOTICE_LETTERS) | ~line.rlike(BOILERPLATE)))
 
-    lines = F.filter(F.split(F.coalesce(F.col(text_column), F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    out = docs.withColumn("_lines", lines).withColumn("_kept", F.filter("_lines", passes))
+    lines = F.filter(F.split(F.coalesce(F.col("_row")[text_column], F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    out = _apart(docs, ["clean_text", "lost"]).withColumn("_lines", lines).withColumn("_kept", F.filter("_lines", passes))
     letters = lambda c: F.char_length(F.array_join(c, ""))
     out = out.withColumns({"clean_text": F.array_join("_kept", "\n"),
                              "lost": F.coalesce(1 - F.try_divide(letters("_kept"), letters("_lines")), F.lit(0.0))})
-    return _settled(out.drop("_lines", "_kept"), ["clean_text", "lost"])
+    return _settled(out, ["clean_text", "lost"])
 
 
 def judged(docs: DataFrame, text_column: str = "text", most_lost: float = 0.5) -> DataFrame:

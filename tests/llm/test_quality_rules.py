@@ -32,3 +32,10 @@ def test_line_rules(spark):
     assert {i: r.clean_text for i, r in got.items()} == {i: t[1] for i, t in texts.items()}
     assert [i for i, r in sorted(got.items()) if r.kept] == [1, 2, 3, 4]
     assert judged(rows.limit(0)).collect() == []
+
+
+def test_padded_lines_and_clashing_columns(spark):
+    prose = "The harbour was quiet and the boats lay still until the morning bell rang."
+    rows = spark.createDataFrame([(1, f"{prose}{' ' * 40}\nNobody had seen the lighthouse keeper since he went out to mend the lamp!\t \n", "w", 3)], "doc_id long, text string, _words string, _lines int")
+    row, = judged(rows).collect()
+    assert row.kept and row.lost == 0 and (row._words, row._lines) == ("w", 3)
