@@ -208,9 +208,12 @@ def predict(docs: DataFrame, tagger: Tagger | None, id_column: str = "doc_id", t
 
 
 def training_texts(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
-    """Language and text of at most ``most`` labelled documents, drawn evenly by a hash of the id."""
-    rows = docs.where("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return [(r.lang, r.text) for r in rows.select("lang", "text").collect()]
+    """Language and text of at most ``most`` labelled documents, drawn evenly by a hash of the id; one text of each id."""
+    rows = docs.where("lang is not null and text is not null")
+    # The ids are drawn first: a sort of whole rows would send that many texts of every partition to the driver.
+    drawn = rows.select("doc_id", F.xxhash64("doc_id").alias("_at")).distinct().orderBy("_at", "doc_id").limit(most)
+    texts = rows.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]).select("_at", "doc_id", "lang", "text").collect()
+    return [(r.lang, r.text) for r in sorted(texts, key=lambda r: (r[0], r.doc_id))]
 
 
 def languages_job(spark: SparkSession, folder: str) -> DataFrame:
