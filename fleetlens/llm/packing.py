@@ -126,7 +126,8 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE
     pieces = spark.read.parquet(stored)
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(tokens / group_tokens))
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(groups)))
+    # The row's place keeps rows that repeat an id and its text from meeting in one group.
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "length", "ids_crc32", F.monotonically_increasing_id()), F.lit(groups)))
     if groups == 1:
         return _pack_groups(dealt, "_group", capacity, 0).drop("room")
     packed_path = scratch_path(spark, "packed")
@@ -136,7 +137,7 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE
     tokens = packed.where(loose).agg(F.sum("length")).first()[0] or 0
     again = max(1, round(tokens / group_tokens))
     reopened = (packed.where(loose).drop("sequence_id", "offset", "room")
-                .withColumn("_group", F.pmod(F.xxhash64("piece", "start", "doc_id"), F.lit(again))))
+                .withColumn("_group", F.pmod(F.xxhash64("piece", "start", "doc_id", "ids_crc32", F.monotonically_increasing_id()), F.lit(again))))
     return packed.where(~loose).unionByName(_pack_groups(reopened, "_group", capacity, groups)).drop("room")
 
 
