@@ -130,8 +130,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, k: int = SHINGLE_WORDS, id
     rep = lambda side: classes.select(F.col("simhash").alias(side), F.col("rep").alias(f"rep_{side}"))
     links = links.join(rep("a"), "a").join(rep("b"), "b").select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
     # An id with several texts joins their classes.
-    several = prints.join(classes, "simhash").groupBy("_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b"), F.collect_set("rep").alias("all")).where("a != b")
-    links = links.unionByName(several.select("a", F.explode("all").alias("b")).where("a != b"))
+    several = prints.groupBy("_id").agg(F.min("simhash").alias("_low"), F.max("simhash").alias("_high")).where("_low < _high").select("_id")
+    own = prints.join(several, "_id").select("_id", "simhash").distinct().join(classes, "simhash").select("_id", "rep")
+    links = links.unionByName(own.join(own.groupBy("_id").agg(F.min("rep").alias("a")), "_id").where("a < rep").select("a", F.col("rep").alias("b")))
     groups = connected_components(spark, links)
     components = classes.join(groups, F.col("rep") == F.col("node"), "left").select("simhash", F.coalesce("component", "rep").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint")
