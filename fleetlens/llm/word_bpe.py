@@ -42,9 +42,13 @@ def byte_letters() -> list[str]:
 
 
 class WordBpe:
-    """The encoder of one vocabulary file; ``remembered`` bounds the pieces kept with their ids."""
+    """The encoder of one vocabulary file.
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    Pieces are kept with their ids.  When there are more than ``remembered``, only those survive that are met
+    again before as many new ones have come.
+    """
+
+    def __init__(self, path: str, remembered: int = 80_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
@@ -65,6 +69,7 @@ class WordBpe:
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ranks(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place of ``at``, found by binary search over the pair keys."""
@@ -143,10 +148,13 @@ class WordBpe:
                     text = text.replace(token, f" {token} ")
             split.append(_PIECES.findall(text) if _EXTRA_SPLITS.search(text) else text.split())
         if len(self.known) > self.remembered:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         if not self.known:
             self.known.update({t: np.array([i], "<u4").tobytes() for t, i in self.special.items()})
         new = set().union(*split).difference(self.known)
+        met = new & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in met)
+        new -= met
         if new:
             self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
@@ -174,6 +182,8 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, id_column:
         for batch in sliced(batches, text_column):
             ids = bpe.encode(text_array(batch.column(text_column)).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [id_column, "ids"])
+        # The worker stays for later tasks, which may need the memory elsewhere.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(id_column, text_column)
     return rows.mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, ids binary")
