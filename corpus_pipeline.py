@@ -42,10 +42,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document, that with the smallest id, of each group that shares four fifths of its five-word shingles.
 
-    Rows without an id all stay.
+    Of rows with the same id and text one stays.  Rows without an id are compared by their text alone.
     """
     others = similar_documents(spark, docs, percent=80, k=5).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    columns = docs.columns
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.withColumn("_digest", F.sha2("text", 256)).dropDuplicates(["doc_id", "_digest"])
+    return docs.join(others, "doc_id", "left_anti").select(*columns)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
