@@ -28,3 +28,17 @@ def test_whole_run(spark, data_root):
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} <= {r.doc_id for r in read_table(spark, folder, "documents").collect()}
     assert packed.count() > 100
+
+
+def test_repeated_rows_null_ids_and_long_texts(spark, tmp_path):
+    rng = random.Random(14)
+    sentence = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(12)) + "."
+    texts = {i: " ".join(sentence() for _ in range(4)) for i in range(12)} | {12: "\n".join(sentence() for _ in range(9000))}
+    rows = [(i, t, "en", "s", len(t)) for i, t in texts.items()] * 3 + [(None, sentence() + " " + sentence(), "en", None, 9)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    pieces = [(r.doc_id, r.piece) for r in packed]
+    assert len(pieces) == len(set(pieces)) and {r.doc_id for r in packed} == {*texts, None}
+    docs.limit(0).write.parquet(str(tmp_path / "none/documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).collect() == []
