@@ -21,6 +21,8 @@ SENTENCE = r"[^.!?\n]++[.!?]*+"
 ROWS = 3
 PASSES = 4
 BUCKET_DOCUMENTS = 1000
+#: Digests that one task sketches and peels at a time, so that their cells fit in its memory.
+TASK_DIGESTS = 150_000
 
 
 def sentence_digests(text: Column) -> Column:
@@ -43,10 +45,11 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(-1))
 
 
-def _peeled(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
-    """Per pair: ``differing``, the digests that peeling recovered, and ``stuck``, the digests still in cells.
+def _peeled(pairs: DataFrame, keys: list[str], attempt: int, listed: bool) -> DataFrame:
+    """Per pair: ``differing``, the number of digests that peeling recovered, and ``stuck``, the cells that still hold some.
 
-    ``pairs`` has ``keys``, by which it is partitioned, and the digests of both texts, ``a`` and ``b``.
+    ``pairs`` has ``keys``, by which it is partitioned, and the digests of both texts, ``a`` and ``b``.  If ``listed``, the
+    recovered digests are returned as ``only_a`` and ``only_b``.
     """
     size = F.pow(2, F.ceil(F.log2(F.greatest(F.size("a") + F.size("b"), F.lit(4)))) + attempt).cast("long")
     signed = F.concat(F.transform("a", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))), F.transform("b", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
@@ -67,34 +70,46 @@ def _peeled(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
         zero = F.lit(0).cast("long")
         item = lambda row, cell, n, d, c, out: F.struct(row.alias("row"), cell.alias("cell"), n.alias("n"), d.alias("d"), c.alias("c"), out.alias("out"))
         taken = [item(F.lit(r), _cell(F.col("d"), r, F.col("size"), attempt), -F.col("n"), F.col("d"), F.col("c"), zero) for r in range(ROWS) if r != here]
-        found = item(F.lit(-1), zero, zero, zero, zero, F.lit(1).cast("long"))
+        one = F.lit(1).cast("long")
+        # A recovered digest that is wanted keeps a cell of its own.
+        found = item(F.lit(-1), F.col("d"), F.col("n"), F.col("d"), zero, one) if listed else item(F.lit(-1), zero, zero, zero, zero, one)
         stay = F.array(item(*[F.col(c) for c in ("row", "cell", "n", "d", "c", "out")]))
         cells = summed(cells.select(*keys, "size", F.inline(F.when(pure, F.array(found, *taken)).otherwise(stay))))
-    return cells.groupBy(*keys).agg(F.sum("out").alias("differing"), F.sum(F.when(F.col("row") >= 0, 1).otherwise(0)).alias("stuck"))
+    sides = [F.collect_list(F.when((F.col("row") < 0) & (F.col("n") == n), F.col("d"))).alias(c) for c, n in (("only_a", 1), ("only_b", -1))]
+    return cells.groupBy(*keys).agg(F.sum("out").alias("differing"), F.sum(F.when(F.col("row") >= 0, 1).otherwise(0)).alias("stuck"), *(sides if listed else []))
 
 
-def likeness(spark: SparkSession, pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Per pair ``differing``, the sentences that only one text has, and ``near``, shared ones over all (0 to 1).
-
-    ``pairs`` is a stored table with distinct ``keys`` and two arrays of distinct digests, ``a`` and ``b``.
-    Sketches start with as many cells a row as both texts have sentences; pairs that cannot be peeled are
-    sketched again with twice as many until none is left.  Two texts without sentences are alike.
-    """
+def _subtracted(spark: SparkSession, pairs: DataFrame, keys: list[str], listed: bool) -> DataFrame:
+    """What :func:`_peeled` recovers of every pair; those that get stuck are sketched again with twice as many cells."""
     done, open_pairs, attempt = None, pairs, 0
+    digests = pairs.agg(F.sum(F.size("a") + F.size("b"))).first()[0] or 0
     while True:
         path = scratch_path(spark, "peeled")
-        dealt = open_pairs.repartition(*keys)
-        found = _peeled(dealt, keys, attempt)
-        found.write.parquet(path)
+        _peeled(open_pairs.repartition(max(1, -(-digests // TASK_DIGESTS)), *keys), keys, attempt, listed).write.parquet(path)
         found = spark.read.parquet(path)
-        solved = found.where("stuck = 0").select(*keys, "differing")
+        solved = found.where("stuck = 0").drop("stuck")
         done = solved if done is None else done.unionByName(solved)
         stuck = found.where("stuck > 0").select(*keys)
         if stuck.isEmpty():
-            break
+            return done
         open_pairs, attempt = open_pairs.join(stuck, keys, "left_semi"), attempt + 1
+
+
+def differing_sentences(spark: SparkSession, pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """The digests that only one text of each pair has, ``only_a`` and ``only_b``; see :func:`likeness` for ``pairs``."""
+    none = F.array().cast("array<long>")
+    found = pairs.select(*keys).join(_subtracted(spark, pairs, keys, listed=True), keys, "left")
+    return found.select(*keys, *[F.coalesce(c, none).alias(c) for c in ("only_a", "only_b")])
+
+
+def likeness(spark: SparkSession, pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per pair ``differing``, the sentences that only one text has, and ``near``, shared ones over all (0 to 1).
+
+    ``pairs`` is a stored table with distinct ``keys`` and two arrays of distinct digests, ``a`` and ``b``.
+    Sketches start with as many cells a row as both texts have sentences.  Two texts without sentences are alike.
+    """
     total = F.col("total")
-    out = pairs.select(*keys, (F.size("a") + F.size("b")).alias("total")).join(done, keys, "left")
+    out = pairs.select(*keys, (F.size("a") + F.size("b")).alias("total")).join(_subtracted(spark, pairs, keys, listed=False), keys, "left")
     out = out.withColumn("differing", F.coalesce("differing", F.lit(0)))
     return out.select(*keys, "differing", F.coalesce(F.try_divide(total - F.col("differing"), total + F.col("differing")), F.lit(1.0)).alias("near"))
 

@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from fleetlens.llm.fingerprints import fingerprinted_edits, likeness, sentence_digests
+from fleetlens.llm.fingerprints import differing_sentences, fingerprinted_edits, likeness, sentence_digests
 
 
 def test_likeness(spark, tmp_path):
@@ -15,6 +15,8 @@ def test_likeness(spark, tmp_path):
     for i, a, b in pairs:
         assert got[i].differing == len(set(a) ^ set(b))
         assert abs(got[i].near - (len(set(a) & set(b)) / len(set(a) | set(b)) if a or b else 1)) < 1e-9
+    sides = {r.k: (sorted(r.only_a), sorted(r.only_b)) for r in differing_sentences(spark, spark.read.parquet(str(tmp_path / "pairs")), ["k"]).collect()}
+    assert sides == {i: (sorted(set(a) - set(b)), sorted(set(b) - set(a))) for i, a, b in pairs}
 
 
 def test_edited_versions(spark):
