@@ -8,7 +8,7 @@ session and casts results back.
 
 * :func:`append_event_log` keeps a delivery unless the previous delivery of
   the same event arrived at most ``lateness`` before it, which it looks up in
-  the micro-batch and in the stored arrival times of the hours around it.
+  the micro-batch and in the stored arrival times of the days around it.
 * :func:`error_counts_windowed` counts first deliveries in five-minute
   windows of logged time.  Repeats count once however late, so the event-id
   state has no expiry (use the RocksDB state store at scale); window counts
@@ -60,32 +60,45 @@ def keep_deliveries(batch: DataFrame, earlier: DataFrame | None, lateness_second
     return rows.where(F.col("_row").isNotNull() & (F.col("prev_received_at").isNull() | (gap > lateness_seconds * 1_000_000))).select("_row.*")
 
 
+def _stored_arrivals(spark: SparkSession, path: str, low: dt.datetime, high: dt.datetime) -> DataFrame | None:
+    """Event ids and arrival times stored for the days from ``low`` to ``high``, without a look at other days."""
+    found = None
+    for n in range((high.date() - low.date()).days + 1):
+        try:
+            day = (spark.read.schema("event_id long, received_at timestamp_ntz, batch_id long").option("basePath", path)
+                   .parquet(f"{path}/day={low.date() + dt.timedelta(days=n)}"))
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            continue
+        day = day.select("event_id", "received_at", "batch_id")
+        found = day if found is None else found.unionByName(day)
+    return found
+
+
 def append_event_log(spark: SparkSession, source: str, table: str, checkpoint: str, lateness_seconds: int = 3600,
                      available_now: bool = True):
     """Append the kept deliveries of the stream to a parquet table partitioned by day of ``logged_at``.
 
     No delivery is too late: a backlog that arrives after newer files is compared with what was stored for
-    its own hours.  Arrival times are kept beside the checkpoint, by hour, and a micro-batch reads only the
-    hours up to ``lateness`` before its own.  Rows and arrival times are written in parts named by the
-    micro-batch; one that is repeated after a stop replaces its own parts.  Returns the started query
+    its own time.  Arrival times are kept beside the checkpoint, by day, and a micro-batch lists and reads only the
+    days from ``lateness`` before its own on, however long the stream has run.  Rows and arrival times are written in parts named by the
+    micro-batch, one file a day; one that is repeated after a stop replaces its own parts.  Returns the started query
     (already finished when ``available_now``).
     """
     arrivals = f"{checkpoint.rstrip('/')}-arrivals"
-    hour = F.floor(epoch_micros("received_at") / 3_600_000_000).cast("long")
-
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*LOG_COLUMNS).withColumn("hour", hour)
-        low, high = batch.agg(F.min("hour"), F.max("hour")).first()
+        batch = batch.select(*LOG_COLUMNS)
+        low, high = batch.agg(F.min("received_at"), F.max("received_at")).first()
         if low is None:
             return
-        stored = _read_or_none(spark, arrivals)
-        if stored is not None:
-            stored = stored.where(F.col("hour").between(low - -(-lateness_seconds // 3600), high) & (F.col("batch_id") < batch_id))
-        kept = keep_deliveries(batch.drop("hour"), stored, lateness_seconds)
-        parts = ((kept.withColumn("day", F.to_date("logged_at")), table, "day"), (batch.select("event_id", "received_at", "hour").distinct(), arrivals, "hour"))
-        for rows, path, by in parts:
-            (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(by, "batch_id").parquet(path))
+        stored = _stored_arrivals(spark, arrivals, low - dt.timedelta(seconds=lateness_seconds), high)
+        kept = keep_deliveries(batch, None if stored is None else stored.where(F.col("batch_id") < batch_id), lateness_seconds)
+        parts = ((kept.withColumn("day", F.to_date("logged_at")), table), (batch.select("event_id", "received_at", F.to_date("received_at").alias("day")), arrivals))
+        for rows, path in parts:
+            # Rows of one day meet in one task, or in several if adaptive execution finds them too many.
+            (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "day").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path))
 
     writer = delivery_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
@@ -186,8 +199,9 @@ class AlertStream:
         for earlier in range(release - 1, max(-1, release - 1 - RESTART_PROBES), -1):
             try:
                 return spark.read.option("basePath", self.marks).parquet(f"{self.marks}/release={earlier}")
-            except AnalysisException:
-                continue
+            except AnalysisException as error:
+                if not is_missing(error):
+                    raise
         marks = _read_or_none(spark, self.marks)
         if marks is None:
             return None
@@ -201,8 +215,9 @@ class AlertStream:
             try:
                 return spark.read.option("basePath", self.firings).parquet(
                     *[f"{self.firings}/batch_id={b}" for b in range(live_from, upto + 1)])
-            except AnalysisException:
-                pass
+            except AnalysisException as error:
+                if not is_missing(error):
+                    raise
         firings = _read_or_none(spark, self.firings)
         if firings is None:
             return None
