@@ -37,7 +37,7 @@ def failure_context(history: DataFrame, error_log: DataFrame, snapshots: DataFra
     runs = failed_runs(history)
     hours = runs.select("instance_id", "server_name", "started", "ended", F.explode(F.sequence(_hour("started"), _hour("ended"))).alias("_hour"))
 
-    logged = error_log.select("server_name", "event_id", "logged_at", "severity", "message_id").distinct()
+    logged = error_log.select("server_name", "event_id", "logged_at", "severity", "message_id")
     events = (logged.withColumn("_hour", _hour("logged_at")).join(hours, KEYS).where("logged_at between started and ended")
               .groupBy("instance_id").agg(F.count_distinct("event_id").alias("events"),
                                           F.min(F.struct((-F.col("severity")).alias("s"), "message_id")).alias("_worst")))
@@ -46,7 +46,7 @@ def failure_context(history: DataFrame, error_log: DataFrame, snapshots: DataFra
     sessions = (blocked.select("server_name", "collection_time", _hour("collection_time").alias("_hour")).join(hours, KEYS)
                 .where("collection_time between started and ended").groupBy("instance_id").agg(F.count(F.lit(1)).alias("blocked_sessions")))
 
-    finished = commands.where("end_time is not null").select("server_name", "id", "start_time", "end_time", "error_number").distinct()
+    finished = commands.where("end_time is not null").select("server_name", "id", "start_time", "end_time", "error_number")
     # A command and a run may share several hours; they meet in the one in which the later of them began.
     maintenance = (finished.withColumn("_hour", F.explode(F.sequence(_hour("start_time"), _hour("end_time")))).join(hours, KEYS)
                    .where((F.col("start_time") <= F.col("ended")) & (F.col("end_time") >= F.col("started"))

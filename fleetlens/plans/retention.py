@@ -132,8 +132,7 @@ def purge_job_history(history: DataFrame, targets: Sequence[tuple[str, int | Non
                       out_path: str | None = None) -> DataFrame:
     """Remove run history of all jobs (``targets`` None), or of given ``(job_id, step_id)`` pairs.
 
-    A NULL ``step_id`` matches every step of its job.  The target list is
-    given by the caller and small, so it is broadcast.  Returns the survivors,
+    A NULL ``step_id`` matches every step of its job.  Returns the survivors,
     written to ``out_path`` when given.
     """
     if targets is None:
@@ -142,7 +141,7 @@ def purge_job_history(history: DataFrame, targets: Sequence[tuple[str, int | Non
         spark = history.sparkSession
         t = spark.createDataFrame(list(targets), "t_job string, t_step int")
         cond = (history["job_id"] == t["t_job"]) & (t["t_step"].isNull() | (history["step_id"] == t["t_step"]))
-        survivors = history.join(F.broadcast(t), cond, "left_anti")
+        survivors = history.join(t, cond, "left_anti")
     if out_path is not None:
         survivors.write.mode("overwrite").parquet(out_path)
         survivors = history.sparkSession.read.schema(history.schema).parquet(out_path)

@@ -19,7 +19,6 @@ from fleetlens.operators.sequence import numbered
 from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import Tables
 
-DIRECTORY_SCHEMA = "domain string, account_name string, deleted boolean"
 
 
 def directory_domain(login: str | Column) -> Column:
@@ -34,37 +33,6 @@ def directory_account(login: str | Column) -> Column:
     return F.when(c.contains("\\"), F.lower(F.substring_index(c, "\\", -1)))
 
 
-def observed_logins(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per server and login: session rows and first and last sighting, and jobs owned."""
-    seen = snapshots.where(F.col("login_name").isNotNull()).groupBy("server_name", "login_name").agg(
-        F.count(F.lit(1)).alias("session_rows"), F.min("collection_time").alias("first_seen"),
-        F.max("collection_time").alias("last_seen"))
-    owners = jobs.where(F.col("owner_login").isNotNull()).groupBy(
-        "server_name", F.col("owner_login").alias("login_name")).agg(F.count(F.lit(1)).alias("jobs_owned"))
-    return seen.join(owners, ["server_name", "login_name"], "full_outer").select(
-        "server_name", "login_name", F.coalesce("session_rows", F.lit(0)).alias("session_rows"), "first_seen",
-        "last_seen", F.coalesce("jobs_owned", F.lit(0)).alias("jobs_owned"))
-
-
-def orphaned_principals(logins: DataFrame, directory: DataFrame) -> DataFrame:
-    """Directory-backed logins whose account the export lacks (``missing``) or marks deleted (``deleted``).
-
-    Domains and account names compare case-insensitively, as directory
-    names do.  An account listed both live and deleted counts as live.
-    """
-    accounts = (directory.where(F.col("domain").isNotNull() & F.col("account_name").isNotNull())
-                .groupBy(F.upper("domain").alias("domain"), F.lower("account_name").alias("account_name"))
-                .agg(F.bool_and(F.coalesce("deleted", F.lit(False))).alias("_deleted")))
-    backed = logins.select("*", directory_domain("login_name").alias("domain"),
-                           directory_account("login_name").alias("account_name")).where(
-        F.col("domain").isNotNull() & (F.col("account_name") != ""))
-    checked = backed.join(accounts, ["domain", "account_name"], "left")
-    reason = F.when(F.col("_deleted").isNull(), F.lit("missing")).when(F.col("_deleted"), F.lit("deleted"))
-    return checked.where(reason.isNotNull()).select(
-        "server_name", "login_name", "domain", "account_name", reason.alias("reason"), "session_rows", "first_seen",
-        "last_seen", "jobs_owned")
-
-
 def orphaned_logins(principals: DataFrame, directory: DataFrame) -> DataFrame:
     """Directory logins and groups of each server whose directory account is gone.
 

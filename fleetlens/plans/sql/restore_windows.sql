@@ -1,5 +1,5 @@
 -- Per database and unbroken run of non-copy-only log backups: its logs, LSN range and span, and the
--- earliest full backup whose first following log lies in the run and holds the full's last LSN.
+-- earliest full backup that finished before the run's last log began and whose last LSN the run holds.
 WITH l AS (
   SELECT database_name, backup_set_id, backup_start_date, first_lsn, last_lsn,
          lag(backup_set_id) OVER w AS prev_id, lag(last_lsn) OVER w AS prev_last_lsn,
@@ -19,15 +19,12 @@ seg AS (
 f AS (
   SELECT database_name, backup_set_id AS full_id, backup_finish_date, last_lsn AS full_last_lsn
   FROM backup_sets WHERE type = 'D' AND backup_finish_date IS NOT NULL),
-fl AS (
-  SELECT f.*, s.segment_no, s.first_lsn, s.last_lsn,
-         row_number() OVER (PARTITION BY f.full_id ORDER BY s.backup_start_date, s.backup_set_id) AS k
-  FROM f JOIN s ON s.database_name = f.database_name AND s.backup_start_date >= f.backup_finish_date),
 base AS (
-  SELECT database_name, segment_no,
+  SELECT seg.database_name, segment_no,
          arg_min(full_id, (backup_finish_date, full_id)) AS base_full_id, min(backup_finish_date) AS window_start
-  FROM fl WHERE k = 1 AND first_lsn <= full_last_lsn AND full_last_lsn < last_lsn
-  GROUP BY database_name, segment_no)
+  FROM f JOIN seg ON seg.database_name = f.database_name AND first_lsn <= full_last_lsn AND full_last_lsn < last_lsn
+   AND segment_end >= backup_finish_date
+  GROUP BY seg.database_name, segment_no)
 SELECT seg.database_name, seg.segment_no, seg.logs, seg.first_log_id, seg.last_log_id, seg.first_lsn, seg.last_lsn,
        seg.segment_start, seg.segment_end, base.base_full_id, base.window_start
 FROM seg LEFT JOIN base USING (database_name, segment_no)

@@ -9,8 +9,7 @@ SELECT id, database_name, start_time, end_time, CAST(epoch_us(end_time) // 10000
                 AS BIGINT) AS modifications,
        CAST(row_number() OVER (PARTITION BY database_name, statistic_label ORDER BY start_time, id) AS INTEGER)
          AS execution,
-       'USE [' || replace(database_name, ']', ']]') || ']; SELECT sp.* FROM sys.stats AS s CROSS APPLY '
-         || 'sys.dm_db_stats_properties(s.object_id, s.stats_id) AS sp WHERE s.object_id = OBJECT_ID(N'''
-         || replace('[' || replace(object_name, ']', ']]') || ']', '''', '''''') || ''') AND s.name = N'''
-         || replace(statistics_name, '''', '''''') || ''';' AS stat_info
+       'USE [' || replace(database_name, ']', ']]') || ']; DBCC SHOW_STATISTICS (N'''
+         || replace(coalesce('[' || replace(schema_name, ']', ']]') || '].', '') || '[' || replace(object_name, ']', ']]') || ']', '''', '''''')
+         || ''', N''' || replace(statistics_name, '''', '''''') || ''') WITH STAT_HEADER;' AS stat_info
 FROM l

@@ -15,7 +15,6 @@ from fleetlens.plans.heaps import SNAPSHOT_COLUMNS, WorklistStore, drain_worklis
 from fleetlens.session import scratch_path
 from fleetlens.operators.throttle import throttle
 from fleetlens.plans.events import fill_template, scan_log_lines
-from fleetlens.plans.security import observed_logins, orphaned_principals
 from fleetlens.plans.profiling import candidate_key, column_histogram, column_statistics
 from fleetlens.plans.sessions import blocking_chains, distinct_hosts_approx
 
@@ -291,23 +290,6 @@ def test_restore_windows_match_brute_force(spark):
     assert any(r[9] is None for r in want) and any(r[9] is not None for r in want)
 
 
-def test_orphaned_logins_case_insensitive_and_deleted(spark):
-    # Made-up logins and directory rows: mixed case, an account listed live and deleted, a local login,
-    # an empty account name and a job owner never seen in a session.
-    snaps = spark.createDataFrame(
-        [("s1", T0, "CORP\\Ann"), ("s1", T0 + dt.timedelta(hours=1), "CORP\\Ann"), ("s1", T0, "corp\\bob"),
-         ("s2", T0, "CORP\\cid"), ("s2", T0, "sa"), ("s2", T0, "CORP\\"), ("s2", T0, "LAB\\dan")],
-        "server_name string, collection_time timestamp_ntz, login_name string")
-    jobs = spark.createDataFrame([("s1", "CORP\\eve"), ("s1", "CORP\\ann"), ("s2", None)],
-                                 "server_name string, owner_login string")
-    directory = spark.createDataFrame(
-        [("corp", "ANN", False), ("CORP", "bob", True), ("CORP", "cid", True), ("CORP", "cid", False),
-         ("LAB", "dan", None)], "domain string, account_name string, deleted boolean")
-    got = {(r["server_name"], r["login_name"]): (r["reason"], r["session_rows"], r["jobs_owned"])
-           for r in orphaned_principals(observed_logins(snaps, jobs), directory).collect()}
-    assert got == {("s1", "corp\\bob"): ("deleted", 1, 0), ("s1", "CORP\\eve"): ("missing", 0, 1)}
-
-
 def test_blocking_chains_long_chain_and_fan_in(spark):
     # One snapshot with a chain 1 <- 2 <- ... <- 300 (each blocked by the one before) and 100 sessions
     # blocked by the chain's tail, so depths reach 300 and need several doubling rounds.
