@@ -114,6 +114,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
             out.append({"text": kept, "removed": [{"start": a, "stop": b} for a, b in gone]})
         return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))]))
 
+    # A filter on the new text would otherwise cut it a second time, in further Python processes.
+    without = without.asNondeterministic()
     columns = [c for c in docs.columns if c != "removed"]
     keyed = docs.select(F.struct(*columns).alias("_row"), *_ids(docs, id_column, text_column))
     hit, text = F.col("_spans").isNotNull(), F.col("_row")[text_column]
