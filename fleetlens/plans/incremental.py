@@ -101,7 +101,8 @@ class StatisticsStore:
         # Written last: a day counts as loaded only when all of it is stored.
         self._write(counts.groupBy("day", "column_name").agg(
             F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~filled, F.col("n"))), F.lit(0)).alias("nulls"), F.min("v").alias("low"), F.max("v").alias("high"),
-            F.hll_sketch_agg(F.col("v.t"), SKETCH_LG_K).alias("sketch")).select(name, "*"), "columns")
+            # Hashes, as the sketch leaves out empty text.
+            F.hll_sketch_agg(F.when(filled, F.xxhash64("v.t")), SKETCH_LG_K).alias("sketch")).select(name, "*"), "columns")
         return days
 
     def statistics(self) -> DataFrame:

@@ -54,7 +54,8 @@ def column_statistics(df: DataFrame, table_name: str, approximate: bool = False,
     """Rows, NULLs, distinct values, minimum and maximum (as text) of each atomic column.
 
     Counts, minimum and maximum are one aggregation pass, and so is all of
-    the approximate form, which keeps one HLL sketch per column.  Exact
+    the approximate form, which keeps one HLL sketch of hashes per column
+    (the sketch itself would leave out empty text).  Exact
     distinct counts unpivot the table to ``(column, value)`` pairs, which are
     counted once per task before the shuffle and then once per column.
     """
@@ -63,7 +64,7 @@ def column_statistics(df: DataFrame, table_name: str, approximate: bool = False,
     for i, c in enumerate(cols):
         aggs += [F.count(F.col(c)).alias(f"_n{i}"), F.min(F.col(c)).cast("string").alias(f"_lo{i}"),
                  F.max(F.col(c)).cast("string").alias(f"_hi{i}"),
-                 (F.hll_sketch_estimate(F.hll_sketch_agg(_distinct_key(df, c), lg_k)) if approximate
+                 (F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(_distinct_key(df, c))), lg_k)) if approximate
                   else F.lit(None).cast("long")).alias(f"_d{i}")]
     wide = df.agg(*aggs)
     per_column = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),

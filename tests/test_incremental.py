@@ -7,7 +7,7 @@ import random
 
 from fleetlens.plans.incremental import StatisticsStore
 
-SCHEMA = "at timestamp_ntz, n long, word string, few int, none string"
+SCHEMA = "at timestamp_ntz, n long, word string, few string, none string"
 
 
 def check(rows: list[tuple], got: dict) -> None:
@@ -33,7 +33,7 @@ def test_days_in_any_order_and_loaded_again(spark, tmp_path):
     start = dt.datetime(2026, 9, 1)
     # Made-up rows: one busy day, skewed numbers, words that sort by their bytes and a column without values.
     rows = [(start + dt.timedelta(days=rng.choice([0, 0, 0, 1, 2, 3]), seconds=rng.randrange(86400)), int(rng.expovariate(0.0005)) - 5 if rng.random() < 0.9 else None,
-             rng.choice(["a", "Z", "é", "zz"]) * rng.randint(1, 3) + str(rng.randrange(2000)), rng.choice([1, 1, 1, 7, -3]), None) for _ in range(6000)]
+             rng.choice(["a", "Z", "é", "zz"]) * rng.randint(1, 3) + str(rng.randrange(2000)), rng.choice(["", "x", "y"]), None) for _ in range(6000)]
     table = spark.createDataFrame(rows, SCHEMA)
     store = StatisticsStore(spark, str(tmp_path / "store"))
     assert store.statistics().collect() == []
@@ -42,6 +42,6 @@ def test_days_in_any_order_and_loaded_again(spark, tmp_path):
     assert store.load(table, "t", "at") == [dt.date(2026, 9, 2), dt.date(2026, 9, 4)] and store.load(table, "t", "at") == []
     check(rows, {r.column_name: r for r in store.statistics().collect()})
     # A day that has changed is read again and replaces what was stored of it.
-    changed = [r for r in rows if r[0].day != 2] + [(dt.datetime(2026, 9, 2, 5), 10 ** 12, "~", 9, None)]
+    changed = [r for r in rows if r[0].day != 2] + [(dt.datetime(2026, 9, 2, 5), 10 ** 12, "~", "z", None)]
     assert store.load(spark.createDataFrame(changed, SCHEMA), "t", "at") == [dt.date(2026, 9, 2)]
     check(changed, {r.column_name: r for r in store.statistics().collect()})
