@@ -48,7 +48,7 @@ class WordBpe:
     again before as many new ones have come.
     """
 
-    def __init__(self, path: str, remembered: int = 80_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
@@ -183,6 +183,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, id_column:
             ids = bpe.encode(text_array(batch.column(text_column)).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [id_column, "ids"])
         # The worker stays for later tasks, which may need the memory elsewhere.
+        bpe.older = {}
         pa.default_memory_pool().release_unused()
 
     rows = docs.select(id_column, text_column)
