@@ -3,13 +3,18 @@ r"""Fingerprints that can be subtracted: invertible sketches of the sentences of
 Each sentence digest goes into one cell of each of three rows of cells; a cell holds a count, the exclusive
 or of its digests and that of their checks.  Cell by cell, the sketch of one version minus that of another
 leaves only the sentences that differ.  A cell with one digest left gives it away, which frees other cells.
-If digests remain after some rounds of this peeling, both texts are sketched again with more cells.
+
+A fingerprint is such a sketch with few cells, however long the text, written as text.  Two stored ones give
+away about forty differing sentences.  If digests remain after some rounds of peeling, both texts are sketched
+again with more cells.
 
 A sentence ends with its marks or its line, so an inserted one changes no other.  The main path uses built-in expressions only.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +24,12 @@ from fleetlens.session import scratch_path
 
 SENTENCE = r"[^.!?\n]++[.!?]*+"
 ROWS = 3
+#: Cells in each row of a fingerprint; a square, as digests are shared out in two equal steps.
+WIDTH = 16
 PASSES = 4
 BUCKET_DOCUMENTS = 1000
+#: Ranges of equally many ids, within which ids are cut by equal width.
+ID_QUANTILES = 64
 #: Digests that one task sketches and peels at a time, so that their cells fit in its memory.
 TASK_DIGESTS = 150_000
 
@@ -31,12 +40,6 @@ def sentence_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda p: F.xxhash64(F.trim(p))))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The sketch folded to eight cells, as text: the number of sentences and each cell's digests in hexadecimal."""
-    cell = lambda k: F.aggregate(F.filter(digests, lambda d: F.pmod(d, F.lit(8)) == k), F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
-    return F.concat_ws("-", F.size(digests).cast("string"), *[F.lpad(F.hex(cell(k)), 16, "0") for k in range(8)])
-
-
 def _cell(digest: Column, row: Column | int, size: Column, attempt: int) -> Column:
     return F.pmod(F.xxhash64(digest, F.lit(row) if isinstance(row, int) else row, F.lit(attempt)), size)
 
@@ -45,19 +48,57 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(-1))
 
 
-def _peeled(pairs: DataFrame, keys: list[str], attempt: int, listed: bool) -> DataFrame:
-    """Per pair: ``differing``, the number of digests that peeling recovered, and ``stuck``, the cells that still hold some.
+def sketch(digests: Column) -> Column:
+    """The cells of a fingerprint, row by row: structs of count ``n``, digests ``d`` and checks ``c``."""
+    step = int(WIDTH ** 0.5)
+    steps = F.array(*[F.lit(k) for k in range(step)])
+    xor = lambda entries, name: F.aggregate(entries, F.lit(0).cast("long"), lambda a, e: a.bitwiseXOR(e[name]))
+    rows = []
+    for row in range(ROWS):
+        placed = F.transform(digests, lambda d: F.struct(_cell(d, row, F.lit(WIDTH), 0).alias("cell"), d.alias("d"), _check(d).alias("c")))
+        coarse = F.transform(steps, lambda k: F.filter(placed, lambda e: F.floor(e["cell"] / step) == k))
+        fine = F.flatten(F.transform(coarse, lambda part: F.transform(steps, lambda k: F.filter(part, lambda e: e["cell"] % step == k))))
+        rows.append(F.transform(fine, lambda es: F.struct(F.size(es).cast("long").alias("n"), xor(es, "d").alias("d"), xor(es, "c").alias("c"))))
+    return F.concat(*rows)
 
-    ``pairs`` has ``keys``, by which it is partitioned, and the digests of both texts, ``a`` and ``b``.  If ``listed``, the
-    recovered digests are returned as ``only_a`` and ``only_b``.
-    """
-    size = F.pow(2, F.ceil(F.log2(F.greatest(F.size("a") + F.size("b"), F.lit(4)))) + attempt).cast("long")
+
+def fingerprint(cells: Column) -> Column:
+    """A sketch as text: ``count:digests:checks`` of each cell in hexadecimal, nothing for an empty cell."""
+    return F.array_join(F.transform(cells, lambda c: F.when(c["n"] == 0, "").otherwise(F.concat_ws(":", F.hex(c["n"]), F.hex(c["d"]), F.hex(c["c"])))), " ")
+
+
+def stored_sketch(text: Column) -> Column:
+    """The cells that :func:`fingerprint` wrote."""
+    number = lambda part: F.coalesce(F.conv(part, 16, -10).cast("long"), F.lit(0).cast("long"))
+    return F.transform(F.transform(F.split(text, " "), lambda t: F.split(t, ":")),
+                       lambda p: F.struct(*[number(F.get(p, F.lit(i))).alias(c) for i, c in enumerate(("n", "d", "c"))]))
+
+
+def _subtracted_cells(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """What is left of sketch ``a`` without sketch ``b``, one row for each cell that still holds something."""
+    left = F.zip_with("a", "b", lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["c"].bitwiseXOR(y["c"]).alias("c")))
+    cells = pairs.select(*keys, F.posexplode(left).alias("at", "cell")).where("cell.n != 0 or cell.d != 0 or cell.c != 0")
+    return cells.select(*keys, F.lit(WIDTH).cast("long").alias("size"), F.floor(F.col("at") / WIDTH).cast("int").alias("row"), (F.col("at") % WIDTH).cast("long").alias("cell"),
+                        "cell.n", "cell.d", "cell.c", F.lit(0).cast("long").alias("out"))
+
+
+def _larger_cells(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
+    """Digests ``a`` and, negated, ``b`` in as many cells a row as there are digests, doubled with every further attempt."""
+    size = F.pow(2, F.ceil(F.log2(F.greatest(F.size("a") + F.size("b"), F.lit(4)))) + attempt - 1).cast("long")
     signed = F.concat(F.transform("a", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))), F.transform("b", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
     entries = pairs.select(*keys, size.alias("size"), F.explode(signed).alias("e")).select(
         *keys, "size", "e.*", F.explode(F.array(*[F.lit(r) for r in range(ROWS)])).alias("row"))
-    rows = entries.select(*keys, "size", "row", _cell(F.col("d"), F.col("row"), F.col("size"), attempt).alias("cell"),
+    return entries.select(*keys, "size", "row", _cell(F.col("d"), F.col("row"), F.col("size"), attempt).alias("cell"),
                           F.col("n").cast("long"), F.col("d"), _check(F.col("d")).alias("c"), F.lit(0).cast("long").alias("out"))
 
+
+def _peeled(rows: DataFrame, keys: list[str], attempt: int, listed: bool) -> DataFrame:
+    """Per pair: ``differing``, the number of digests that peeling recovered, and ``stuck``, the cells that still hold some.
+
+    ``rows`` are cells, or parts of them, partitioned by ``keys``; pairs without any are left out.  If ``listed``, the
+    recovered digests are returned as ``only_a`` and ``only_b``.
+    """
+
     def summed(rows: DataFrame) -> DataFrame:
         cells = rows.groupBy(*keys, "size", "row", "cell").agg(F.sum("n").alias("n"), F.bit_xor("d").alias("d"), F.bit_xor("c").alias("c"), F.sum("out").alias("out"))
         return cells.where("n != 0 or d != 0 or c != 0 or out != 0")
@@ -79,13 +120,29 @@ def _peeled(pairs: DataFrame, keys: list[str], attempt: int, listed: bool) -> Da
     return cells.groupBy(*keys).agg(F.sum("out").alias("differing"), F.sum(F.when(F.col("row") >= 0, 1).otherwise(0)).alias("stuck"), *(sides if listed else []))
 
 
+def differences(prints: DataFrame, keys: list[str], listed: bool = True) -> DataFrame:
+    """What two stored fingerprints of each pair, ``a`` and ``b``, tell of their texts.
+
+    ``only_a`` and ``only_b`` are the digests that peeling recovers, ``differing`` their number, and ``stuck`` is 0 if
+    there are no others.  Pairs of equal fingerprints are left out.  ``keys`` are distinct.
+    """
+    return _peeled(_subtracted_cells(prints.select(*keys, *[stored_sketch(F.col(c)).alias(c) for c in ("a", "b")]).repartition(*keys), keys), keys, 0, listed)
+
+
 def _subtracted(spark: SparkSession, pairs: DataFrame, keys: list[str], listed: bool) -> DataFrame:
-    """What :func:`_peeled` recovers of every pair; those that get stuck are sketched again with twice as many cells."""
+    """What :func:`_peeled` recovers of every pair; those that get stuck as fingerprints are sketched again with more cells."""
     done, open_pairs, attempt = None, pairs, 0
-    digests = pairs.agg(F.sum(F.size("a") + F.size("b"))).first()[0] or 0
     while True:
+        # Each pair of fingerprints has as many cells; larger sketches grow with their digests.
+        held = F.least(F.size("a") + F.size("b"), F.lit(2 * WIDTH)) if attempt == 0 else F.size("a") + F.size("b")
+        digests = open_pairs.agg(F.sum(held)).first()[0] or 0
+        spread = lambda rows: rows.repartition(max(1, -(-digests // TASK_DIGESTS)), *keys)
+        if attempt == 0:
+            cells = _subtracted_cells(spread(open_pairs).select(*keys, *[sketch(F.col(c)).alias(c) for c in ("a", "b")]), keys)
+        else:
+            cells = _larger_cells(spread(open_pairs), keys, attempt)
         path = scratch_path(spark, "peeled")
-        _peeled(open_pairs.repartition(max(1, -(-digests // TASK_DIGESTS)), *keys), keys, attempt, listed).write.parquet(path)
+        _peeled(cells, keys, attempt, listed).write.parquet(path)
         found = spark.read.parquet(path)
         solved = found.where("stuck = 0").drop("stuck")
         done = solved if done is None else done.unionByName(solved)
@@ -106,7 +163,8 @@ def likeness(spark: SparkSession, pairs: DataFrame, keys: list[str]) -> DataFram
     """Per pair ``differing``, the sentences that only one text has, and ``near``, shared ones over all (0 to 1).
 
     ``pairs`` is a stored table with distinct ``keys`` and two arrays of distinct digests, ``a`` and ``b``.
-    Sketches start with as many cells a row as both texts have sentences.  Two texts without sentences are alike.
+    Both come from the fingerprints of the two texts, and from larger sketches where those cannot be peeled.  Two texts
+    without sentences are alike.
     """
     total = F.col("total")
     out = pairs.select(*keys, (F.size("a") + F.size("b")).alias("total")).join(_subtracted(spark, pairs, keys, listed=False), keys, "left")
@@ -118,13 +176,18 @@ def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     """Id, ``_text`` and ``_next``, the text of the document with the next larger id; the last gets the first.
 
     ``_range`` and ``_n`` identify a row.  Null texts are empty and null ids the smallest; rows with one id follow each other by their texts.  Ids
-    are cut into ranges of some thousand documents, which are ordered side by side; only the first text of
-    each range crosses over.
+    are cut at quantiles, then into ranges of some thousand documents, which are ordered side by side; only the first
+    text of each range crosses over.
     """
     rows = docs.select(F.coalesce(F.col(id_column), F.lit(-(1 << 62))).cast("long").alias("_id"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    n, low, high = rows.where(F.col("_id") > -(1 << 62)).agg(F.count("_id"), F.min("_id"), F.max("_id")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * BUCKET_DOCUMENTS // max(n, 1))
-    rows = rows.withColumn("_range", F.expr(f"_id div {width}"))
+    shares = F.array(*[F.lit(k / ID_QUANTILES) for k in range(ID_QUANTILES + 1)])
+    n, cuts = rows.where(F.col("_id") > -(1 << 62)).agg(F.count("_id"), F.percentile_approx("_id", shares)).first()
+    # A range is the number of its quantile and, within that, of its slice of equal width.
+    place = F.lit(-1).cast("long")
+    for k, (low, high) in enumerate(itertools.pairwise(cuts or [])):
+        width = min(max(1, (high - low) * ID_QUANTILES * BUCKET_DOCUMENTS // n), (1 << 63) - 1)
+        place = F.when(F.col("_id") >= low, F.expr(f"{k << 40}L + (_id div {width}L) - ({low}L div {width}L)")).otherwise(place)
+    rows = rows.withColumn("_range", place)
     order = Window.partitionBy("_range").orderBy("_id", "_text")
     led = rows.select("*", F.lead("_text").over(order).alias("_following"), F.row_number().over(order).alias("_n"))
     ranges = rows.select("_range").distinct()
@@ -156,8 +219,8 @@ def fingerprinted_edits(spark: SparkSession, docs: DataFrame, id_column: str = "
     pair = lambda kind, b: F.struct(F.lit(kind).alias("kind"), F.col("_text").alias("a"), F.col(b).alias("b"))
     near = likeness(spark, sketched.select("_range", "_n", F.inline(F.array(pair("edited", "_edited"), pair("next", "_next")))), ["_range", "_n", "kind"])
     near = near.groupBy("_range", "_n").agg(*[F.max(F.when(F.col("kind") == k, F.col("near"))).alias(f"near_{k}") for k in ("edited", "next")])
-    prints = sketched.select("_range", "_n", id_column, "n_chars", "edited_sha256", fingerprint(F.col("_text")).alias("fingerprint"),
-                             fingerprint(F.col("_edited")).alias("edited_fingerprint"))
+    prints = sketched.select("_range", "_n", id_column, "n_chars", "edited_sha256", fingerprint(sketch(F.col("_text"))).alias("fingerprint"),
+                             fingerprint(sketch(F.col("_edited"))).alias("edited_fingerprint"))
     return prints.join(near, ["_range", "_n"]).drop("_range", "_n")
 
 

@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from fleetlens.llm.fingerprints import differing_sentences, fingerprinted_edits, likeness, sentence_digests
+from fleetlens.llm.fingerprints import differences, differing_sentences, fingerprint, fingerprinted_edits, likeness, sentence_digests, sketch, with_next
 
 
 def test_likeness(spark, tmp_path):
@@ -19,6 +19,30 @@ def test_likeness(spark, tmp_path):
     assert sides == {i: (sorted(set(a) - set(b)), sorted(set(b) - set(a))) for i, a, b in pairs}
 
 
+def test_stored_fingerprints_give_away_what_differs(spark):
+    rng = random.Random(3)
+    pairs = []
+    for k in range(200):
+        shared, extra = [[rng.getrandbits(64) - (1 << 63) for _ in range(n)] for n in (rng.choice([0, 5, 2000 if k % 40 == 0 else 50]), k % 25)]
+        cut = rng.randint(0, len(extra))
+        pairs.append((k, shared + extra[:cut], extra[cut:] + shared))
+    rows = spark.createDataFrame(pairs, "k long, a array<long>, b array<long>")
+    prints = rows.select("k", *[fingerprint(sketch(rows[c])).alias(c) for c in "ab"])
+    got = {r.k: r for r in differences(prints, ["k"]).collect()}
+    assert set(got) == {k for k, a, b in pairs if set(a) != set(b)}
+    solved = [k for k in got if got[k].stuck == 0]
+    assert len(solved) >= 0.95 * len(got)
+    for k in solved:
+        _, a, b = pairs[k]
+        assert (sorted(got[k].only_a), sorted(got[k].only_b)) == (sorted(set(a) - set(b)), sorted(set(b) - set(a)))
+
+
+def test_next_texts_with_far_apart_ids(spark):
+    ids = [-(1 << 61), *range(0, 9000, 3), *range(1 << 40, (1 << 40) + 500), (1 << 63) - 1]
+    rows = with_next(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")).collect()
+    assert {r.doc_id: r._next for r in rows} == dict(zip(ids, map(str, ids[1:] + ids[:1])))
+
+
 def test_edited_versions(spark):
     rng = random.Random(9)
     line = lambda: " ".join(rng.choice(["ab", "cé", "d", "efg", "h"]) + str(rng.randint(0, 999)) for _ in range(8)) + "."
