@@ -1,4 +1,4 @@
-"""What else went on at a server while a job run failed there.
+"""What else went on at a server while a job run failed there, and which messages come before failures.
 
 Runs are listed in every hour that they touch and meet events, sessions and commands of the same server and
 hour, so no task compares a whole server's history.
@@ -62,7 +62,53 @@ def failure_context(history: DataFrame, error_log: DataFrame, snapshots: DataFra
                         F.col("_worst.message_id").alias("worst_message_id"), count("blocked_sessions"), count("commands"), count("failed_commands"))
 
 
+def failure_precursors(error_log: DataFrame, history: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Per message id: how often a job fails on the same server within the window after it, compared with any message.
+
+    ``share`` of the message's events are followed by a failure; ``lift`` is that over the share of all events, NULL
+    if none is followed.  Events and failures delivered again count once.
+
+    Time is cut into slices as long as the window.  What follows an event lies in its own slice or the next one, where
+    the last or the first failure tells whether there is one.  What comes before a failure is told by the first
+    or last event of each message in a slice.  So no event meets more than two rows, however many jobs fail.
+    """
+    length = window_seconds * 1_000_000
+    logged = error_log.select("message_id", "event_id", "server_name", epoch_micros("logged_at").alias("at"))
+    logged = logged.withColumn("slice", floor_div(F.col("at"), length))
+    failed = failed_runs(history).select("instance_id", "server_name", epoch_micros("started").alias("failed_at")).where("failed_at is not null")
+    failed = failed.withColumn("slice", floor_div(F.col("failed_at"), length))
+    keys = ["server_name", "slice"]
+
+    # An event sees the failures of its own slice as "last_here" and those of the next as "first_next".
+    none = F.lit(None).cast("long")
+    sides = failed.select("server_name", F.inline(F.array(
+        F.struct(F.col("slice"), F.col("failed_at").alias("here"), none.alias("next")),
+        F.struct((F.col("slice") - 1).alias("slice"), none.alias("here"), F.col("failed_at").alias("next")))))
+    ahead = sides.groupBy(*keys).agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
+    is_followed = F.coalesce(F.col("last_here") > F.col("at"), F.lit(False)) | F.coalesce(F.col("first_next") <= F.col("at") + length, F.lit(False))
+    events = logged.join(ahead, keys, "left").groupBy("event_id", "message_id").agg(F.max(is_followed).alias("followed"))
+    per_message = events.groupBy("message_id").agg(F.count(F.lit(1)).alias("events"), F.count_if("followed").alias("followed"))
+    overall = events.groupBy("event_id").agg(F.max("followed").alias("followed")).agg((F.count_if("followed") / F.count(F.lit(1))).alias("usual"))
+
+    spans = logged.groupBy("message_id", *keys).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    behind = spans.select("message_id", "server_name", F.inline(F.array(
+        F.struct(F.col("slice"), F.col("first"), none.alias("last")), F.struct((F.col("slice") + 1).alias("slice"), none.alias("first"), F.col("last")))))
+    announced = (failed.join(behind, keys).where((F.col("first") < F.col("failed_at")) | (F.col("last") >= F.col("failed_at") - length))
+                 .groupBy("message_id").agg(F.count_distinct("instance_id").alias("failures")))
+
+    share = F.col("followed") / F.col("events")
+    return (per_message.join(announced, "message_id", "left").crossJoin(F.broadcast(overall))  # one row
+            .select("message_id", "events", "followed", F.coalesce("failures", F.lit(0)).alias("failures"), share.alias("share"),
+                    F.try_divide(share, "usual").alias("lift")))
+
+
 def failure_context_job(spark, root: str) -> DataFrame:
     """The surroundings of every failed run of the fleet."""
     t = Tables(spark, root)
     return failure_context(t.job_history, t.error_log, t.session_snapshots, t.command_log)
+
+
+def failure_precursors_job(spark, root: str) -> DataFrame:
+    """The messages that announce failed jobs of the fleet."""
+    t = Tables(spark, root)
+    return failure_precursors(t.error_log, t.job_history)
