@@ -132,24 +132,23 @@ def differences(prints: DataFrame, keys: list[str], listed: bool = True) -> Data
 def _subtracted(spark: SparkSession, pairs: DataFrame, keys: list[str], listed: bool) -> DataFrame:
     """What :func:`_peeled` recovers of every pair; those that get stuck as fingerprints are sketched again with more cells."""
     done, open_pairs, attempt = None, pairs, 0
+    both = F.size("a") + F.size("b")
+    # Each pair of fingerprints has as many cells; larger sketches grow with their digests.
+    digests = pairs.agg(F.sum(F.least(both, F.lit(2 * WIDTH)))).first()[0]
     while True:
-        # Each pair of fingerprints has as many cells; larger sketches grow with their digests.
-        held = F.least(F.size("a") + F.size("b"), F.lit(2 * WIDTH)) if attempt == 0 else F.size("a") + F.size("b")
-        digests = open_pairs.agg(F.sum(held)).first()[0] or 0
-        spread = lambda rows: rows.repartition(max(1, -(-digests // TASK_DIGESTS)), *keys)
-        if attempt == 0:
-            cells = _subtracted_cells(spread(open_pairs).select(*keys, *[sketch(F.col(c)).alias(c) for c in ("a", "b")]), keys)
-        else:
-            cells = _larger_cells(spread(open_pairs), keys, attempt)
+        spread = open_pairs.repartition(max(1, -(-(digests or 0) // TASK_DIGESTS)), *keys)
+        cells = _larger_cells(spread, keys, attempt) if attempt else _subtracted_cells(spread.select(*keys, *[sketch(F.col(c)).alias(c) for c in ("a", "b")]), keys)
         path = scratch_path(spark, "peeled")
         _peeled(cells, keys, attempt, listed).write.parquet(path)
         found = spark.read.parquet(path)
         solved = found.where("stuck = 0").drop("stuck")
         done = solved if done is None else done.unionByName(solved)
         stuck = found.where("stuck > 0").select(*keys)
-        if stuck.isEmpty():
+        # Only the numbers of digests are shuffled for their sum, which is null when no pair is stuck.
+        digests = pairs.select(*keys, both.alias("both")).join(stuck, keys, "left_semi").agg(F.sum("both")).first()[0]
+        if digests is None:
             return done
-        open_pairs, attempt = open_pairs.join(stuck, keys, "left_semi"), attempt + 1
+        open_pairs, attempt = pairs.join(stuck, keys, "left_semi"), attempt + 1
 
 
 def differing_sentences(spark: SparkSession, pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -219,9 +218,10 @@ def fingerprinted_edits(spark: SparkSession, docs: DataFrame, id_column: str = "
     pair = lambda kind, b: F.struct(F.lit(kind).alias("kind"), F.col("_text").alias("a"), F.col(b).alias("b"))
     near = likeness(spark, sketched.select("_range", "_n", F.inline(F.array(pair("edited", "_edited"), pair("next", "_next")))), ["_range", "_n", "kind"])
     near = near.groupBy("_range", "_n").agg(*[F.max(F.when(F.col("kind") == k, F.col("near"))).alias(f"near_{k}") for k in ("edited", "next")])
-    prints = sketched.select("_range", "_n", id_column, "n_chars", "edited_sha256", fingerprint(sketch(F.col("_text"))).alias("fingerprint"),
-                             fingerprint(sketch(F.col("_edited"))).alias("edited_fingerprint"))
-    return prints.join(near, ["_range", "_n"]).drop("_range", "_n")
+    # Digests take less room in the shuffle than the fingerprints that they make.
+    joined = sketched.drop("_next").join(near, ["_range", "_n"])
+    return joined.select(id_column, "n_chars", "edited_sha256", fingerprint(sketch(F.col("_text"))).alias("fingerprint"),
+                         fingerprint(sketch(F.col("_edited"))).alias("edited_fingerprint"), "near_edited", "near_next")
 
 
 def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
