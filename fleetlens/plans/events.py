@@ -129,6 +129,11 @@ def alert_throttle(firings: DataFrame) -> DataFrame:
     return throttle(firings, ["alert_name"], "logged_at", "event_id", "delay_between_responses")
 
 
+def kept_firings(error_log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alert, time, event id and delay of every firing that is not suppressed; only these are stored between steps."""
+    return alert_throttle(match_alerts(error_log, rules).select("alert_name", "logged_at", "event_id", "delay_between_responses"))
+
+
 def route_notifications(kept: DataFrame) -> DataFrame:
     """An outbox row per kept firing, enabled recipient and notification method.
 
@@ -225,12 +230,13 @@ def match_alerts_job(spark, root: str) -> DataFrame:
 
 def alert_throttle_job(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return alert_throttle(match_alerts(t.error_log, t.alert_rules)).select("event_id", "alert_name", "logged_at")
+    return kept_firings(t.error_log, t.alert_rules).select("event_id", "alert_name", "logged_at")
 
 
 def route_notifications_job(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return route_notifications(alert_throttle(match_alerts(t.error_log, t.alert_rules)))
+    recipients = t.alert_rules.select("alert_name", "notifications")
+    return route_notifications(kept_firings(t.error_log, t.alert_rules).join(recipients, "alert_name"))
 
 
 def error_bursts_job(spark, root: str) -> DataFrame:
