@@ -60,18 +60,17 @@ def keep_deliveries(batch: DataFrame, earlier: DataFrame | None, lateness_second
     return rows.where(F.col("_row").isNotNull() & (F.col("prev_received_at").isNull() | (gap > lateness_seconds * 1_000_000))).select("_row.*")
 
 
-def _stored_arrivals(spark: SparkSession, path: str, low: dt.datetime, high: dt.datetime) -> DataFrame | None:
-    """Event ids and arrival times stored for the days from ``low`` to ``high``, without a look at other days."""
+def stored_days(spark: SparkSession, path: str, schema: str, low: int, high: int) -> DataFrame | None:
+    """The rows stored for the days from ``low`` to ``high``, counted from 1970, without a look at other days."""
     found = None
-    for n in range((high.date() - low.date()).days + 1):
+    for n in range(low, high + 1):
         try:
-            day = (spark.read.schema("event_id long, received_at timestamp_ntz, batch_id long").option("basePath", path)
-                   .parquet(f"{path}/day={low.date() + dt.timedelta(days=n)}"))
+            day = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/day={dt.date(1970, 1, 1) + dt.timedelta(days=n)}")
         except AnalysisException as error:
             if not is_missing(error):
                 raise
             continue
-        day = day.select("event_id", "received_at", "batch_id")
+        day = day.drop("day")
         found = day if found is None else found.unionByName(day)
     return found
 
@@ -92,7 +91,8 @@ def append_event_log(spark: SparkSession, source: str, table: str, checkpoint: s
         low, high = batch.agg(F.min("received_at"), F.max("received_at")).first()
         if low is None:
             return
-        stored = _stored_arrivals(spark, arrivals, low - dt.timedelta(seconds=lateness_seconds), high)
+        days = [(t.date() - dt.date(1970, 1, 1)).days for t in (low - dt.timedelta(seconds=lateness_seconds), high)]
+        stored = stored_days(spark, arrivals, "event_id long, received_at timestamp_ntz, batch_id long", *days)
         kept = keep_deliveries(batch, None if stored is None else stored.where(F.col("batch_id") < batch_id), lateness_seconds)
         parts = ((kept.withColumn("day", F.to_date("logged_at")), table), (batch.select("event_id", "received_at", F.to_date("received_at").alias("day")), arrivals))
         for rows, path in parts:
