@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import read_table, sliced, text_array
+from fleetlens.llm.texts import flat, lower_ascii, read_table, sliced
 from fleetlens.session import scratch_path
 
 BUCKETS = 10_000
@@ -66,7 +66,10 @@ def joined_crc(left: np.ndarray, right: np.ndarray, right_sizes: np.ndarray) ->
 
 def feature_buckets(column: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Number of words of each row, and for runs of one, two and three words the bucket and the row of each."""
-    words = pc.split_pattern_regex(pc.ascii_lower(text_array(column)), GAPS)
+    # Arrow's own lower case misreads part of a column whose texts do not start at the first byte of its buffer.
+    raw, ends = flat(column)
+    texts = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(ends), pa.py_buffer(lower_ascii(raw)))
+    words = pc.split_pattern_regex(texts, GAPS)
     rows, words = pc.list_parent_indices(words).to_numpy(), pc.list_flatten(words)
     full = pc.greater(pc.binary_length(words), 0)
     rows, words = rows[full.to_numpy(zero_copy_only=False)].astype(np.int64), words.filter(full).dictionary_encode()

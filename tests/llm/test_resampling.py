@@ -8,8 +8,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from fleetlens.llm.resampling import joined_crc, resampled
+from fleetlens.llm.resampling import feature_buckets, joined_crc, resampled
 
 
 def plain_features(text):
@@ -46,6 +47,17 @@ def test_draw(spark):
     assert sorted(tuple(r) for r in got.collect()) == plain_draw(docs, target, 25)
 
 
+def test_part_of_a_column():
+    texts = [f"Ärger No. {i} OF " * (i % 7) for i in range(900)] + [None]
+    for column in (pa.array(texts).slice(400), pa.array(texts[:-1]).slice(400, 300), pa.array(texts).slice(5, 0)):
+        words, found = feature_buckets(column)
+        got = [[] for _ in range(len(column))]
+        for hashed, rows in found:
+            for row, bucket in zip(rows.tolist(), hashed.tolist()):
+                got[row].append(bucket)
+        assert [(n, sorted(g)) for n, g in zip(words.tolist(), got)] == [(n, sorted(f)) for n, f in map(plain_features, column.to_pylist())]
+
+
 def test_null_and_repeated_ids(spark):
     rows = spark.createDataFrame([(None, "word " * 30), (None, "word " * 30), (2, "word " * 30), (2, "word " * 30)], "doc_id long, text string")
     got = resampled(spark, rows, rows.limit(0), percent=100).collect()
