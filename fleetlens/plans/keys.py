@@ -2,15 +2,19 @@
 
 Two rows that agree in some columns prove that no subset of these is a key.  The keys are the smallest sets that hold,
 for every pair of rows, a column in which they differ.  So a few telling pairs are enough: the smallest sets that
-tell all pairs seen so far apart are tested on the whole table at once, each set that fails brings new pairs, and
-when none fails, these are all the keys.  No set is tested that a pair already rules out or that contains a key.
+tell all pairs seen so far apart are tested at once, each set that fails brings new pairs, and when none fails, these
+are all the keys.  No set is tested that a pair already rules out or that contains a key.
+
+Rows that agree in a set have the same hash of it.  So a set that is far from a key already fails among the rows whose
+hash falls into a small part of all values.  Sets that pass there are tested in larger parts and at last on all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ SAMPLE_ROWS = 1500
 WITNESSES = 24
 #: Column sets tested in one pass over the table.
 SETS_PER_PASS = 64
+#: Rows, about, among which each set is tested first.
+FIRST_ROWS = 50_000
 
 
 def smallest_hitting_sets(differences: Iterable[int]) -> list[int]:
@@ -57,11 +63,25 @@ def _sampled_agreements(rows: DataFrame, columns: list[str], sample_rows: int) -
     return masks
 
 
-def _failed(rows: DataFrame, columns: list[str], sets: list[int]) -> tuple[set[int], set[int]]:
-    """Those of the column sets that two rows agree in, and all columns in which some such rows agree."""
-    own = lambda mask: [F.col(c) for i, c in enumerate(columns) if mask >> i & 1]
-    entries = [F.struct(F.lit(mask).cast("long").alias("mask"), F.xxhash64(*own(mask)).alias("h"), F.xxhash64(F.lit(1), *own(mask)).alias("g")) for mask in sets]
-    twice = (rows.select("_id", F.inline(F.array(*entries))).groupBy("mask", "h", "g").agg(F.min("_id").alias("a"), F.max("_id").alias("b")).where("a < b"))
+def _failed(rows: DataFrame, columns: list[str], sets: list[int], parts: int = 1) -> tuple[set[int], set[int]]:
+    """Those of the column sets that two rows agree in, and all columns in which some such rows agree.
+
+    With ``parts``, a set is tested only among the rows whose hash of it falls into the first of so many parts.
+    """
+    # Each value is hashed once, with its column's number; a set's hash combines those of its columns.
+    hashed = rows.select("_id", *[F.xxhash64(F.lit(seed), c).alias(f"h{seed}") for side in (0, len(columns)) for seed, c in enumerate(columns, side)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, *values = (c.to_numpy() for c in batch.columns)
+            for mask in sets:
+                own = [i for i in range(len(columns)) if mask >> i & 1]
+                h, g = (np.bitwise_xor.reduce([values[i + side] for i in own]) for side in (0, len(columns)))
+                at = np.flatnonzero(h % parts == 0) if parts > 1 else slice(None)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[at], np.full(len(ids), mask)[at], h[at], g[at])], ["_id", "mask", "h", "g"])
+
+    keyed = hashed.mapInArrow(run, "_id long, mask long, h long, g long")
+    twice = keyed.groupBy("mask", "h", "g").agg(F.min("_id").alias("a"), F.max("_id").alias("b")).where("a < b")
     pair = F.struct("a", "b")
     picked = twice.groupBy("mask").agg(F.array(*[F.min_by(pair, F.xxhash64("h", F.lit(k))) for k in range(WITNESSES)]).alias("pairs"))
     pairs = picked.select("mask", F.inline("pairs"))
@@ -87,16 +107,23 @@ def minimal_keys(spark: SparkSession, df: DataFrame, sample_rows: int = SAMPLE_R
     every = (1 << len(columns)) - 1
     # Even rows that agree nowhere need a column to be told apart by.
     agreements = widest({0, *_sampled_agreements(rows, columns, sample_rows)})
-    tested: set[int] = set()
+    # The sets that passed in one of so many parts; the last stage has all rows.
+    passed: dict[int, set[int]] = {}
+    parts = max(1, n // FIRST_ROWS)
+    while parts > 1:
+        passed[parts] = set()
+        parts //= 8
+    passed[1] = set()
     while True:
         sets = smallest_hitting_sets(every & ~mask for mask in agreements)
-        fresh = sorted(set(sets) - tested)
-        if not fresh:
+        stage = next((k for k in passed if not passed[k].issuperset(sets)), None)
+        if stage is None:
             return [[c for i, c in enumerate(columns) if mask >> i & 1] for mask in sets]
+        fresh = sorted(set(sets) - passed[stage])
         new: set[int] = set()
         for start in range(0, len(fresh), SETS_PER_PASS):
-            failed, seen = _failed(rows, columns, fresh[start:start + SETS_PER_PASS])
-            tested |= set(fresh[start:start + SETS_PER_PASS]) - failed
+            failed, seen = _failed(rows, columns, fresh[start:start + SETS_PER_PASS], stage)
+            passed[stage] |= set(fresh[start:start + SETS_PER_PASS]) - failed
             new |= seen
         agreements = widest([*agreements, *new])
 

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from fleetlens.plans import keys
 from fleetlens.plans.keys import key_discovery, minimal_keys, smallest_hitting_sets
 
 
@@ -32,6 +33,24 @@ def test_all_minimal_keys(spark, sample_rows):
         assert {tuple(sorted(k)) for k in got} == plain_keys(rows, names) and len(got) == len(plain_keys(rows, names))
 
 
+def test_sets_far_from_a_key_are_not_tested_on_all_rows(spark, monkeypatch):
+    rng, names, tested = random.Random(9), ["a", "b", "c", "d", "e"], []
+    rows = [(rng.randint(0, 40), rng.randint(0, 40), rng.randint(0, 40), i // 2, i % 50) for i in range(4000)]
+    failed = keys._failed
+
+    def noted(rows, columns, sets, parts=1):
+        found = failed(rows, columns, sets, parts)
+        tested.append((parts, len(found[0])))
+        return found
+
+    monkeypatch.setattr(keys, "_failed", noted)
+    monkeypatch.setattr(keys, "FIRST_ROWS", 400)
+    got = minimal_keys(spark, spark.createDataFrame(rows, "a int, b int, c int, d int, e int"), 2)
+    assert {tuple(k) for k in got} == plain_keys(rows, names)
+    assert {parts for parts, _ in tested} == {10, 1}
+    assert sum(n for parts, n in tested if parts == 1) < sum(n for parts, n in tested if parts > 1)
+
+
 def test_few_rows(spark):
     table = spark.createDataFrame([(1, "x", None), (1, "x", None)], "b int, a string, c int")
     got = key_discovery(spark, {"one": table, "none": table.limit(0), "no key": table.limit(1).union(spark.createDataFrame([(1, "x", 3)], table.schema))})
