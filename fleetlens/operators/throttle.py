@@ -1,85 +1,99 @@
-"""Greedy suppression of repeats within a delay, computed without a sequential scan.
+"""Greedy suppression of repeats within a delay, computed day by day.
 
 A firing is kept when no earlier *kept* firing of the same group lies less
-than the delay before it.  Read left to right this is a loop, but the kept
-firings are exactly the orbit of the group's first firing under
-``next(f)`` = the first firing at or after ``f + delay``.  ``next`` is an
-as-of join; the orbit is found by pointer doubling: after round j the kept
-set holds every firing within 2^j steps of a seed, and the pointers jump
-2^j steps.  The seeds are all firings at least the delay after the firing
-before them: they are kept whatever came earlier, and the orbits of the
-seeds meet the kept set exactly, so only bursts need rounds.  Every round is
-two equi-joins on ``(group, time, tiebreak)``, which identifies a firing, so
-no task ever holds a whole group, however hot.
+than that one's delay before it.  Read left to right this is a loop over a
+whole group, but a day depends on the days before it only through the time
+from which firings are kept again.  So the loop runs in three passes:
+
+1. Each group's day is walked alone, for every firing that may be the first
+   one kept in it, which tells when the walk from there would keep the next
+   firing after that day.  Only firings within a delay of midnight qualify.
+2. These few firings are walked per group over all days, which finds the
+   first one kept in each day.
+3. Each day is walked once more, from that firing on.
+
+No task holds a group, and no pass needs a round for each kept firing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.exprs import epoch_day
-from fleetlens.operators.sequence import Match, asof_multi, previous_row
+from fleetlens.functions.exprs import epoch_day, epoch_micros
+from fleetlens.operators.ordered import each_group
 from fleetlens.session import checkpoint_root
 
+DAY = 86_400_000_000
+
+
+def _ways_through(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Per firing that may be the first one kept in its day: the time from which a later day keeps firings again."""
+    # Walks that keep the same firing go on as one; each waits for its next time with the firings it began at.
+    walks: list[tuple[int, int, list[int]]] = []
+    before, number, place = None, 0, None
+    for place, time, delay, longest, _ in rows:
+        begun: list[int] = []
+        while walks and walks[0][0] <= time:
+            more = heappop(walks)[2]
+            begun, more = (begun, more) if len(begun) >= len(more) else (more, begun)
+            begun.extend(more)
+        if before is None or (before != time and before < time // DAY * DAY + longest):
+            begun.append(time)
+        if begun:
+            number += 1
+            heappush(walks, (time + delay, number, begun))
+        before = time
+    for again, _, begun in walks:
+        for time in begun:
+            yield place["key"], place["day"], time, again
+
+
+def _first_of_days(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The first firing kept in each day of a group."""
+    again = None
+    for key, day, time, later in rows:
+        if again is None or time >= again:
+            yield key, day, time
+            again = later
+
 
-def _same(a: str, b: str, pairs: Sequence[tuple[str, str]]):
-    """A join condition of NULL-safe equality on ``(column of alias a, column of alias b)`` pairs."""
-    cond = None
-    for x, y in pairs:
-        c = F.col(f"{a}.{x}").eqNullSafe(F.col(f"{b}.{y}"))
-        cond = c if cond is None else cond & c
-    return cond
+def _kept_in_day(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The firings kept in one day, from its first kept one on."""
+    again = None
+    for place, time, delay, first, tie in rows:
+        if time >= (first if again is None else again):
+            yield place["key"], time, tie
+            again = time + delay
 
 
-def throttle(firings: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str, delay_col: str,
-             max_rounds: int = 64) -> DataFrame:
+def throttle(firings: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str, delay_col: str) -> DataFrame:
     """The firings kept by greedy suppression within ``delay_col`` seconds, per ``keys``.
 
     Firings are ordered by ``(time_col, tiebreak)``, which identifies a
-    firing within its keys; a delay of 0 or less keeps every firing.  Returns
-    the kept rows of ``firings``.  The firings and each round's state are
-    checkpointed to the session's checkpoint folder, which keeps the plans
-    small and lets a lost executor recompute only the last round.
+    firing within its keys; a delay of 0 or less keeps every firing, and one
+    without a time is kept only then.  Returns the kept rows of ``firings``,
+    which are checkpointed to the session's checkpoint folder, as each pass
+    reads them.
     """
-    spark = firings.sparkSession
-    checkpoint_root(spark)
-    keys = list(keys)
-    ident = [*keys, time_col, tiebreak]
+    checkpoint_root(firings.sparkSession)
     every = firings.where(F.coalesce(F.col(delay_col), F.lit(0)) <= 0)
     timed = firings.where(F.col(delay_col) > 0).checkpoint()
-    reach = F.timestamp_add("SECOND", F.col(delay_col), F.col(time_col))
-    # next(f): the first firing of the group at or after f's time plus its delay.
-    pointers = asof_multi(
-        timed.select(*ident, reach.alias("_reach")), timed.select(*keys, time_col, tiebreak),
-        keys, left_order=["_reach"], right_order=[time_col], right_values=[tiebreak],
-        left_bucket=epoch_day("_reach"), right_bucket=epoch_day(time_col),
-        matches=[Match("_next", "forward", strict=False)])
-    jump = (pointers.where(F.col("_next").isNotNull())
-            .select(*ident, F.col("_next.o0").alias("_to_t"), F.col(f"_next.{tiebreak}").alias("_to_id"))
-            .checkpoint())
-    with_prev = previous_row(timed.select(*ident, delay_col), keys, [time_col, tiebreak], [time_col],
-                             epoch_day(time_col), prefix="_prev_")
-    seed = (F.col(f"_prev_{time_col}").isNull()
-            | (F.timestamp_add("SECOND", F.col(delay_col), F.col(f"_prev_{time_col}")) <= F.col(time_col)))
-    kept = with_prev.where(seed).select(*ident).checkpoint()
-    size = kept.count()
-    for _ in range(max_rounds):
-        k, j = kept.alias("k"), jump.alias("j")
-        reached = k.join(j, _same("k", "j", [(c, c) for c in ident])).select(
-            *[F.col(f"k.{c}") for c in keys], F.col("j._to_t").alias(time_col), F.col("j._to_id").alias(tiebreak))
-        kept = kept.unionByName(reached).distinct().checkpoint()
-        grown = kept.count()
-        if grown == size:
-            break
-        size = grown
-        a, b = jump.alias("a"), jump.alias("b")
-        cond = _same("a", "b", [(c, c) for c in keys] + [("_to_t", time_col), ("_to_id", tiebreak)])
-        jump = a.join(b, cond).select(*[F.col(f"a.{c}") for c in ident], F.col("b._to_t"), F.col("b._to_id")) \
-            .checkpoint()
-    else:
-        raise RuntimeError("throttle did not converge")
-    chosen = timed.alias("t").join(kept.alias("k"), _same("t", "k", [(c, c) for c in ident]), "left_semi")
-    return every.unionByName(chosen)
+    # A struct compares NULL keys as equal.
+    key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)])
+    rows = timed.where(F.col(time_col).isNotNull()).select(
+        key.alias("key"), epoch_day(time_col).cast("long").alias("day"), epoch_micros(time_col).alias("time"),
+        (F.col(delay_col).cast("long") * 1_000_000).alias("delay"), F.col(tiebreak).alias("tie"))
+    key_type, tie_type = (rows.schema[c].dataType.simpleString() for c in ("key", "tie"))
+    place = F.struct("key", "day").alias("place")
+    longest = rows.groupBy("key").agg(F.max("delay").alias("longest"))
+    ways = each_group(rows.join(longest, "key").select(place, "time", "delay", "longest", "tie"), ["time", "tie"], _ways_through,
+                      f"key {key_type}, day long, time long, again long")
+    firsts = each_group(ways, ["time"], _first_of_days, f"key {key_type}, day long, first long")
+    kept = each_group(rows.join(firsts, ["key", "day"]).select(place, "time", "delay", "first", "tie"), ["time", "tie"], _kept_in_day,
+                      f"key {key_type}, time long, tie {tie_type}")
+    same = (key == F.col("k.key")) & (epoch_micros(F.col(f"t.{time_col}")) == F.col("k.time")) & F.col(f"t.{tiebreak}").eqNullSafe(F.col("k.tie"))
+    return every.unionByName(timed.alias("t").join(kept.alias("k"), same, "left_semi"))

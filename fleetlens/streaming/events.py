@@ -224,6 +224,23 @@ class AlertStream:
         firings = firings.where(F.col("batch_id") >= live_from)
         return firings if upto is None else firings.where(F.col("batch_id") <= upto)
 
+    def unsuppressed(self, spark: SparkSession, release: int, late: DataFrame, low: dt.datetime, high: dt.datetime, longest: int | None) -> DataFrame:
+        """The ``late`` firings, logged from ``low`` to ``high``, without a firing kept by an earlier release within their delay before them.
+
+        Only kept firings at most the ``longest`` delay before them are read, and compared with those of about the same time.
+        """
+        before = _read_or_none(spark, self.kept)
+        if before is None or not longest or longest <= 0:
+            return late
+        width = longest * 1_000_000
+        slot = lambda c: F.floor(epoch_micros(c) / width)
+        near = F.col("logged_at").between(_ntz_lit(low - dt.timedelta(seconds=longest)), _ntz_lit(high))
+        before = before.where((F.col("release") < release) & near).select(
+            F.col("alert_name").alias("_alert"), F.col("logged_at").alias("_kept"), F.explode(F.array(slot("logged_at"), slot("logged_at") + 1)).alias("_slot"))
+        gap = epoch_micros("logged_at") - epoch_micros("_kept")
+        return late.join(before, (F.col("alert_name") == F.col("_alert")) & (slot("logged_at") == F.col("_slot")) & (gap >= 0)
+                         & (gap < F.col("delay_between_responses") * F.lit(1_000_000).cast("long")), "left_anti")
+
     def release(self, spark: SparkSession, release: int, horizon: dt.datetime | None) -> None:
         """Throttle and route the held firings logged before ``horizon`` (all when None) and not yet released."""
         prev = self.previous_marks(spark, release)
@@ -263,15 +280,11 @@ class AlertStream:
             # Firings that arrived after their logged time was released are throttled by what was kept before them.
             late = firings.where((F.col("logged_at") < _ntz_lit(prev_horizon))
                                  & (F.col("batch_id") > state["release"])).select(*FIRING_COLUMNS)
-            before = _read_or_none(spark, self.kept)
-            if before is not None:
-                before = before.where(F.col("release") < release).select(F.col("alert_name").alias("_alert"), F.col("logged_at").alias("_kept"))
-                gap = epoch_micros("logged_at") - epoch_micros("_kept")
-                late = late.join(before, (F.col("alert_name") == F.col("_alert")) & (gap >= 0)
-                                 & (gap < F.col("delay_between_responses") * F.lit(1_000_000).cast("long")), "left_anti")
-            late = alert_throttle(late).checkpoint()
-            late.select("alert_name", "logged_at").write.mode("overwrite").parquet(f"{self.kept}/release={release}/late=1")
-            outbox = outbox.unionByName(route_notifications(late))
+            span = late.agg(F.min("logged_at"), F.max("logged_at"), F.max("delay_between_responses")).first()
+            if span[0] is not None:
+                late = alert_throttle(self.unsuppressed(spark, release, late, *span)).checkpoint()
+                late.select("alert_name", "logged_at").write.mode("overwrite").parquet(f"{self.kept}/release={release}/late=1")
+                outbox = outbox.unionByName(route_notifications(late))
         outbox.write.mode("overwrite").parquet(f"{self.outbox}/release={release}")
         kept.select("alert_name", "logged_at").write.mode("overwrite").parquet(f"{self.kept}/release={release}/late=0")
         new_last = kept.groupBy("alert_name").agg(F.max("logged_at").alias("last_kept"))
@@ -306,9 +319,11 @@ def alert_stream(spark: SparkSession, source: str, rules: DataFrame, root: str,
     bound = dt.timedelta(seconds=arrival_bound_seconds)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        firings = match_alerts(batch, rules).withColumn("batch_id", F.lit(batch_id))
-        firings.drop("batch_id").write.mode("overwrite").parquet(f"{paths.firings}/batch_id={batch_id}")
+        # Kept until both jobs are done, as each of them would look up all events seen so far again.
+        batch = batch.select("event_id", "received_at", "logged_at", "server_name", "message_id", "severity", "message_text").persist()
+        match_alerts(batch, rules).write.mode("overwrite").parquet(f"{paths.firings}/batch_id={batch_id}")
         latest = batch.agg(F.max("received_at")).first()[0]
+        batch.unpersist()
         if latest is not None:
             paths.release(spark, batch_id, latest - bound)
 

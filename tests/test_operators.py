@@ -46,6 +46,22 @@ def test_throttle_matches_greedy_walk(spark):
     assert got == greedy(rows)
 
 
+def test_throttle_over_days_needs_no_more_jobs_for_longer_bursts(spark):
+    jobs = []
+    for n in (20, 4000):
+        rnd = random.Random(n)
+        rows = [(g, T0 + dt.timedelta(seconds=rnd.randrange(0, 90 * n)), i, d)
+                for g, d in (("minutes", 170), ("hours", 40_000), ("days", 100_000), (None, 300)) for i in range(n)]
+        rows = [(g, t, k, d) for k, (g, t, _, d) in enumerate(rows)]
+        df = spark.createDataFrame(rows, "g string, t timestamp_ntz, id long, d int")
+        spark.sparkContext.setJobGroup(f"burst {n}", "throttle")
+        throttled = throttle(df, ["g"], "t", "id", "d")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"burst {n}")))
+        assert {r["id"] for r in throttled.collect()} == greedy([(g or "", *rest) for g, *rest in rows])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+
+
 def test_blocking_chains_heads_depths_and_cycles(spark):
     # Snapshot 1: 2 -> 3 -> 4 (4 not blocked); 5 -> 99 (absent); 6 blocks itself (not blocked).
     # Snapshot 2: a cycle 7 -> 8 -> 7 and a tail 9 -> 7.
