@@ -161,7 +161,7 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     needed = F.ceil((n + m) * percent / (100 + percent) - 1e-6)
     before, after = F.least(f"{x}.place", f"{y}.place"), F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place"))
-    differing = sum((F.bit_count(F.get(f"{x}.bitmap", F.lit(i)).bitwiseXOR(F.get(f"{y}.bitmap", F.lit(i)))) for i in range(BITMAP_LONGS)), F.lit(0))
+    differing = F.aggregate(F.zip_with(f"{x}.bitmap", f"{y}.bitmap", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (before + after >= needed) & (differing <= n + m - 2 * needed)
 
 
@@ -264,7 +264,8 @@ def _grouped(spark: SparkSession, rows: DataFrame, percent: int, k: int) -> tupl
     classes = _stored(spark, full.join(full.groupBy("n", "d1", "d2").agg(F.min("_id").alias("rep")), ["n", "d1", "d2"])
                       .select("_id", "rep", "n", "d1", "bitmap"), "classes")
 
-    prefixes = _prefixes(rows.where("_id is not null"), shingle_counts(rows, k), k, percent)
+    # Dealt out once, for the hubs and for the lists: texts are cut into shingles and shuffled a single time.
+    prefixes = _prefixes(rows.where("_id is not null"), shingle_counts(rows, k), k, percent).repartition("shingle")
     # The document with the fewest rarer shingles is the one that its copies were most likely made from.
     hubs = (prefixes.groupBy("shingle").agg(F.min_by("_id", "at").alias("hub"), F.min("at").alias("hub_at"), F.min("_id").alias("_low"), F.max("_id").alias("_high"))
             .where("_low < _high").drop("_low", "_high"))

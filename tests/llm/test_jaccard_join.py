@@ -78,3 +78,17 @@ def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 501), (502, 501), (7, 7), (9000, None)]
     got = {r.node: r.component for r in connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(201)}, 500: 500, 501: 500, 502: 500}
+
+
+def test_rare_shingles_are_read_out_once(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five {i % 3}") for i in range(12)], "doc_id long, text string")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    similar_documents(spark, docs.mapInArrow(counted, docs.schema)).collect()
+    # Sets, shingle counts, rarest shingles, and twice the sets of candidate pairs.
+    assert reads.value <= 5 * 12
